@@ -35,7 +35,7 @@ class SparseRows(NamedTuple):
     @classmethod
     def from_arrow(cls, vectors: pa.StructArray) -> Self:
         """View a column of non-null vectors."""
-        sizes, indices, values = vectors.flatten()
+        sizes, indices, values = map(vectors.field, ("size", "indices", "values"))
         return cls(
             offsets_of(indices.value_lengths().to_numpy()),
             indices.flatten().to_numpy().astype(np.int64),

@@ -62,7 +62,10 @@ def predict_main_category(items: DataFrame, model_path: str) -> DataFrame:
     indexer = StringIndexer(inputCol="label", outputCol="target").fit(training)
     steps = [
         _hashing(),
-        NaiveBayes(labelCol="target", predictionCol="choice", smoothing=0.02),
+        # The complement form (Rennie et al., ICML 2003) does not favour the large categories.
+        NaiveBayes(
+            modelType="complement", smoothing=0.02, labelCol="target", predictionCol="choice"
+        ),
         IndexToString(inputCol="choice", outputCol="prediction", labels=indexer.labels),
     ]
     model = _fit_and_store(steps, indexer.transform(training), model_path)

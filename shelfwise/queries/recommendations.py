@@ -15,6 +15,7 @@ from shelfwise.scratch import checkpointed
 from shelfwise.search import neighbors
 from shelfwise.search.methods import ProjectionSearch
 
+NEAREST_FIRST = ("distance", "parent_asin")
 NEUTRAL_RATING = 3.0
 SWEPT_CUTOFFS = (0.2, 0.4, 0.6, 0.8, 1.0)
 SWEPT_TABLE_COUNTS = (1, 2, 4)
@@ -121,8 +122,8 @@ def flatten_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rank_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """All of each user's items within the cut-off, numbered from the nearest."""
-    pairs = score_pairs(spark, data_dir)
-    return ranking.rank_candidates(pairs, USER_KEY, ["distance", "parent_asin"])
+    ranked = ranking.rank_candidates(score_pairs(spark, data_dir), USER_KEY, NEAREST_FIRST)
+    return ranked.select(*PAIR_KEY, "rank", "distance")
 
 
 def score_reviewed_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,7 +136,7 @@ def score_reviewed_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_k_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's ten most typical purchases: the reviewed items nearest to their profile."""
     scored = score_reviewed_pairs(spark, data_dir).dropna(subset=["distance"])
-    return ranking.top_k(scored, USER_KEY, ["distance", "parent_asin"])
+    return ranking.top_k(scored, USER_KEY, NEAREST_FIRST).select(*PAIR_KEY, "rank", "distance")
 
 
 def collect_ranked(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,8 @@ from pathlib import Path
 import pytest
 
 from shelfwise.session import build_session
+from tests.expected import Expected
+from tests.helpers import rows_of
 
 
 @pytest.fixture(scope="session")
@@ -31,6 +33,17 @@ def data_dir(request):
     return str(Path(os.environ["TEST_DATA_DIR"]) / request.param)
 
 
+@pytest.fixture(scope="session")
+def expected(spark, data_dir):
+    return Expected(data_dir)
+
+
+@pytest.fixture
+def run(spark, data_dir):
+    """Run a ready-made query on the data folder and return its rows."""
+    return lambda query: rows_of(query(spark, data_dir))
+
+
 @pytest.fixture
 def configure(spark):
     """Change session options for one test."""
