@@ -61,8 +61,10 @@ def parse_flag(column: ColumnOrName) -> Column:
 
 def epoch_ms_to_timestamp(column: ColumnOrName) -> Column:
     """Epoch milliseconds as a timestamp at whole seconds; null outside the years 1 to 9999."""
-    seconds = (parse_number(column) / 1000).try_cast("bigint")
-    return F.timestamp_seconds(F.when(seconds.between(FIRST_SECOND, LAST_SECOND), seconds))
+    text = as_column(column).cast("string")
+    seconds = (text.try_cast("double") / 1000).try_cast("bigint")
+    is_valid = text.rlike(NUMBER_PATTERN) & seconds.between(FIRST_SECOND, LAST_SECOND)
+    return F.when(is_valid, F.timestamp_seconds(seconds))
 
 
 def utc_date(epoch_seconds: Column) -> Column:

@@ -74,7 +74,8 @@ def split_tokens(text: ColumnOrName) -> Column:
 
 def plain_words(text: ColumnOrName) -> Column:
     """The words of the normalised text; none for null or for text without letters and digits."""
-    return F.array_remove(split_tokens(normalize_text(F.coalesce(text, F.lit("")))), "")
+    visible = strip_tags(lowercase(F.coalesce(text, F.lit(""))))
+    return F.regexp_extract_all(visible, F.lit("[a-z0-9]+"), 0)
 
 
 def tokenize(text: ColumnOrName, keep_empty: bool = True) -> Column:

@@ -22,7 +22,7 @@ _CLUSTER_KEY = ("category", "cluster")
 def cluster_vectors(
     rows: DataFrame, centres_path: str, k: int = CLUSTERS, seed: int = SEED
 ) -> DataFrame:
-    """Replace each non-zero ``vector`` by its ``cluster`` and its ``distance`` to the cluster's mean.
+    """Replace each non-zero ``vector`` by its ``cluster`` and its ``distance`` to the mean.
 
     Copies of a vector are fitted as one weighted point, so they share a cluster and each counts.
     The means are stored by category at ``centres_path``.
@@ -59,7 +59,8 @@ def _assign(points: DataFrame, k: int, seed: int) -> DataFrame:
     def fit(category: str) -> DataFrame:
         own = points.where(F.col("category") == category)
         kmeans = KMeans(k=k, seed=seed, maxIter=15, weightCol="copies", predictionCol="cluster")
-        return kmeans.fit(own).transform(own)
+        # The block solver fails when it finds fewer than k starting points.
+        return kmeans.setSolver("row").fit(own).transform(own)
 
     fitted = run_each(spark, fit, files.partition_values(spark, folder, "category"))
     nothing = points.limit(0).withColumn("cluster", F.lit(0))

@@ -28,7 +28,7 @@ def recommend_from_neighbors(
 
 
 def recommend_collaborative(links: DataFrame, target: str, k: int = LIST_LENGTH) -> DataFrame:
-    """Fit item neighbours to distinct user and item links, and store them with one list per user."""
+    """Fit item neighbours to distinct user-item links, and store them and each user's list."""
     neighbors = co_reviewed_items(links, NEIGHBORS_PER_ITEM)
     neighbors = write_parquet(neighbors, files.join(target, "neighbors"))
     ranked = recommend_from_neighbors(links, neighbors, k)

@@ -6,15 +6,20 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions.columns import ColumnOrName, as_column
+from shelfwise.operators.skew import number_rows
 
 LIST_LENGTH = 10
 
 
 def rank_candidates(
-    rows: DataFrame, keys: Sequence[ColumnOrName], order: Sequence[ColumnOrName]
+    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], most_candidates: int
 ) -> DataFrame:
-    """Add ``rank``, which numbers each key's rows from 1 in the given order."""
-    return rows.withColumn("rank", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+    """Add ``rank``, which numbers all of each key's rows from 1 in the given order.
+
+    ``most_candidates`` bounds the rows of a key, and decides whether one task may sort them.
+    """
+    numbered = number_rows(rows, keys, order, most_candidates)
+    return numbered.withColumn("rank", F.col("position").cast("int")).drop("position")
 
 
 def top_k(
@@ -27,7 +32,8 @@ def top_k(
 
     Spark applies the cut in every task before the shuffle too, so a hot key costs little.
     """
-    return rank_candidates(rows, keys, order).where(F.col("rank") <= k)
+    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn("rank", rank).where(F.col("rank") <= k)
 
 
 def collect_ranked(

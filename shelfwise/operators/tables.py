@@ -26,7 +26,7 @@ def as_one_category(rows: DataFrame) -> DataFrame:
 
 
 def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a column behind a generator, so that no later filter is pushed down to repeat its work."""
+    """Add a column behind a generator, so that no pushed-down filter repeats its work."""
     return rows.withColumn(name, F.explode(F.array(value)))
 
 

@@ -40,7 +40,7 @@ def inverse_document_frequency(documents: Column, holding: Column) -> Column:
 
 
 def fit_idf(frequencies: DataFrame) -> DataFrame:
-    """One row per category: its ``documents``, and lists of ``doc_count`` and ``idf`` by feature."""
+    """One row per category: ``documents``, and lists of ``doc_count`` and ``idf`` by feature."""
     summary = Summarizer.metrics("numNonZeros").summary(F.col("counts"))
     doc_count = vector_to_array(summary["numNonZeros"]).cast("array<bigint>")
     idf = F.transform("doc_count", lambda n: inverse_document_frequency(F.col("documents"), n))

@@ -49,7 +49,7 @@ def lsh_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hash_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which terms share each feature, to judge the vector width and make features readable."""
+    """Which terms share each feature, to check the vector width and make features readable."""
     return vocabulary.hash_collisions(Inputs(spark, data_dir).documents)
 
 

@@ -28,7 +28,8 @@ FROM judged
 """
 
 INGEST_CATEGORIES = f"""
-SELECT category, kind, count(*) AS row_count FROM ({PARSED_LINES}) WHERE obj IS NOT NULL GROUP BY ALL
+SELECT category, kind, count(*) AS row_count
+FROM ({PARSED_LINES}) WHERE obj IS NOT NULL GROUP BY ALL
 """
 
 NUMBERED_REVIEWS = f"""

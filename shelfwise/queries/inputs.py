@@ -75,7 +75,7 @@ class Inputs:
     @cached_property
     def reviews(self) -> DataFrame:
         """The landed reviews, cleaned."""
-        return cleaning.clean_reviews(self.table("landed_reviews"))
+        return cleaning.clean_reviews(self.spread_table("landed_reviews"))
 
     @cached_property
     def items(self) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The results of the ``interactions`` queries in DuckDB's SQL, over views named after the tables."""
+"""The results of the ``interactions`` queries in DuckDB's SQL."""
 
 from shelfwise.queries.cleaning_sql import CLEAN_REVIEWS
 from shelfwise.queries.ingest_sql import PARSED_LINES

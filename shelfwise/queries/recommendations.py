@@ -122,7 +122,9 @@ def flatten_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rank_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """All of each user's items within the cut-off, numbered from the nearest."""
-    ranked = ranking.rank_candidates(score_pairs(spark, data_dir), USER_KEY, NEAREST_FIRST)
+    data = Inputs(spark, data_dir)
+    pairs = content.score_pairs(data.profiles, data.item_vectors)
+    ranked = ranking.rank_candidates(pairs, USER_KEY, NEAREST_FIRST, data.item_vectors.count())
     return ranked.select(*PAIR_KEY, "rank", "distance")
 
 

@@ -22,7 +22,8 @@ WITH marked AS (
               AS after_pause
     FROM ({USABLE_RATINGS}) WHERE timestamp IS NOT NULL
 ), numbered AS (
-    SELECT *, count(*) FILTER (after_pause) OVER (PARTITION BY user_id ORDER BY timestamp) AS sitting
+    SELECT *,
+           count(*) FILTER (after_pause) OVER (PARTITION BY user_id ORDER BY timestamp) AS sitting
     FROM marked
 )
 SELECT user_id, min(timestamp) AS start_ms, max(timestamp) AS end_ms, count(*) AS review_count,

@@ -4,7 +4,6 @@ Vectors are scaled to length 1 and copies are merged first, so that a million us
 only the best seller are one query. The rest are shuffled into tiles and scored there.
 """
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
@@ -24,6 +23,7 @@ from shelfwise.search import tiles
 from shelfwise.search.methods import SearchMethod
 from shelfwise.search.scoring import MARGIN, Pruning, close_pairs, connecting, places_by_distance
 
+SIDES = ("query", "target")
 UNLIMITED_DEPTH = 2**62
 
 _SIDE_FIELDS = ("key", "leader", "copies")
@@ -36,13 +36,13 @@ class Matches:
     ``pairs``: category, depth, distance, ``place`` (at most the number of nearer targets), and the
     ``key``, ``leader`` (least id) and number of ``copies`` of the ``query_`` and ``target_`` sides.
     ``members``: is_query, category, id, key. ``distinct``: one row per key, with its vector.
-    ``most_copies``: the largest number of target ids with one key.
+    ``most_copies``: for each side, the largest number of ids with one key.
     """
 
     pairs: DataFrame
     members: DataFrame
     distinct: DataFrame
-    most_copies: int
+    most_copies: dict[str, int]
 
     def ids(self, side: str) -> DataFrame:
         """``(category, <side>_key, <side>_id)`` for the side "query" or "target"."""
@@ -88,7 +88,7 @@ def match_vectors(
         parts.append(score(tiles.tile_whole(distinct, whole, method)))
     if divided:
         parts.append(_each_once(score(tiles.tile_divided(distinct, divided, method, min_cosine))))
-    most_copies = max((size.most_copies for size in sizes), default=0)
+    most_copies = {s: max((size[f"{s}_copies"] for size in sizes), default=0) for s in SIDES}
     return Matches(reduce(DataFrame.union, parts), members, distinct, most_copies)
 
 
@@ -139,6 +139,6 @@ def _score_tiles(
             )
 
     types = dict(tiled.dtypes)
-    sides = [f"{side}_{f} {types[f]}" for side in ("query", "target") for f in _SIDE_FIELDS]
+    sides = [f"{side}_{f} {types[f]}" for side in SIDES for f in _SIDE_FIELDS]
     schema = f"category string, depth bigint, {', '.join(sides)}, distance double, place bigint"
     return tiled.groupBy(*tiles.TILE_KEY).applyInArrow(score, schema)

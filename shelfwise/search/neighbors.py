@@ -13,7 +13,7 @@ from shelfwise.functions import numbers, vectors
 from shelfwise.functions.sampling import SEED
 from shelfwise.operators.ranking import LIST_LENGTH, top_k
 from shelfwise.operators.skew import lookup_join, number_rows
-from shelfwise.operators.tables import as_one_category
+from shelfwise.operators.tables import as_one_category, frequent_keys
 from shelfwise.scratch import checkpointed
 from shelfwise.search.matching import Matches, match_vectors
 from shelfwise.search.methods import ExactSearch, HyperplaneSearch, SearchMethod
@@ -24,6 +24,8 @@ EXACT = ExactSearch()
 # The longest top-k cut that Spark still applies before the shuffle.
 _LONGEST_SHORTLIST = 1000
 
+_COPIES_PER_SALT = 5000
+
 # How many vectors have their true neighbours looked up in order to tune a dense search.
 _TUNING_QUERIES = 200
 
@@ -32,11 +34,21 @@ _RANKED = (*_QUERY, "target_id", "rank", "distance")
 
 
 def flatten_pairs(matches: Matches) -> DataFrame:
-    """Unfold the pairs of distinct vectors into ``(category, query_id, target_id, distance)``."""
-    pairs = matches.pairs.select("query_key", "target_key", "distance")
-    # Targets come first, so that the second join sees the whole size of a hot key and can split it.
-    pairs = lookup_join(pairs, matches.ids("target").drop("category"), ["target_key"])
-    pairs = lookup_join(matches.ids("query"), pairs, ["query_key"])
+    """Unfold the pairs of distinct vectors into ``(category, query_id, target_id, distance)``.
+
+    Two small inputs can multiply into a huge output here, which adaptive execution cannot foresee.
+    So large groups of copies are salted.
+    """
+    pairs = matches.pairs.drop("depth", "place", "query_leader", "target_leader")
+    for side in ("target", "query"):
+        ids, keys = matches.ids(side).drop("category"), [f"{side}_key"]
+        if matches.most_copies[side] > _COPIES_PER_SALT:
+            crowds = frequent_keys(ids, *keys, min_count=_COPIES_PER_SALT + 1)
+            own = F.pmod(F.xxhash64(f"{side}_id"), F.ceil(F.col("row_count") / _COPIES_PER_SALT))
+            every = F.sequence(F.lit(0), F.ceil(F.col(f"{side}_copies") / _COPIES_PER_SALT) - 1)
+            ids = lookup_join(ids, crowds, keys, "left").withColumn("salt", F.zeroifnull(own))
+            pairs, keys = pairs.withColumn("salt", F.explode(every)), [*keys, "salt"]
+        pairs = lookup_join(pairs, ids.drop("row_count"), keys)
     return pairs.select(*_QUERY, "target_id", "distance")
 
 
@@ -56,7 +68,8 @@ def _shortlists(matches: Matches, k: int) -> DataFrame:
     Of a group of copies only as many ids are fetched as could make the list, and lists are cut
     before they are handed to the copies of their query.
     """
-    copies = number_rows(matches.ids("target"), ["target_key"], ["target_id"], matches.most_copies)
+    largest_group = matches.most_copies["target"]
+    copies = number_rows(matches.ids("target"), ["target_key"], ["target_id"], largest_group)
     needed = F.least("target_copies", F.col("depth") - F.col("place"))
     wanted = matches.pairs.withColumn("position", F.explode(F.sequence(F.lit(1), needed)))
     candidates = lookup_join(wanted, copies.drop("category"), ["target_key", "position"])

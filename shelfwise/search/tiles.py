@@ -36,7 +36,8 @@ def category_sizes(distinct: DataFrame, method: SearchMethod) -> list[Row]:
         _load(is_query).alias("queries"),
         _load(~is_query).alias("targets"),
         F.sum((F.col("entries") + ROW_OVERHEAD) * method.cell_count()).alias("in_cells"),
-        F.max(F.when(~is_query, F.col("copies"))).alias("most_copies"),
+        F.max(F.when(is_query, F.col("copies"))).alias("query_copies"),
+        F.max(F.when(~is_query, F.col("copies"))).alias("target_copies"),
     )
     return sizes.dropna(subset=["queries", "targets"]).collect()
 

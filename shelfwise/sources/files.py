@@ -35,9 +35,14 @@ def _listing(spark: SparkSession, folder: str) -> list[Any]:
     return list(system.listStatus(target)) if system.exists(target) else []
 
 
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names directly below ``folder``; none if it does not exist."""
+    return [status.getPath().getName() for status in _listing(spark, folder)]
+
+
 def partition_values(spark: SparkSession, folder: str, column: str) -> list[str]:
     """The values of the ``column=value`` folders directly below ``folder``, sorted."""
-    names = (status.getPath().getName() for status in _listing(spark, folder))
+    names = names_in(spark, folder)
     return sorted(name.partition("=")[2] for name in names if name.startswith(f"{column}="))
 
 

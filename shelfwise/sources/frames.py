@@ -27,4 +27,8 @@ def spread(scan: DataFrame) -> DataFrame:
         is_narrow = len(paths) < 4 * cores
     else:
         is_narrow = 0 < 2 * len(paths) < cores and scan.rdd.getNumPartitions() <= cores
-    return scan.repartition(cores) if is_narrow else scan
+    if not is_narrow:
+        return scan
+    # Dealing by row number spares the sort that makes a round-robin shuffle repeatable.
+    has_row_numbers = all(path.endswith(".parquet") for path in paths)
+    return scan.repartition(cores, *(["_metadata.row_index"] if has_row_numbers else []))

@@ -41,6 +41,8 @@ def write_lines(lines: DataFrame, folder: str, compression: str = "none") -> Non
 
 def infer_schema(spark: SparkSession, path: str) -> StructType:
     """The nested schema that covers all well-formed lines, found in a pass of its own."""
+    if not read_lines(spark, path).inputFiles():
+        return StructType()
     reader = spark.read.options(recursiveFileLookup=True, mode="DROPMALFORMED")
     return reader.json(path).schema
 

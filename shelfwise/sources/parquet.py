@@ -1,14 +1,19 @@
 """Parquet scans and sinks."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from shelfwise.functions.columns import top_level
+from shelfwise.sources import files
 
 ROWS_PER_CHUNK = 100_000
 
+# What Spark puts into a table's folder: data files, partition folders and hidden bookkeeping.
+_TABLE_PART = re.compile(r"part-.*\.parquet$|\w+=|_|\.spark-staging|\..*\.crc$")
+
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Scan a Parquet file, folder or glob. A schema saves reading a footer first."""
@@ -21,8 +26,11 @@ def write_parquet(
 ) -> DataFrame:
     """Replace the table at ``path`` and return it as read back.
 
-    ``max_rows`` limits the rows of each file; zero means no limit.
+    ``max_rows`` limits the rows of each file; zero means no limit. A mistyped path must not cost
+    anyone their files, so a folder that holds anything but such a table is refused.
     """
+    if foreign := [n for n in files.names_in(rows.sparkSession, path) if not _TABLE_PART.match(n)]:
+        raise FileExistsError(f"{path} holds {foreign[0]}, which is not part of a Spark table.")
     writer = rows.write.options(maxRecordsPerFile=max_rows, partitionOverwriteMode="static")
     writer.mode("overwrite").partitionBy(*partition_by).parquet(path)
     return read_parquet(rows.sparkSession, path, rows.schema).select(*map(top_level, rows.columns))

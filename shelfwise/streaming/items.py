@@ -10,6 +10,11 @@ from shelfwise.schemas import ITEM_KEY, ITEM_SCHEMA
 from shelfwise.scratch import staged
 from shelfwise.streaming.job import AggregateJob, BatchwiseJob
 
+_COUNTS_SCHEMA = (
+    "category string, source_lines bigint, loaded_rows bigint, rejected_lines bigint, "
+    "blank_lines bigint"
+)
+
 
 class ConvertItems(BatchwiseJob):
     """Appends item lines to a typed table, sets bad ones aside, and counts both."""
@@ -40,7 +45,7 @@ class ConvertItems(BatchwiseJob):
 
     def read(self) -> DataFrame:
         """The reconciliation: received, loaded, rejected and blank lines by category."""
-        counts = self.counts.read()
+        counts = self.counts.read_before(self.counts.next_version(), _COUNTS_SCHEMA)
         return counts.groupBy("category").agg(*(F.sum(n).alias(n) for n in counts.columns[1:]))
 
 

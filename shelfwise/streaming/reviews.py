@@ -1,5 +1,8 @@
 """Streams that clean reviews, keep current ratings and count reviews by day."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -50,9 +53,10 @@ class DailyStats(AggregateJob):
 
     def transform(self, feed: DataFrame) -> DataFrame:
         second = F.floor(F.col("timestamp") / 1000)
+        reviews = read_interactions(feed.select("category", "raw_line"))
         return (
-            read_interactions(feed.select("category", "raw_line"))
-            .where(second.between(FIRST_SECOND, LAST_SECOND))
+            reviews.where(second.between(FIRST_SECOND, LAST_SECOND))
+            .mapInArrow(_distinct_in_batch, reviews.schema)
             .dropDuplicates()
             .groupBy("category", utc_date(second).alias("review_day"))
             .agg(
@@ -61,3 +65,10 @@ class DailyStats(AggregateJob):
                 F.avg("rating").alias("mean_rating"),
             )
         )
+
+
+def _distinct_in_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Streaming de-duplication has no map-side step, so a flood of copies is thinned out here."""
+    for batch in batches:
+        distinct = pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([])
+        yield from distinct.to_batches()

@@ -106,13 +106,15 @@ def test_list_literals_read_as_python_wrote_them(spark):
 
 
 def test_other_text_is_no_list(spark):
-    broken = ["", "a", "['a'", "['a' 'b']", "['a',]", "[1]", "[['a']]", r"['\q']", r"['\U00110000']"]
+    broken = ["", "a", "['a'", "['a' 'b']", "['a',]", "[1]", "[['a']]"]
+    broken += [r"['\q']", r"['\U00110000']"]
     check(spark, parse_list_literal, dict.fromkeys(broken) | {r"['\ud83d']": ("\ufffd",)})
 
 
 def test_sample_depends_on_the_key_alone(spark):
     keys = ["", "é", *(f"user{number}" for number in range(500))]
     check(spark, in_sample, {key: brute_force.is_sampled(key) for key in keys})
-    assert evaluate(spark, lambda key: in_sample(key, seed=7), keys) != evaluate(spark, in_sample, keys)
+    reseeded = evaluate(spark, lambda key: in_sample(key, seed=7), keys)
+    assert reseeded != evaluate(spark, in_sample, keys)
     with pytest.raises(ValueError, match="fraction"):
         in_sample("key", 20)

@@ -73,8 +73,8 @@ def test_damaged_lines_are_judged_as_python_judges_them(spark):
     for _ in range(3000):
         line = list(sound)
         for _ in range(rng.randrange(3)):
-            start = rng.randrange(len(line))
-            line[start : start + rng.randrange(3)] = rng.choices('"\\{}[],:0-.e ', k=rng.randrange(3))
+            start, length = rng.randrange(len(line)), rng.randrange(3)
+            line[start : start + length] = rng.choices('"\\{}[],:0-.e ', k=rng.randrange(3))
         lines.append("".join(line))
 
     def parse(text):

@@ -125,7 +125,9 @@ def test_sums_run_across_batches_and_tasks(spark, configure):
 def test_a_user_with_many_candidates_is_scored_in_batches(spark):
     users, items = vector_families("u", 6, seed=4), vector_families("i", 600, seed=5)
     candidates = [(*user, item) for user in users for _, item in items]
-    wanted = [(c, u, i, brute_force.distance(users[c, u], items.get((c, i)))) for c, u, i in candidates]
+    wanted = [
+        (c, u, i, brute_force.distance(users[c, u], items.get((c, i)))) for c, u, i in candidates
+    ]
     scored = recommend.score_candidates(
         table(spark, candidates, "category string, user_id string, parent_asin string"),
         vector_table(spark, users, "user_id"),

@@ -10,7 +10,12 @@ from shelfwise.functions.sparse import SparseRows
 from shelfwise.operators import skew
 from shelfwise.search import neighbors, scoring, tiles
 from shelfwise.search.matching import match_vectors
-from shelfwise.search.methods import ExactSearch, HyperplaneSearch, ProjectionSearch, SignatureSearch
+from shelfwise.search.methods import (
+    ExactSearch,
+    HyperplaneSearch,
+    ProjectionSearch,
+    SignatureSearch,
+)
 from tests import brute_force
 from tests.builders import vector_families, vector_table
 from tests.helpers import assert_rows, rows_of, table
@@ -33,7 +38,8 @@ def small_tiles(request, monkeypatch):
 
 
 @pytest.mark.parametrize("cutoff", [1.0, 1.35])
-def test_exact_join_misses_nothing(sides, small_tiles, cutoff):
+def test_exact_join_misses_nothing(sides, small_tiles, cutoff, monkeypatch):
+    monkeypatch.setattr(neighbors, "_COPIES_PER_SALT", 7)
     found = neighbors.similarity_join(*sides, cutoff, ExactSearch(tile_entries=small_tiles))
     assert_rows(found, brute_force.close_pairs(USERS, ITEMS, cutoff))
 
@@ -51,7 +57,8 @@ def test_exclusions_reach_deep_into_a_group_of_copies(spark, sides, small_tiles,
     depths = {user: number % 40 for number, user in enumerate(USERS)}
     seen = {row[:3] for row in brute_force.top(PAIRS, k=40) if row[3] <= depths[row[:2]]}
     exclude = table(spark, sorted(seen), "category string, query_id string, target_id string")
-    found = neighbors.nearest(*sides, 5, method=ExactSearch(tile_entries=small_tiles), exclude=exclude)
+    method = ExactSearch(tile_entries=small_tiles)
+    found = neighbors.nearest(*sides, 5, method=method, exclude=exclude)
     assert_rows(found, brute_force.top(PAIRS, k=5, skip=seen))
 
 
@@ -86,7 +93,7 @@ def test_projection_search_unites_its_tables(sides):
     wanted = [
         pair
         for pair in PAIRS
-        if any(users[pair[:2]] // 0.004 == items[pair[0], pair[2]] // 0.004 for users, items in tables)
+        if any(u[pair[:2]] // 0.004 == i[pair[0], pair[2]] // 0.004 for u, i in tables)
     ]
     assert len(wanted) < len(PAIRS)
     assert_rows(neighbors.similarity_join(*sides, method=ProjectionSearch(0.004, 3)), wanted)
@@ -116,7 +123,8 @@ def test_tuned_hyperplanes_keep_their_recall(spark, monkeypatch):
 
 
 _WEIGHTS = st.floats(0.01, 10) | st.floats(-10, -0.01)
-_BLOCKS = st.lists(st.dictionaries(st.integers(0, 11), _WEIGHTS, min_size=1), min_size=1, max_size=30)
+_VECTORS = st.dictionaries(st.integers(0, 11), _WEIGHTS, min_size=1)
+_BLOCKS = st.lists(_VECTORS, min_size=1, max_size=30)
 
 
 @settings(max_examples=200, deadline=None, database=None)
@@ -127,7 +135,7 @@ def test_lossless_pruning_loses_nothing(queries, targets, min_cosine):
     blocks, matrices = [], []
     for vectors in (queries, targets):
         _, matrix = brute_force.unit_matrix({("", n): v for n, v in enumerate(vectors)}, "")
-        rows = [{"size": 200, "indices": row.nonzero()[0], "values": row[row != 0]} for row in matrix]
+        rows = [{"size": 200, "indices": r.nonzero()[0], "values": r[r != 0]} for r in matrix]
         blocks.append(SparseRows.from_arrow(pa.array(rows)))
         matrices.append(matrix[:, :200])
     cosines, found = matrices[0] @ matrices[1].T, np.zeros((len(queries), len(targets)))

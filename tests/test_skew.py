@@ -49,7 +49,8 @@ def test_numbering_continues_across_ranges(spark, configure):
 def test_exact_median(spark):
     rng = random.Random(1)
     rows = [(0, rng.choice([9.99, rng.uniform(9.9, 10.1)])) for _ in range(2000)]
-    rows += [(key, rng.choice([-3.0, 0.0, 1.0, 1.0001, 1e300])) for key in range(40) for _ in range(key)]
+    awkward = [-3.0, 0.0, 1.0, 1.0001, 1e300]
+    rows += [(key, rng.choice(awkward)) for key in range(40) for _ in range(key)]
     frame = table(spark, [*rows, (1, None), (99, None)], "key int, value double")
     wanted = [(*key, median(v for (v,) in values)) for key, values in grouped(rows, 1).items()]
     assert_rows(skew.exact_median(frame, ["key"], "value"), wanted)

@@ -65,7 +65,14 @@ def test_a_category_cannot_lead_out_of_its_dataset(spark, lake):
 def test_chunks_are_capped_and_replace_older_ones(spark, tmp_path):
     write_chunked(spark.range(100, numPartitions=1), str(tmp_path), max_rows=10)
     assert write_chunked(spark.range(25, numPartitions=1), str(tmp_path), max_rows=10).count() == 25
-    assert sorted(pq.read_metadata(path).num_rows for path in parquet_files(tmp_path)) == [5, 10, 10]
+    sizes = [pq.read_metadata(path).num_rows for path in parquet_files(tmp_path)]
+    assert sorted(sizes) == [5, 10, 10]
+
+
+def test_a_folder_with_other_files_is_not_replaced(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep me")
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        write_chunked(spark.range(3), str(tmp_path))
 
 
 def test_a_wide_scan_is_not_shuffled(spark, tmp_path):

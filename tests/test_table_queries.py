@@ -35,7 +35,7 @@ def test_inferred_schema_loses_no_object(spark, data_dir, expected):
 
 
 def test_typed_reviews_from_gzip(run, expected):
-    types = {"rating": float | int, "timestamp": int, "helpful_vote": int, "verified_purchase": bool}
+    types = dict(rating=float | int, timestamp=int, helpful_vote=int, verified_purchase=bool)
     wanted = []
     for category, line in expected.select("category, raw_line", "FROM review_lines"):
         try:
@@ -102,7 +102,8 @@ def test_rating_islands(run, expected):
 
 def test_distinct_count_estimates(run, expected):
     result = run(reports.approx_distinct_counts)
-    assert {row[:2] for row in result} == {("all", "")} | {("category", c) for c, *_ in expected.seen}
+    scopes = {("all", "")} | {("category", category) for category, *_ in expected.seen}
+    assert {row[:2] for row in result} == scopes
     for scope, category, review_count, *estimates in result:
         pairs = [r[1:3] for r in expected.reviews if scope == "all" or r[0] == category]
         true = [len({user for user, _ in pairs}), len({item for _, item in pairs}), len(set(pairs))]
