@@ -39,7 +39,7 @@ def clean_reviews(
     lake: Lake, categories: Categories = None, null_tokens: Sequence[str] = ()
 ) -> DataFrame:
     """Type the landed reviews and drop the incomplete ones."""
-    clean = cleaning.clean_reviews(lake.read(LANDED_REVIEWS, categories), null_tokens)
+    clean = cleaning.clean_reviews(spread(lake.read(LANDED_REVIEWS, categories)), null_tokens)
     return lake.write(CLEAN_REVIEWS, clean, categories)
 
 
@@ -50,7 +50,7 @@ def quarantine_reviews(lake: Lake, categories: Categories = None) -> DataFrame:
     """
     landed = lake.read(LANDED_REVIEWS, categories)
     outputs = [
-        (CLEAN_REVIEWS, cleaning.clean_reviews(landed), categories),
+        (CLEAN_REVIEWS, cleaning.clean_reviews(spread(landed)), categories),
         (QUARANTINED_REVIEWS, cleaning.rejected_reviews(landed), categories),
     ]
     clean, quarantined = run_each(lake.spark, lambda output: lake.write(*output), outputs)
@@ -75,7 +75,7 @@ def clean_items(
     ``json_lists`` says that lists were landed as JSON, as ``plans.landing`` does it, and not as
     Python literals.
     """
-    landed = lake.read(LANDED_ITEMS, categories)
+    landed = spread(lake.read(LANDED_ITEMS, categories))
     if json_lists:
         landed = cleaning.join_json_lists(landed)
     clean = cleaning.clean_items(landed, null_tokens=null_tokens)

@@ -124,8 +124,10 @@ class _InvertedIndex:
         self._weights = self._runs(rows.values[order].astype(precision))
 
     def _runs(self, column: np.ndarray) -> np.ndarray:
-        content, ends = column.tobytes(), offsets_of(self.lengths) * column.itemsize
-        return np.array([content[a:b] for a, b in pairwise(ends.tolist())], dtype=object)
+        held, runs = np.flatnonzero(self.lengths), np.full(len(self.lengths), b"", object)
+        content, ends = column.tobytes(), offsets_of(self.lengths[held]) * column.itemsize
+        runs[held] = [content[start:end] for start, end in pairwise(ends.tolist())]
+        return runs
 
     def add_products(self, probes: SparseRows, scores: np.ndarray) -> None:
         """Add the dot product of each probe with each indexed row to a matrix of scores."""

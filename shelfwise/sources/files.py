@@ -5,6 +5,7 @@ import json
 import uuid
 from collections.abc import Iterable
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -15,7 +16,7 @@ def join(folder: str, *names: str) -> str:
 
 
 def _resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+    hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
@@ -55,6 +56,22 @@ def listing_digest(spark: SparkSession, folder: str) -> str:
     return hashlib.sha256(json.dumps(listing).encode()).hexdigest()
 
 
+def _status(spark: SparkSession, uri: str) -> Any:
+    system, target = _resolve(spark, unquote(uri))
+    return system.getFileStatus(target)
+
+
+def size(spark: SparkSession, uri: str) -> int:
+    """The bytes of a file that ``DataFrame.inputFiles`` names."""
+    return _status(spark, uri).getLen()
+
+
+def row_groups(spark: SparkSession, uri: str) -> int:
+    """The row groups of such a Parquet file: the most tasks that can share its scan."""
+    reader = spark._jvm.org.apache.parquet.hadoop.ParquetFileReader
+    return len(reader.readFooter(spark._jsc.hadoopConfiguration(), _status(spark, uri)).getBlocks())
+
+
 def write_json(spark: SparkSession, path: str, content: Any) -> None:
     """Write a small JSON file."""
     system, target = _resolve(spark, path)

@@ -7,6 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from shelfwise.sources import files
+
+# Less input than this is processed sooner than it is shuffled.
+MIN_SPREAD_BYTES = 2**19
+
 
 def local_table(spark: SparkSession, rows: Sequence[tuple], schema: StructType | str) -> DataFrame:
     """A few report rows, or none, as a DataFrame that needs no Python worker to be read."""
@@ -20,15 +25,17 @@ def spread(scan: DataFrame) -> DataFrame:
     """Deal the rows of a file scan out to all cores if a few tasks would otherwise hold them.
 
     A gzip file or a Parquet row group is read by one task, which would then do all the parsing or
-    tokenising that follows. A scan that is wide already is left alone and pays for no shuffle.
+    tokenising that follows. A scan that splits well is left alone and pays for no shuffle.
     """
-    cores, paths = scan.sparkSession.sparkContext.defaultParallelism, scan.inputFiles()
+    spark, paths = scan.sparkSession, scan.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
     if any(path.endswith(".gz") for path in paths):
-        is_narrow = len(paths) < 4 * cores
-    else:
-        is_narrow = 0 < 2 * len(paths) < cores and scan.rdd.getNumPartitions() <= cores
-    if not is_narrow:
+        return scan.repartition(cores) if len(paths) < 4 * cores else scan
+    if 2 * len(paths) >= cores or sum(files.size(spark, path) for path in paths) < MIN_SPREAD_BYTES:
+        return scan
+    if not all(path.endswith(".parquet") for path in paths):
+        return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() < cores else scan
+    if 2 * sum(files.row_groups(spark, path) for path in paths) >= cores:
         return scan
-    # Dealing by row number spares the sort that makes a round-robin shuffle repeatable.
-    has_row_numbers = all(path.endswith(".parquet") for path in paths)
-    return scan.repartition(cores, *(["_metadata.row_index"] if has_row_numbers else []))
+    # Dealing by row number spares the sort that Spark needs to make dealing in turn repeatable.
+    return scan.repartition(cores, "_metadata.row_index")
