@@ -2,22 +2,41 @@
 
 import importlib
 import logging
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.functions.sampling import SAMPLE_FRACTION, SEED
 from shelfwise.operators import profiling
 from shelfwise.operators.interactions import MIN_SUPPORT
 from shelfwise.operators.ranking import LIST_LENGTH
-from shelfwise.plans import chain, conversion, landing, preparation, stages
-from shelfwise.schemas import SCHEMA_OF_KIND
+from shelfwise.plans import chain, conversion, landing, preparation, stages, updates
+from shelfwise.schemas import ITEM_KEY, META, REVIEW, SCHEMA_OF_KIND
 from shelfwise.search.methods import ExactSearch, ProjectionSearch, SearchMethod, SignatureSearch
 from shelfwise.search.neighbors import MAX_DISTANCE
 from shelfwise.session import build_session
-from shelfwise.sources.lake import Lake
+from shelfwise.sources.lake import ITEM_VECTORS, Lake
 from shelfwise.sources.parquet import read_parquet, write_parquet
+from shelfwise.sources.versioned import VersionedTable
+from shelfwise.streaming.feeds import LineFeed, ParquetFeed
+from shelfwise.streaming.items import ConvertItems, ItemUpsert
+from shelfwise.streaming.profiles import Recommendations, UserProfiles
+from shelfwise.streaming.reviews import CleanReviews, DailyStats, LatestReviews
+from shelfwise.streaming.sessions import ReviewSessions
+from shelfwise.streaming.support import MinSupport
+
+STREAM_JOBS = {
+    "convert-items": ConvertItems,
+    "item-upsert": ItemUpsert,
+    "clean-reviews": CleanReviews,
+    "latest-reviews": LatestReviews,
+    "daily-stats": DailyStats,
+    "min-support": MinSupport,
+    "sessions": ReviewSessions,
+    "user-profiles": UserProfiles,
+    "recommendations": Recommendations,
+}
 
 SHOWN_ROWS = 200
 SHOWN_WIDTH = 120
@@ -103,17 +122,51 @@ def _run(spark: SparkSession, args: Namespace) -> None:
     )
 
 
+def _apply(spark: SparkSession, args: Namespace) -> None:
+    """Apply a Parquet table of numbered lines to a versioned table of clean items or reviews."""
+    keys, apply = {
+        META: (ITEM_KEY, updates.upsert_items),
+        REVIEW: (updates.REVIEW_KEY, updates.merge_reviews),
+    }[args.kind]
+    table = VersionedTable(spark, args.table, keys)
+    if args.start_from and table.latest_version() is None:
+        table.overwrite(read_parquet(spark, args.start_from))
+    apply(table, read_parquet(spark, args.lines))
+
+
+def _stream(spark: SparkSession, args: Namespace) -> None:
+    """Run a streaming job on a folder of Parquet files; convert-items reads JSON lines."""
+    job_type, inputs = STREAM_JOBS[args.job], []
+    if issubclass(job_type, UserProfiles):
+        if args.lake is None:
+            raise SystemExit(f"{args.job} needs --lake, to read the item vectors from.")
+        inputs.append(Lake(spark, args.lake).read(ITEM_VECTORS))
+    if job_type is ConvertItems:
+        feed = LineFeed(args.feed)
+    else:
+        feed = ParquetFeed(args.feed, read_parquet(spark, args.feed).schema)
+    job = job_type(spark, args.target, *inputs)
+    job.start(feed.stream(spark), args.interval).awaitTermination()
+    job.read().show(truncate=SHOWN_WIDTH)
+
+
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query, such as reports.user_activity, on a folder of tables."""
-    module, _, name = args.name.rpartition(".")
-    query = getattr(importlib.import_module(f"shelfwise.queries.{module}"), name)
-    result = query(spark, args.data_dir)
+    result = args.name(spark, args.data_dir)
     if args.output:
         write_parquet(result, args.output)
     else:
         result.show(truncate=SHOWN_WIDTH)
 
 
+def _query_named(name: str) -> Callable[[SparkSession, str], DataFrame]:
+    module, _, function = name.rpartition(".")
+    try:
+        return getattr(importlib.import_module(f"shelfwise.queries.{module}"), function)
+    except (ModuleNotFoundError, AttributeError):
+        raise ArgumentTypeError(f"shelfwise.queries has no {name!r}; use module.function") from None
+
+
 def _method(args: Namespace) -> SearchMethod:
     return {
         "exact": ExactSearch(),
@@ -173,7 +226,16 @@ def build_parser() -> ArgumentParser:
     add("user-profiles", _user_profiles, "lake", shared.scope, shared.seed, shared.sample)
     add("recommend", _recommend, "lake", shared.scope, shared.seed, shared.search)
     add("run", _run, "source target", shared.scope, shared.seed, shared.sample, shared.search)
-    query = add("query", _query, "name data_dir")
+    apply = add("apply", _apply, "lines table")
+    apply.add_argument("--kind", choices=SCHEMA_OF_KIND, required=True)
+    apply.add_argument("--start-from", help="clean Parquet rows to fill a new table with first")
+    stream = add("stream", _stream, "feed target")
+    stream.add_argument("--job", choices=STREAM_JOBS, required=True)
+    stream.add_argument("--interval", help='keep running, for example every "1 minute"')
+    stream.add_argument("--lake", help="the lake whose item vectors profiles are built from")
+    query = add("query", _query, "")
+    query.add_argument("name", type=_query_named)
+    query.add_argument("data_dir")
     query.add_argument("--output", help="store the result here as Parquet (default: show it)")
     return parser
 

@@ -10,6 +10,7 @@ from shelfwise.plans import chain, conversion, landing, stages, updates
 from shelfwise.schemas import ITEM_KEY, ITEM_SCHEMA, USER_KEY
 from shelfwise.sources.lake import LANDED_REVIEWS, RECOMMENDATIONS, Lake
 from shelfwise.sources.versioned import VersionedTable
+from shelfwise.streaming.items import ItemUpsert
 from tests.builders import deliver, item_line, line_table, parquet_files, review_line, vector_table
 from tests.helpers import assert_rows, rows_of, table
 
@@ -181,3 +182,13 @@ def test_stage_by_stage_from_the_command_line(spark, tmp_path, source, target, c
     ):
         assert cli.main([command, target, *options, "--categories", "Toys"]) == 0
     assert_rows(Lake(spark, target).read(RECOMMENDATIONS), LISTS)
+
+
+def test_a_delivery_gives_the_same_table_as_a_batch_and_as_a_stream(spark, tmp_path, target):
+    lines, streamed = str(tmp_path / "lines"), str(tmp_path / "streamed")
+    line_table(spark, {1: item_line("i1", "old"), 2: item_line("i1", "new")}).write.parquet(lines)
+    assert cli.main(["apply", lines, target, "--kind", "meta"]) == 0
+    assert cli.main(["stream", lines, streamed, "--job", "item-upsert"]) == 0
+    catalogue = VersionedTable(spark, target, ITEM_KEY).read()
+    assert_rows(catalogue.select("clean_title"), [("new",)])
+    assert_rows(ItemUpsert(spark, streamed).read().drop("line_id"), catalogue)
