@@ -4,7 +4,6 @@ Where a table has a ``category`` column, each category stands alone. Support cou
 distinct pairs, so repeats count.
 """
 
-import itertools
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -62,29 +61,6 @@ def filter_min_support(
     return keep_active_users(staged(keep_popular_items(interactions, min_item)), min_user)
 
 
-def k_core(interactions: DataFrame, k: int = MIN_SUPPORT) -> DataFrame:
-    """The largest subset in which every user and every item has at least ``k`` rows.
-
-    The support filter is repeated until a pass removes nothing. Passes see only one counted row
-    for each user and item; the full rows are joined back once at the end.
-    """
-    pair = _scoped(interactions, "user_id", "item_id")
-
-    def without_weak(links: DataFrame, key: str) -> DataFrame:
-        keys = _scoped(links, key)
-        support = links.groupBy(*keys).agg(F.sum("row_count").alias("support"))
-        return lookup_join(links, support.where(F.col("support") < k), keys, "left_anti")
-
-    links = staged(without_weak(count_by(interactions, *pair), "user_id"))
-    size = links.count()
-    for key in itertools.cycle(["item_id", "user_id"]):
-        links = staged(without_weak(links, key))
-        size_before, size = size, links.count()
-        if size == size_before:
-            break
-    return lookup_join(interactions, links, pair, "left_semi")
-
-
 def support_sweep(interactions: DataFrame, thresholds: Sequence[int]) -> DataFrame:
     """What ``filter_min_support`` would leave in each category at each threshold."""
     item, user = ["category", "item_id"], ["category", "min_count", "user_id"]

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwise.operators import cleaning, interactions, parsing
+from shelfwise.operators import cleaning, cores, interactions, parsing
 from shelfwise.operators.interactions import MIN_SUPPORT
 from shelfwise.scratch import staged
 from shelfwise.sources.frames import spread
@@ -26,7 +26,7 @@ def filter_min_support(
 def k_core(spark: SparkSession, source: str, target: str, k: int = MIN_SUPPORT) -> DataFrame:
     """Store the ratings of a Parquet table among which every user and item has ``k`` rows."""
     rows = interactions.to_interactions(read_parquet(spark, source))
-    return write_parquet(interactions.k_core(rows, k), target)
+    return write_parquet(cores.k_core(rows, k), target)
 
 
 def normalize_titles(spark: SparkSession, source: str, target: str) -> DataFrame:

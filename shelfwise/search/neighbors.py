@@ -33,7 +33,7 @@ _QUERY = ("category", "query_id")
 _RANKED = (*_QUERY, "target_id", "rank", "distance")
 
 
-def flatten_pairs(matches: Matches) -> DataFrame:
+def _unfold_copies(matches: Matches) -> DataFrame:
     """Unfold the pairs of distinct vectors into ``(category, query_id, target_id, distance)``.
 
     Two small inputs can multiply into a huge output here, which adaptive execution cannot foresee.
@@ -59,7 +59,7 @@ def similarity_join(
     method: SearchMethod = EXACT,
 ) -> DataFrame:
     """The pairs within the cut-off, each once, however many a vector has."""
-    return flatten_pairs(match_vectors(queries, targets, max_distance, method))
+    return _unfold_copies(match_vectors(queries, targets, max_distance, method))
 
 
 def _shortlists(matches: Matches, k: int) -> DataFrame:

@@ -1,9 +1,11 @@
 """Vectors, profiles and their updates on the sample data, against brute force."""
 
 import math
+import re
 from collections import Counter
 
 from shelfwise.queries import features, quality, streams, updates
+from shelfwise.queries.cleaning_sql import CLEAN_ITEMS
 from shelfwise.queries.interactions_sql import DELIVERED_INTERACTIONS
 from shelfwise.queries.updates_sql import DELIVERED_ITEMS, MERGE_REVIEWS
 from tests import brute_force
@@ -53,6 +55,17 @@ def test_reviews_scale_their_item_vectors(run, expected):
     assert_rows(run(features.scale_vectors), wanted)
 
 
+def test_tokens_lose_no_text(run, expected):
+    texts = expected.select("category, parent_asin, combined_text", CLEAN_ITEMS)
+    wanted = [(*key, re.sub("[\t-\r]", " ", text.lower()).rstrip(" ")) for *key, text in texts]
+    assert_rows([(*key, " ".join(tokens)) for *key, tokens in run(features.tokenize)], wanted)
+
+
+def test_all_profiles(run, expected):
+    found = {row[:2]: dict(zip(*row[2][1:], strict=True)) for row in run(features.user_profiles)}
+    assert_rows(entries(found), entries(expected.profiles))
+
+
 def test_sampled_profiles(run, expected):
     wanted = [row for row in entries(expected.profiles) if brute_force.is_sampled(row[1])]
     assert_rows(run(features.user_profiles_sampled), wanted)

@@ -9,7 +9,16 @@ from statistics import median
 import pytest
 from pyspark.sql import functions as F
 
-from shelfwise.operators import co_reviews, graph, interactions, reports, sessions, sketches, skew
+from shelfwise.operators import (
+    co_reviews,
+    cores,
+    graph,
+    interactions,
+    reports,
+    sessions,
+    sketches,
+    skew,
+)
 from tests import brute_force
 from tests.brute_force import grouped
 from tests.builders import RATING_SCHEMA
@@ -89,8 +98,27 @@ def test_one_support_pass_is_not_the_core(spark):
     tail = [("a", "i"), ("a", "x"), ("b", "x"), ("b", "y"), ("c", "y"), ("c", "z")]
     frame = table(spark, core + tail, "user_id string, item_id string")
     assert_rows(interactions.filter_min_support(frame, 2, 2), core + tail[:4])
-    assert_rows(interactions.k_core(frame, 2), core)
-    assert_rows(interactions.k_core(frame, 3), [])
+    assert_rows(cores.k_core(frame, 2), core)
+    assert_rows(cores.k_core(frame, 3), [])
+
+
+def test_a_long_chain_unravels_to_its_core(spark):
+    core = [("u0", "i0")] * 2
+    chain = [(f"u{n}", f"i{n - step}") for n in range(1, 2000) for step in (0, 1)]
+    frame = table(spark, core + chain, "user_id string, item_id string")
+    assert_rows(cores.k_core(frame, 2), core)
+
+
+def test_the_core_does_not_depend_on_how_links_are_divided(spark, monkeypatch):
+    monkeypatch.setattr(cores, "LINKS_PER_TASK", 150)
+    rng = random.Random(4)
+    rows = [(str(rng.randrange(200)), str(rng.choice([0, rng.randrange(150)]))) for _ in range(800)]
+    core, size = rows, None
+    while size != (size := len(core)):
+        users, items = (Counter(row[side] for row in core) for side in (0, 1))
+        core = [row for row in core if users[row[0]] >= 3 and items[row[1]] >= 3]
+    assert 0 < len(core) < len(rows)
+    assert_rows(cores.k_core(table(spark, rows, "user_id string, item_id string"), 3), core)
 
 
 def test_sessions_end_only_after_more_than_the_gap(spark):

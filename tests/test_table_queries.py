@@ -29,6 +29,17 @@ def test_preview_shows_stored_rows(run, data_dir):
             assert all(json.loads(record) in stored for record in records)
 
 
+def test_landed_items_keep_their_content(run, expected):
+    def parsed(rows):
+        """Engines may escape nested JSON text differently, so its content is compared."""
+        return [
+            (*row[:9], *(repr(json.loads(t)) if t and t[0] in "[{" else t for t in row[9:]))
+            for row in rows
+        ]
+
+    assert_rows(parsed(run(ingest.land_items)), parsed(expected.select("*", LAND_ITEMS)))
+
+
 def test_inferred_schema_loses_no_object(spark, data_dir, expected):
     converted = ingest.jsonl_to_parquet(spark, data_dir).select("category", "parent_asin", "title")
     assert_rows(converted, expected.select("category, parent_asin, title", LAND_ITEMS))
@@ -82,6 +93,13 @@ def test_profile_of_the_catalogue(run, expected):
     assert_rows(described, [row for row in wanted if row[0] == "schema"])
 
 
+def test_profile_of_the_landed_reviews(run, expected):
+    sizes = Counter(category for (category,) in expected.select("category", "FROM landed_reviews"))
+    report = grouped(sorted(run(quality.profile_table)), 1)
+    assert [row[1:3] for row in report["size",]] == [("rows", sizes.total()), ("columns", 11)]
+    assert [row[1:3] for row in report["top_category",]] == sizes.most_common()
+
+
 def test_five_core(run, expected):
     core, size = expected.select("*", USABLE_RATINGS), None
     while size != (size := len(core)):
