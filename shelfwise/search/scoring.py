@@ -129,14 +129,29 @@ class _InvertedIndex:
         runs[held] = [content[start:end] for start, end in pairwise(ends.tolist())]
         return runs
 
-    def add_products(self, probes: SparseRows, scores: np.ndarray) -> None:
-        """Add the dot product of each probe with each indexed row to a matrix of scores."""
+    def add_products(self, probes: SparseRows, scores: np.ndarray) -> np.ndarray:
+        """Add the probes' products with the indexed rows to a matrix; return the cells touched."""
         hits = self.lengths[probes.indices]
         cells = np.repeat(probes.owners * self.height, hits)
         cells += np.frombuffer(b"".join(self._rows[probes.indices].tolist()), np.int32)
         products = np.repeat(probes.values.astype(self.precision), hits)
         products *= np.frombuffer(b"".join(self._weights[probes.indices].tolist()), self.precision)
         np.add.at(scores.reshape(-1), cells, products)
+        return cells
+
+    def candidates(self, probes: SparseRows, floors: np.ndarray, zeros: np.ndarray) -> np.ndarray:
+        """The cells whose products exceed their row's floor. ``zeros`` is borrowed to add them up.
+
+        While few cells are touched, the pairs without a common feature are not even looked at.
+        """
+        cells, scores = self.add_products(probes, zeros), zeros.reshape(-1)
+        if len(cells) < len(scores) // 16:
+            found = np.unique(cells[scores[cells] > floors[cells % self.height]])
+            scores[cells] = 0
+        else:
+            found = np.flatnonzero(zeros[: probes.height] > floors)
+            scores[:] = 0
+        return found
 
 
 def _chunks(rows: np.ndarray, size: int) -> Iterator[np.ndarray]:
@@ -155,12 +170,12 @@ def _probe(
     floors = shortcut.floors.astype(np.float32)
     over_budget = shortcut.probes.row_sums(index.lengths[shortcut.probes.indices]) > budgets
     chunk_rows = max(1, CHUNK_CELLS // max(targets.height, targets.width))
+    scores = np.zeros((chunk_rows, targets.height), np.float32)
     weights = np.zeros(chunk_rows * targets.width)
 
     for rows in _chunks(np.flatnonzero(~over_budget), chunk_rows):
-        scores = np.zeros((len(rows), targets.height), np.float32)
-        index.add_products(shortcut.probes.take(rows), scores)
-        query, target = np.divmod(np.flatnonzero(scores > floors), targets.height)
+        found = index.candidates(shortcut.probes.take(rows), floors, scores)
+        query, target = np.divmod(found, targets.height)
 
         lengths = targets.offsets[target + 1] - targets.offsets[target]
         over_budget[rows] = np.bincount(query, lengths, len(rows)) > budgets[rows]

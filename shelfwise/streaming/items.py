@@ -21,7 +21,7 @@ class ConvertItems(BatchwiseJob):
 
     def __init__(self, spark: SparkSession, target: str) -> None:
         super().__init__(spark, target)
-        self.items = self.table("items")
+        self.items = self.table("items", by_category=True)
         self.rejected = self.table("rejected")
         self.counts = self.table("counts")
 

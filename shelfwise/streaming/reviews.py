@@ -56,6 +56,8 @@ class DailyStats(AggregateJob):
         reviews = read_interactions(feed.select("category", "raw_line"))
         return (
             reviews.where(second.between(FIRST_SECOND, LAST_SECOND))
+            # State keys are compared as bytes, and adding zero turns -0.0 into 0.0.
+            .withColumn("rating", F.col("rating") + 0.0)
             .mapInArrow(_distinct_in_batch, reviews.schema)
             .dropDuplicates()
             .groupBy("category", utc_date(second).alias("review_day"))
