@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.operators import cleaning, interactions, profiles, tfidf
 from shelfwise.parallel import run_each
-from shelfwise.schemas import META, REVIEW
-from shelfwise.scratch import checkpointed, scratch_folder
+from shelfwise.schemas import META, PAIR_KEY, REVIEW
+from shelfwise.scratch import checkpointed, scratch_folder, staged
 from shelfwise.sources import files
 from shelfwise.sources.frames import spread
 from shelfwise.sources.json_lines import write_lines
@@ -77,6 +77,11 @@ class Inputs:
         """The landed reviews, cleaned."""
         return cleaning.clean_reviews(self.spread_table("landed_reviews"))
 
+    @cached_property
+    def ratings(self) -> DataFrame:
+        """Who gave which item what rating in the clean reviews, stored for repeated reading."""
+        return staged(self.reviews.select(*PAIR_KEY, "rating"))
+
     @cached_property
     def items(self) -> DataFrame:
         """The landed items, cleaned."""

@@ -49,24 +49,25 @@ def recommend(spark: SparkSession, data_dir: str) -> DataFrame:
     return content.nest_lists(lists)
 
 
+def _unseen_lists(data: Inputs, neutral_rating: float = 0.0) -> DataFrame:
+    profiles = user_profiles(data.ratings, data.item_vectors, neutral_rating)
+    return content.recommend(profiles, data.item_vectors, exclude=data.ratings)
+
+
 def recommend_unseen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user's ten nearest items among those they have not reviewed."""
-    data = Inputs(spark, data_dir)
-    return content.recommend(data.profiles, data.item_vectors, exclude=data.reviews)
+    return _unseen_lists(Inputs(spark, data_dir))
 
 
 def recommend_centered(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unseen items for profiles in which ratings below three stars push away."""
-    data = Inputs(spark, data_dir)
-    profiles = user_profiles(data.reviews, data.item_vectors, NEUTRAL_RATING)
-    return content.recommend(profiles, data.item_vectors, exclude=data.reviews)
+    return _unseen_lists(Inputs(spark, data_dir), NEUTRAL_RATING)
 
 
 def recommend_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     """A full list of unseen items for everyone, filled up with the most reviewed ones."""
     data = Inputs(spark, data_dir)
-    lists = content.recommend(data.profiles, data.item_vectors, exclude=data.reviews)
-    return content.fill_with_popular(lists, data.reviews, data.items)
+    return content.fill_with_popular(_unseen_lists(data), data.ratings, data.items)
 
 
 def recommend_from_titles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,9 +85,9 @@ def recommend_from_titles(spark: SparkSession, data_dir: str) -> DataFrame:
 def explain_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each unseen recommendation, the reviewed item that contributes most to it."""
     data = Inputs(spark, data_dir)
-    profiles = checkpointed(data.profiles)
-    lists = content.recommend(profiles, data.item_vectors, exclude=data.reviews)
-    return content.explain(lists, data.reviews, profiles, data.item_vectors)
+    profiles = checkpointed(user_profiles(data.ratings, data.item_vectors))
+    lists = content.recommend(profiles, data.item_vectors, exclude=data.ratings)
+    return content.explain(lists, data.ratings, profiles, data.item_vectors)
 
 
 def score_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -182,8 +183,8 @@ def evaluate_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
 def recommendation_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many users and items the exact lists reach, and how much of them is already reviewed."""
     data = Inputs(spark, data_dir)
-    lists = content.recommend(data.profiles, data.item_vectors)
-    return evaluation.coverage(lists, data.reviews, data.items)
+    lists = content.recommend(user_profiles(data.ratings, data.item_vectors), data.item_vectors)
+    return evaluation.coverage(lists, data.ratings, data.items)
 
 
 def cutoff_sweep(spark: SparkSession, data_dir: str) -> DataFrame:

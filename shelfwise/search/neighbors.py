@@ -15,7 +15,7 @@ from shelfwise.operators.ranking import LIST_LENGTH, top_k
 from shelfwise.operators.skew import lookup_join, number_rows
 from shelfwise.operators.tables import as_one_category, frequent_keys
 from shelfwise.scratch import checkpointed
-from shelfwise.search.matching import Matches, match_vectors
+from shelfwise.search.matching import SIDES, Matches, match_vectors
 from shelfwise.search.methods import ExactSearch, HyperplaneSearch, SearchMethod
 
 MAX_DISTANCE = 1.0
@@ -24,7 +24,7 @@ EXACT = ExactSearch()
 # The longest top-k cut that Spark still applies before the shuffle.
 _LONGEST_SHORTLIST = 1000
 
-_COPIES_PER_SALT = 5000
+_COPIES_PER_SALT = 2000
 
 # How many vectors have their true neighbours looked up in order to tune a dense search.
 _TUNING_QUERIES = 200
@@ -34,22 +34,38 @@ _RANKED = (*_QUERY, "target_id", "rank", "distance")
 
 
 def _unfold_copies(matches: Matches) -> DataFrame:
-    """Unfold the pairs of distinct vectors into ``(category, query_id, target_id, distance)``.
+    """Unfold the pairs of distinct vectors into ``(category, query_id, target_id, distance)``."""
+    pairs = matches.pairs
+    if max(matches.most_copies.values()) > _COPIES_PER_SALT:
+        pairs = _unfold_crowds(matches)
+    else:
+        for side in SIDES:
+            pairs = lookup_join(pairs, matches.ids(side).drop("category"), [f"{side}_key"])
+    return pairs.select(*_QUERY, "target_id", "distance")
+
+
+def _unfold_crowds(matches: Matches) -> DataFrame:
+    """Unfold large groups of copies in salted batches, which are dealt out before they multiply.
 
-    Two small inputs can multiply into a huge output here, which adaptive execution cannot foresee.
-    So large groups of copies are salted.
+    Two small inputs give a huge output here, and adaptive execution cannot foresee that.
     """
-    pairs = matches.pairs.drop("depth", "place", "query_leader", "target_leader")
-    for side in ("target", "query"):
-        ids, keys = matches.ids(side).drop("category"), [f"{side}_key"]
-        if matches.most_copies[side] > _COPIES_PER_SALT:
-            crowds = frequent_keys(ids, *keys, min_count=_COPIES_PER_SALT + 1)
-            own = F.pmod(F.xxhash64(f"{side}_id"), F.ceil(F.col("row_count") / _COPIES_PER_SALT))
-            every = F.sequence(F.lit(0), F.ceil(F.col(f"{side}_copies") / _COPIES_PER_SALT) - 1)
-            ids = lookup_join(ids, crowds, keys, "left").withColumn("salt", F.zeroifnull(own))
-            pairs, keys = pairs.withColumn("salt", F.explode(every)), [*keys, "salt"]
-        pairs = lookup_join(pairs, ids.drop("row_count"), keys)
-    return pairs.select(*_QUERY, "target_id", "distance")
+    pairs, batch_keys = matches.pairs, []
+    for side in SIDES:
+        ids, key, salt = matches.ids(side), f"{side}_key", f"{side}_salt"
+        crowds = frequent_keys(ids, key, min_count=_COPIES_PER_SALT + 1)
+        own = F.pmod(F.xxhash64(f"{side}_id"), F.ceil(F.col("row_count") / _COPIES_PER_SALT))
+        batches = (
+            lookup_join(ids, crowds, [key], "left")
+            .groupBy(key, F.zeroifnull(own).alias(salt))
+            .agg(F.collect_list(f"{side}_id").alias(f"{side}_ids"))
+        )
+        every = F.sequence(F.lit(0), F.ceil(F.col(f"{side}_copies") / _COPIES_PER_SALT) - 1)
+        pairs = lookup_join(pairs.withColumn(salt, F.explode(every)), batches, [key, salt])
+        batch_keys += [key, salt]
+    pairs = pairs.repartition(4 * pairs.sparkSession.sparkContext.defaultParallelism, *batch_keys)
+    for side in SIDES:
+        pairs = pairs.withColumn(f"{side}_id", F.explode(f"{side}_ids"))
+    return pairs
 
 
 def similarity_join(
