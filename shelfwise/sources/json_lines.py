@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfwise.operators import parsing
+from shelfwise.schemas import ITEM_SCHEMA
 from shelfwise.sources.frames import local_table, spread
 
 LINE_SCHEMA = "category string, raw_line string"
@@ -40,11 +41,13 @@ def write_lines(lines: DataFrame, folder: str, compression: str = "none") -> Non
 
 
 def infer_schema(spark: SparkSession, path: str) -> StructType:
-    """The nested schema that covers all well-formed lines, found in a pass of its own."""
-    if not read_lines(spark, path).inputFiles():
-        return StructType()
+    """The nested schema that covers all well-formed lines, found in a pass of its own.
+
+    A table needs a column, so a delivery without any field gets just the item key.
+    """
     reader = spark.read.options(recursiveFileLookup=True, mode="DROPMALFORMED")
-    return reader.json(path).schema
+    fields = reader.json(path).schema.fields if read_lines(spark, path).inputFiles() else []
+    return StructType(fields or [ITEM_SCHEMA["parent_asin"]])
 
 
 def classify_lines(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:

@@ -104,6 +104,12 @@ def test_conversion_accounts_for_every_line(spark, tmp_path, target):
     )
 
 
+@pytest.mark.parametrize(("lines", "rows"), [([], []), (["{}", "junk"], [("Toys", None)])])
+def test_a_delivery_without_fields_still_converts(spark, tmp_path, target, lines, rows):
+    source = str(deliver(tmp_path, "meta", "Toys", lines))
+    assert_rows(conversion.convert_lines(spark, source, target), rows)
+
+
 def test_quarantine_notices_lost_rows(spark, land, target, monkeypatch):
     land()
     lake = Lake(spark, target)
