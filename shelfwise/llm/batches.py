@@ -7,6 +7,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+Batches = Iterator[pa.RecordBatch]
+
 BATCH_BYTES = 4 * 2**20
 
 # What a row is taken to cost beside its content, so that empty rows also fill a batch.
@@ -31,7 +33,7 @@ def bounded(
 
 def utf8(texts: pa.Array | pa.ChunkedArray) -> list[bytes]:
     """Each text as its UTF-8 bytes, whose ``split`` and ``lower`` know ASCII only."""
-    return texts.cast(pa.large_binary()).to_pylist()
+    return texts.cast(pa.large_binary()).to_numpy(zero_copy_only=False).tolist()
 
 
 def offsets(lengths: Sequence[int] | np.ndarray) -> np.ndarray:

@@ -11,7 +11,7 @@ Latin-1 characters with the same numbers.
 
 import base64
 from array import array
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from itertools import pairwise
 
 import ahocorasick
@@ -22,7 +22,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm.batches import BATCH_BYTES, Memo, bounded, lists, utf8
+from shelfwise.llm.batches import BATCH_BYTES, Batches, Memo, bounded, lists, utf8
 from shelfwise.llm.documents import doc_id, text
 from shelfwise.llm.vocabularies import per_worker, read_vocabulary
 
@@ -30,6 +30,12 @@ from shelfwise.llm.vocabularies import per_worker, read_vocabulary
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 ENCODED = "doc_id long, ids array<int>"
+DECODED = f"{ENCODED}, decoded binary"
+
+REMEMBERED_PAIRS = 600_000
+
+# Stands before the first token of a piece, and for the prefix of a single byte.
+NOTHING = -1
 
 
 class Codec:
@@ -44,13 +50,15 @@ class Codec:
         if not all(chr(byte) in self._ranks for byte in range(256)):
             raise ValueError("A byte-level vocabulary needs a token for each of the 256 bytes.")
 
-        self._automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
-        for token in self._ranks:
-            self._automaton.add_word(token)
+        self._spellings = {rank: token for token, rank in self._ranks.items()} | {NOTHING: ""}
+        self._shorter = {rank: self._longest_prefix(token) for token, rank in self._ranks.items()}
+        self._automaton = ahocorasick.Automaton()
+        for token, rank in self._ranks.items():
+            self._automaton.add_word(token, (len(token) - 1, rank))
         self._automaton.make_automaton()
         self._pattern = regex.compile(pattern)
-        self._pieces = Memo(self._encode_piece, capacity=300_000)
-        self._compatible = Memo(self._are_compatible, capacity=150_000)
+        self._pieces = Memo(self._encode_piece)
+        self._compatible: dict[int, bool] = {}
 
     def encode(self, content: str) -> np.ndarray:
         """The ids of a text, in which no string is special."""
@@ -64,32 +72,42 @@ class Codec:
         tokens = self._bytes.take(pc.if_else(is_known, flat, None))
         return pc.binary_join(lists(tokens, ids.value_lengths().fill_null(0).to_numpy()), b"")
 
+    def _longest_prefix(self, token: str) -> int:
+        prefixes = (token[:length] for length in reversed(range(len(token))))
+        return next((self._ranks[prefix] for prefix in prefixes if prefix in self._ranks), NOTHING)
+
     def _encode_piece(self, piece: str) -> bytes:
         spelt = piece.encode().decode("latin-1")
-        tokens = [spelt] if spelt in self._ranks else self._backtrack(spelt)
-        return array("i", map(self._ranks.__getitem__, tokens)).tobytes()
-
-    def _backtrack(self, piece: str) -> list[str]:
-        longest = [0] * (len(piece) + 1)
-        for end, length in self._automaton.iter(piece):
-            longest[end + 1 - length] = length
-
-        tokens, position, length = [], 0, longest[0]
-        while position < len(piece):
-            token = piece[position : position + length]
-            if not token:
-                undone = len(tokens.pop())
-                position, length = position - undone, undone - 1
-            elif token in self._ranks and self._compatible[(*tokens[-1:], token)]:
+        whole = self._ranks.get(spelt)
+        return array("i", self._backtrack(spelt) if whole is None else [whole]).tobytes()
+
+    def _backtrack(self, piece: str) -> list[int]:
+        longest = [NOTHING] * len(piece)
+        for end, (span, token) in self._automaton.iter(piece):
+            longest[end - span] = token
+
+        spellings, shorter, compatible = self._spellings, self._shorter, self._compatible
+        tokens, position, token = [NOTHING], 0, longest[0]
+        while True:
+            pair = tokens[-1] * self.size + token
+            if (fits := compatible.get(pair)) is None:
+                if len(compatible) >= REMEMBERED_PAIRS:
+                    compatible.clear()
+                fits = compatible[pair] = self._survive_merging(tokens[-1], token)
+            if fits:
                 tokens.append(token)
-                position += length
-                length = longest[position]
+                position += len(spellings[token])
+                if position == len(piece):
+                    return tokens[1:]
+                token = longest[position]
             else:
-                length -= 1
-        return tokens
+                while (token := shorter[token]) == NOTHING:
+                    token = tokens.pop()
+                    position -= len(spellings[token])
 
-    def _are_compatible(self, tokens: tuple[str, ...]) -> bool:
+    def _survive_merging(self, *pair: int) -> bool:
         """Whether merging the bytes of two tokens, or of a first token alone, gives them back."""
+        tokens = [self._spellings[token] for token in pair if token != NOTHING]
         parts, rank = list("".join(tokens)), self._ranks.get
         while len(parts) > 1:
             ranks = [rank(left + right, self.size) for left, right in pairwise(parts)]
@@ -97,7 +115,7 @@ class Codec:
                 break
             place = ranks.index(lowest)
             parts[place : place + 2] = [parts[place] + parts[place + 1]]
-        return tuple(parts) == tokens
+        return parts == tokens
 
 
 def load_codec(
@@ -109,14 +127,8 @@ def load_codec(
 
 def encode_documents(documents: DataFrame, codec: Callable[[], Codec]) -> DataFrame:
     """Each document's ``doc_id`` and ``ids``, which are none for an empty or null text."""
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded(batches, "text"):
-            encoded = [codec().encode(raw.decode(errors="replace")) for raw in utf8(batch["text"])]
-            ids = lists(np.concatenate(encoded), [len(ids) for ids in encoded])
-            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids})
-
-    return documents.select(doc_id(), text()).mapInArrow(encode, ENCODED)
+    texts = documents.select(doc_id(), text())
+    return texts.mapInArrow(lambda batches: _encode(batches, codec), ENCODED)
 
 
 def decode_documents(encoded: DataFrame, codec: Callable[[], Codec]) -> DataFrame:
@@ -124,10 +136,23 @@ def decode_documents(encoded: DataFrame, codec: Callable[[], Codec]) -> DataFram
 
     A null list decodes to no bytes, and a list with a null or unknown id to null.
     """
+    rows = encoded.select(doc_id(), F.col("ids").cast("array<int>"))
+    return rows.mapInArrow(lambda batches: _decode(batches, codec), DECODED)
 
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded(batches, "ids", BATCH_BYTES // 4):
-            yield batch.append_column("decoded", codec().decode(batch["ids"]))
 
-    rows = encoded.select(doc_id(), F.col("ids").cast("array<int>"))
-    return rows.mapInArrow(decode, f"{ENCODED}, decoded binary")
+def round_trip(documents: DataFrame, codec: Callable[[], Codec]) -> DataFrame:
+    """``decode_documents`` of ``encode_documents``, done by one worker in one pass."""
+    texts = documents.select(doc_id(), text())
+    return texts.mapInArrow(lambda batches: _decode(_encode(batches, codec), codec), DECODED)
+
+
+def _encode(batches: Batches, codec: Callable[[], Codec]) -> Batches:
+    for batch in bounded(batches, "text"):
+        encoded = [codec().encode(raw.decode(errors="replace")) for raw in utf8(batch["text"])]
+        ids = lists(np.concatenate(encoded), [len(ids) for ids in encoded])
+        yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids})
+
+
+def _decode(batches: Batches, codec: Callable[[], Codec]) -> Batches:
+    for batch in bounded(batches, "ids", BATCH_BYTES // 4):
+        yield batch.append_column("decoded", codec().decode(batch["ids"]))

@@ -96,9 +96,8 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode each document, and give digests of its ids and of the decoded bytes."""
-    codec = byte_codec(spark)
-    encoded = byte_bpe.encode_documents(Inputs(spark, data_dir).spread_table("documents"), codec)
-    return byte_bpe.decode_documents(encoded, codec).select(
+    documents = Inputs(spark, data_dir).spread_table("documents")
+    return byte_bpe.round_trip(documents, byte_codec(spark)).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),

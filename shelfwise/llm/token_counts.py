@@ -1,16 +1,17 @@
 """Token counts that skip the merges for every pre-token known to be one token."""
 
-import re
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from shelfwise.llm.batches import Memo, bounded, utf8
+from shelfwise.llm.batches import Memo, bounded
 from shelfwise.llm.documents import doc_id, text
-from shelfwise.llm.vocabularies import load_tokenizer, per_worker, read_vocabulary, span_splitter
+from shelfwise.llm.pre_tokens import Piece, PreTokenizer
+from shelfwise.llm.vocabularies import per_worker, read_vocabulary
 
 
 def prove_whole_tokens(tokenizer: Tokenizer) -> frozenset[str]:
@@ -28,47 +29,16 @@ class TokenCounter:
     """Counts a proven pre-token as one token, and runs the merges for the others alone."""
 
     def __init__(self, definition: str, whole_tokens: frozenset[str]) -> None:
-        tokenizer = load_tokenizer(definition)
-        self._whole_tokens, self._model = whole_tokens, tokenizer.model
-        self._normalizer, self._pre_tokenizer = tokenizer.normalizer, tokenizer.pre_tokenizer
-        self._added = _added_token_pattern(tokenizer)
-        self._split = span_splitter(tokenizer)
-        self._spans = Memo(self._count_span)
-        self._merged = Memo(self._merge, capacity=2**17)
-
-    def count(self, content: bytes) -> int:
-        """The number of tokens in a UTF-8 text."""
-        return sum(map(self._spans.__getitem__, self._split(content)))
-
-    def _count_span(self, span: bytes) -> int:
-        stretches = self._added.split(span.decode(errors="replace"))
-        ordinary = sum(
-            1 if pre_token in self._whole_tokens else self._merged[pre_token]
-            for stretch in stretches
-            for pre_token in self._pre_tokens(stretch)
-        )
-        return ordinary + len(stretches) - 1
-
-    def _pre_tokens(self, stretch: str) -> list[str]:
-        if self._normalizer is not None:
-            stretch = self._normalizer.normalize_str(stretch)
-        if self._pre_tokenizer is None:
-            return [stretch]
-        return [pre_token for pre_token, _ in self._pre_tokenizer.pre_tokenize_str(stretch)]
-
-    def _merge(self, pre_token: str) -> int:
-        return len(self._model.tokenize(pre_token))
-
-
-def _added_token_pattern(tokenizer: Tokenizer) -> re.Pattern:
-    """Matches the special strings, longest first, as the library does before normalising."""
-    added = tokenizer.get_added_tokens_decoder().values()
-    for token in added:
-        is_normalized = token.normalized and tokenizer.normalizer is not None
-        if is_normalized or token.single_word or token.lstrip or token.rstrip:
-            raise ValueError(f"The added token {token.content!r} is not matched literally.")
-    strings = sorted((token.content for token in added), key=len, reverse=True)
-    return re.compile("|".join(map(re.escape, strings)) or "(?!)")
+        self._pre_tokenizer, self._whole_tokens = PreTokenizer(definition), whole_tokens
+        self.merged = Memo(self._merge, capacity=1_000_000)
+
+    def _merge(self, piece: Piece) -> int:
+        return len(self._pre_tokenizer.model.tokenize(piece) if isinstance(piece, str) else piece)
+
+    def count(self, texts: pa.Array) -> np.ndarray:
+        """The number of tokens in each of some non-null texts."""
+        split, whole, merged = self._pre_tokenizer.split(texts), self._whole_tokens, self.merged
+        return split.totals([1 if piece in whole else merged[piece] for piece in split.pieces])
 
 
 def count_tokens(documents: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -78,12 +48,12 @@ def count_tokens(documents: DataFrame, tokenizer_path: str) -> DataFrame:
     inside a text counts as one token. An empty or null text has none.
     """
     definition = read_vocabulary(tokenizer_path)
-    whole_tokens = prove_whole_tokens(load_tokenizer(definition))
+    whole_tokens = prove_whole_tokens(Tokenizer.from_str(definition))
     counter = per_worker(documents.sparkSession, TokenCounter, definition, whole_tokens)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches, "text"):
-            counts = pa.array(map(counter().count, utf8(batch["text"])), pa.int64())
+            counts = pa.array(counter().count(batch["text"]))
             yield batch.drop_columns("text").append_column("n_tokens", counts)
 
     n_bytes = F.octet_length(text()).cast("long").alias("n_bytes")

@@ -21,10 +21,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.llm import simple8b
-from shelfwise.llm.batches import BATCH_BYTES, Memo, bounded, lists, offsets, utf8
+from shelfwise.llm.batches import BATCH_BYTES, Memo, bounded, lists, offsets
 from shelfwise.llm.documents import doc_id, text, text_hash
 from shelfwise.llm.ordering import part_offsets
-from shelfwise.llm.vocabularies import load_tokenizer, per_worker, read_vocabulary, span_splitter
+from shelfwise.llm.pre_tokens import Piece, PreTokenizer
+from shelfwise.llm.vocabularies import per_worker, read_vocabulary
 from shelfwise.sources import files
 
 SEGMENT = (
@@ -35,21 +36,26 @@ DOCUMENT_IDS = "doc_id long, start long, ids array<int>"
 
 
 class _Encoder:
-    """Encodes with the tokenizers library, which is asked about each distinct span once."""
+    """Encodes with the tokenizers library, whose model merges each distinct pre-token once."""
 
     def __init__(self, definition: str, end_id: int) -> None:
-        self._tokenizer = load_tokenizer(definition)
-        self._split = span_splitter(self._tokenizer)
-        self._spans = Memo(self._encode_span)
-        self._end = array("i", [end_id]).tobytes()
+        self._pre_tokenizer, self._end_id = PreTokenizer(definition), end_id
+        self._merged = Memo(self._merge, capacity=1_000_000)
 
-    def _encode_span(self, span: bytes) -> bytes:
-        encoding = self._tokenizer.encode(span.decode(errors="replace"), add_special_tokens=False)
-        return array("i", encoding.ids).tobytes()
+    def _merge(self, piece: Piece) -> bytes:
+        if isinstance(piece, str):
+            piece = [token.id for token in self._pre_tokenizer.model.tokenize(piece)]
+        return array("i", piece).tobytes()
 
-    def encode(self, content: bytes) -> np.ndarray:
-        ids = b"".join(map(self._spans.__getitem__, self._split(content)))
-        return np.frombuffer(ids + self._end, np.int32)
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all the texts, and how many each has with its end id."""
+        split = self._pre_tokenizer.split(texts)
+        merged = list(map(self._merged.__getitem__, split.pieces))
+        ids = np.frombuffer(b"".join(merged), np.int32)
+        per_piece = np.fromiter(map(len, merged), np.int64) // ids.itemsize
+        lengths = split.totals(per_piece)
+        ended = np.insert(split.joined(ids, per_piece), np.cumsum(lengths), self._end_id)
+        return ended, lengths + 1
 
 
 def write_tokens(
@@ -71,20 +77,19 @@ def write_tokens(
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         offset = 0
         for batch in bounded(batches, "text", segment_bytes):
-            encoded = [encoder().encode(content) for content in utf8(batch["text"])]
-            lengths = [len(ids) for ids in encoded]
-            words, block_offsets = simple8b.encode(np.concatenate(encoded))
+            ids, lengths = encoder().encode(batch["text"])
+            words, block_offsets = simple8b.encode(ids)
             yield pa.record_batch(
                 {
                     "offset": [offset],
-                    "n_ids": [sum(lengths)],
+                    "n_ids": [len(ids)],
                     "doc_ids": lists(batch["doc_id"], [len(batch)]),
                     "lengths": [lengths],
                     "block_offsets": [block_offsets],
                     "words": [words.tobytes()],
                 }
             )
-            offset += sum(lengths)
+            offset += len(ids)
 
     order = F.asc_nulls_last("doc_id"), "text_hash"
     (

@@ -6,7 +6,6 @@ from pathlib import Path
 from typing import TypeVar
 
 from pyspark.sql import SparkSession
-from tokenizers import Tokenizer
 
 MAX_VOCABULARY_BYTES = 64 * 2**20
 
@@ -40,27 +39,3 @@ def per_worker(spark: SparkSession, build: Callable[..., Built], *arguments) ->
         return held["built"]
 
     return built
-
-
-def load_tokenizer(definition: str) -> Tokenizer:
-    """The tokenizer of a ``tokenizers`` JSON file, set to neither truncate nor pad."""
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return tokenizer
-
-
-def span_splitter(tokenizer: Tokenizer) -> Callable[[bytes], list[bytes]]:
-    """A function that cuts UTF-8 text into spans that the tokenizer encodes independently.
-
-    These are the words if the tokenizer splits at white space and drops it, which lets callers
-    encode each distinct word once. For any other tokenizer the text stays whole.
-    """
-    sample = " It's  a\ttest ,\n\n12 3\r\n! ?\x0bof\x0cspaces "
-    whole, *words = (
-        tokenizer.encode(span, add_special_tokens=False).ids for span in (sample, *sample.split())
-    )
-    added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
-    if whole == sum(words, []) and all(token.split() == [token] for token in added):
-        return bytes.split
-    return lambda text: [text]
