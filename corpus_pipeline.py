@@ -36,8 +36,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_bytes(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's ``doc_id``, ``n_tokens`` and ``ids``, and a digest of what they decode to."""
-    codec = queries.byte_codec(spark)
-    return byte_bpe.decode_documents(byte_bpe.encode_documents(docs, codec), codec).select(
+    return byte_bpe.round_trip(docs, queries.byte_codec(spark)).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         "ids",
