@@ -1,74 +1,55 @@
 """The k-core of the user-item graph: the support filter, repeated until it removes nothing."""
 
 import math
-from collections.abc import Iterator
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.operators.components import connected_components
 from shelfwise.operators.interactions import MIN_SUPPORT
 from shelfwise.operators.skew import lookup_join
 from shelfwise.operators.tables import count_by
 from shelfwise.scratch import staged
 
-# A node with less than this many times k rows may well fall when some of its neighbours do.
-FRAGILE_FACTOR = 3
-LINKS_PER_TASK = 500_000
-
-_ENDS = ("user_node", "item_node")
+_ENDS = ("source", "target")
 
 
 def k_core(interactions: DataFrame, k: int = MIN_SUPPORT) -> DataFrame:
     """The largest subset of interactions in which every user and item has at least ``k`` rows.
 
-    Removing only the weak nodes would take one pass over all links for each step of a cascade. So
-    each pass also lets tasks follow the cascades among fragile nodes as far as they can see them.
-    Passes handle one counted link for each user and item; the full rows are joined back at the end.
+    Each pass removes the weak nodes. Most cascades die out quickly; when a pass finds more than
+    half as many weak nodes as the one before, it also removes whole rows of dominoes. Passes handle
+    one counted link for each user and item, and the full rows are joined back at the end.
     """
     # A one-letter prefix keeps a user and an item apart when their ids are equal.
     nodes = [F.concat(F.lit("u"), "user_id"), F.concat(F.lit("i"), "item_id")]
     rows = interactions.withColumns(dict(zip(_ENDS, nodes, strict=True)))
-    links = staged(count_by(rows, *_ENDS))
-    while (fallen := _fallen_nodes(links, k)) is not None:
+    links, weak_before = staged(count_by(rows, *_ENDS)), math.inf
+    while True:
+        supports = (
+            links.select(F.explode(F.array(*_ENDS)).alias("node"), "row_count")
+            .groupBy("node")
+            .agg(F.sum("row_count").alias("support"))
+        )
+        fallen = staged(supports.where(F.col("support") < k).select("node"))
+        if not (weak := fallen.count()):
+            return lookup_join(rows, links, _ENDS, "left_semi").drop(*_ENDS)
+        if 2 * weak > weak_before:
+            fallen = staged(fallen.union(_dominoes(links, staged(supports), fallen, k)))
         for end in _ENDS:
             links = lookup_join(links, fallen.toDF(end), [end], "left_anti")
-        links = staged(links)
-    return lookup_join(rows, links, _ENDS, "left_semi").drop(*_ENDS)
-
+        links, weak_before = staged(links), weak
 
-def _fallen_nodes(links: DataFrame, k: int) -> DataFrame | None:
-    """Nodes that cannot be in the core; ``None`` once every node has enough rows."""
-    fragile = staged(
-        links.select(F.explode(F.array(*_ENDS)).alias("node"), "row_count")
-        .groupBy("node")
-        .agg(F.sum("row_count").alias("support"))
-        .where(F.col("support") < FRAGILE_FACTOR * k)
-    )
-    is_weak = F.col("support") < k
-    weak_nodes, link_ends = fragile.agg(F.count_if(is_weak), F.sum("support")).first()
-    if weak_nodes == 0:
-        return None
-    for end in _ENDS:
-        links = lookup_join(links, fragile.toDF(end, f"{end}_support"), [end])
-    shares = links.repartition(math.ceil(link_ends / 2 / LINKS_PER_TASK), "user_node")
-    followers = shares.mapInArrow(lambda batches: _follow_cascades(batches, k), "node string")
-    return staged(fragile.where(is_weak).select("node").union(followers))
 
+def _dominoes(links: DataFrame, supports: DataFrame, weak: DataFrame, k: int) -> DataFrame:
+    """The nodes that a weak one topples through links that neither of their ends can spare.
 
-def _follow_cascades(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
-    """The nodes that fall even if all the links outside this task stay."""
-    batches = list(batches)
-    if not batches:
-        return
-    links = pa.concat_batches(batches)
-    nodes = pa.concat_arrays([links[end] for end in _ENDS]).dictionary_encode()
-    ends, weights = nodes.indices.to_numpy().reshape(2, -1), links["row_count"].to_numpy()
-    support = np.zeros(len(nodes.dictionary), np.int64)
-    support[ends] = [links[f"{end}_support"].to_numpy() for end in _ENDS]
-    while (is_cut := (support[ends] < k).any(axis=0)).any():
-        for side in ends:
-            np.subtract.at(support, side[is_cut], weights[is_cut])
-        ends, weights = ends[:, ~is_cut], weights[~is_cut]
-    yield pa.record_batch({"node": nodes.dictionary.filter(support < k)})
+    Such links pass a fall on in both directions, so their connected components fall as a whole,
+    however long they are and however many tasks hold them.
+    """
+    for end in _ENDS:
+        links = lookup_join(links, supports.toDF(end, "support"), [end])
+        links = links.where(F.col("support") - F.col("row_count") < k).drop("support")
+    rows = connected_components(links)
+    toppled = rows.join(weak, "node", "left_semi").select("component").distinct()
+    return lookup_join(rows, toppled, ["component"], "left_semi").select("node")

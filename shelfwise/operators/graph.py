@@ -1,76 +1,15 @@
-"""Connected components, and the two graphs that the library asks them of."""
+"""The islands of the rating graph, and the groups of near-identical items."""
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.operators.components import connected_components
 from shelfwise.operators.skew import lookup_join
 from shelfwise.schemas import ITEM_KEY
-from shelfwise.scratch import staged
 from shelfwise.search import neighbors
 
 VARIANT_DISTANCE = 0.6
 
-# A graph that has been contracted to this many links is finished in one task.
-FINAL_LINKS = 100_000
-
-
-def connected_components(links: DataFrame, final_links: int = FINAL_LINKS) -> DataFrame:
-    """``(node, component)`` for each node of the ``(source, target)`` links.
-
-    A component is named after one of its nodes. This is randomised contraction (Bögeholz, Brand
-    and Todor, ICDE 2020): each node merges into the neighbour, or itself, with the smallest hash.
-    Every step removes a fixed share of the nodes on average, so long chains take logarithmically
-    many steps, and a hub is only ever aggregated or looked up.
-    """
-    links, merges = staged(links.select("source", "target")), []
-    while not merges or links.count() > final_links:
-        merges.append(staged(_choose_merges(links, step=len(merges))))
-        links = staged(_contract(links, merges[-1]))
-
-    labels = links.repartition(1).mapInArrow(_label_remainder, merges[0].schema)
-    for merge in reversed(merges):
-        labels = lookup_join(merge, labels.toDF("component", "final"), ["component"], "left")
-        labels = labels.select("node", F.coalesce("final", "component").alias("component"))
-    return staged(labels)
-
-
-def _choose_merges(links: DataFrame, step: int) -> DataFrame:
-    both_ways = links.union(links.select("target", "source")).toDF("node", "other")
-    own, others = (F.xxhash64(F.lit(step), name) for name in ("node", "other"))
-    choice = F.when(own < others, F.col("node")).otherwise(F.col("other"))
-    return (
-        both_ways.groupBy("node")
-        .agg(F.min_by("other", others).alias("other"))
-        .select("node", choice.alias("component"))
-    )
-
-
-def _contract(links: DataFrame, merges: DataFrame) -> DataFrame:
-    for end in ("source", "target"):
-        links = lookup_join(links, merges.toDF(end, "merged"), [end])
-        links = links.withColumn(end, F.col("merged")).drop("merged")
-    ends = {"source": F.least("source", "target"), "target": F.greatest("source", "target")}
-    return links.where("source != target").withColumns(ends).distinct()
-
-
-def _label_remainder(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Label a small graph by hooking roots onto smaller ones and flattening the trees."""
-    batches = list(batches)
-    if not batches:
-        return
-    ends = pa.concat_arrays(pa.concat_batches(batches).columns).dictionary_encode()
-    links, roots = ends.indices.to_numpy().reshape(2, -1), np.arange(len(ends.dictionary))
-    while (links[0] != links[1]).any():
-        np.minimum.at(roots, links.max(axis=0), links.min(axis=0))
-        while (roots != roots[roots]).any():
-            roots = roots[roots]
-        links = roots[links]
-    yield pa.record_batch({"node": ends.dictionary, "component": ends.dictionary.take(roots)})
-
 
 def rating_components(ratings: DataFrame) -> DataFrame:
     """The island of each user and item in the rating graph, named after its least user id."""
