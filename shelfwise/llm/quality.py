@@ -19,6 +19,9 @@ MAX_EXAMPLES = 20_000
 # Rejecting a good document costs more than keeping a poor one, so the bar lies below one half.
 MIN_SCORE = 0.3
 
+# Any long text reuses its words, so distinct words are counted anew in each stretch of this many.
+STRETCH_WORDS = 200
+
 CHARACTER_KINDS = ("letter", "capital", "digit", "space", "sentence_mark", "symbol")
 SENTENCE_MARKS = ".,;:?!'\"()-"
 STATISTICS = (
@@ -66,6 +69,7 @@ def _measure(content: bytes, kinds: np.ndarray) -> list[float]:
     characters = np.bincount(kinds.take(codes, mode="clip"), minlength=len(CHARACTER_KINDS))
     words = content.lower().split()
     counts, n_words = Counter(words), max(len(words), 1)
+    stretches = (words[at : at + STRETCH_WORDS] for at in range(0, len(words), STRETCH_WORDS))
     triples = len(set(zip(words, words[1:], words[2:])))
     lines = [line for line in content.splitlines() if line.strip()]
     return [
@@ -73,7 +77,7 @@ def _measure(content: bytes, kinds: np.ndarray) -> list[float]:
         len(words),
         (len(codes) - characters[CHARACTER_KINDS.index("space")]) / n_words,
         sum(count for word, count in counts.items() if len(word) <= 3) / n_words,
-        len(counts) / n_words,
+        sum(len(set(stretch)) for stretch in stretches) / n_words,
         max(counts.values(), default=0) / n_words,
         sum(map(operator.eq, words, words[1:])) / n_words,
         (max(len(words) - 2, 0) - triples) / n_words,

@@ -20,6 +20,8 @@ LEARNING_RATE = 0.3
 # The share of the examples, and of the statistics, that each tree sees.
 TREE_SHARE = 0.7
 
+TWIN_CORRELATION = 0.97
+
 
 class Condition(NamedTuple):
     """``statistic > threshold`` if ``above``, and otherwise ``statistic <= threshold``."""
@@ -87,13 +89,42 @@ def fit_rules(
     prior = float(np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 1)))
     if len(np.unique(labels)) < 2:
         return RuleEnsemble(prior, {})
-    rules = sorted(set(_tree_paths(statistics, labels, prior, trees, depth, seed)))
+    paths = sorted(set(_tree_paths(statistics, labels, prior, trees, depth, seed)))
+    rules = _without_near_twins(paths, statistics, labels)
     design = np.array([np.ones(len(labels), bool), *(_applies(r, statistics) for r in rules)]).T
     penalties = np.array([0, *(len(rule) ** 0.5 for rule in rules)]) * sparsity / len(labels) ** 0.5
     intercept, *weights = lasso_logistic(design, labels, penalties).tolist()
     return RuleEnsemble(intercept, {r: weight for r, weight in zip(rules, weights) if weight})
 
 
+def _without_near_twins(
+    rules: list[Rule], statistics: dict[str, np.ndarray], labels: np.ndarray
+) -> list[Rule]:
+    """Of rules that divide the examples almost alike, the one most correlated with the labels.
+
+    The lasso would spread one weight over all of them. Between equals the rule wins whose boundary
+    keeps furthest from the examples, as it is the likeliest to hold for new ones.
+    """
+    if not rules:
+        return []
+    spreads = {name: values.std() for name, values in statistics.items()}
+
+    def margin(rule: Rule) -> float:
+        depths = [
+            (statistics[name] - threshold) / spreads[name] * (1 if above else -1)
+            for name, above, threshold in rule
+        ]
+        return np.abs(np.min(depths, axis=0)).min()
+
+    outcomes = [*(_applies(rule, statistics) for rule in rules), labels]
+    likeness, kept = np.abs(np.corrcoef(outcomes, dtype=np.float32)).round(4), []
+    merits = [(likeness[-1, place], margin(rule), -len(rule)) for place, rule in enumerate(rules)]
+    for place in sorted(range(len(rules)), key=merits.__getitem__, reverse=True):
+        if (likeness[place, kept] < TWIN_CORRELATION).all():
+            kept.append(place)
+    return [rules[place] for place in kept]
+
+
 def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(log_odds / 2)
 
