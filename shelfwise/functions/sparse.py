@@ -60,13 +60,24 @@ class SparseRows(NamedTuple):
     @property
     def lengths(self) -> np.ndarray:
         """The number of entries of each row."""
-        return np.diff(self.offsets)
+        return self.offsets[1:] - self.offsets[:-1]
 
     @property
     def owners(self) -> np.ndarray:
         """The row of each entry."""
         return np.repeat(np.arange(self.height), self.lengths)
 
+    @property
+    def places(self) -> np.ndarray:
+        """The place of each entry within its row."""
+        return np.arange(len(self.values)) - np.repeat(self.offsets[:-1], self.lengths)
+
+    def dense(self) -> np.ndarray:
+        """The rows as a matrix."""
+        matrix = np.zeros((self.height, self.width))
+        matrix[self.owners, self.indices] = self.values
+        return matrix
+
     def take(self, rows: np.ndarray) -> Self:
         """The given rows, in that order."""
         starts = self.offsets[rows]

@@ -15,7 +15,7 @@ from shelfwise.operators.vectors import l2_normalize, nonzero, pair_dots
 from shelfwise.schemas import ITEM_KEY, PAIR_KEY, USER_KEY
 from shelfwise.scratch import staged
 from shelfwise.search import neighbors
-from shelfwise.search.matching import Matches, match_vectors
+from shelfwise.search.matching import Index, Matches, match_vectors
 from shelfwise.search.methods import SearchMethod, SignatureSearch
 from shelfwise.search.neighbors import EXACT, MAX_DISTANCE
 
@@ -44,6 +44,11 @@ def match_profiles(
     return match_vectors(_users(profiles), _items(item_vectors), max_distance, method)
 
 
+def flatten_pairs(matches: Matches) -> DataFrame:
+    """The user, item and ``distance`` of every pair that the matches stand for."""
+    return _named(neighbors.flatten_pairs(matches), "user_id", "parent_asin")
+
+
 def score_pairs(
     profiles: DataFrame,
     item_vectors: DataFrame,
@@ -51,8 +56,7 @@ def score_pairs(
     method: SearchMethod = EXACT,
 ) -> DataFrame:
     """The user and item pairs within the cut-off, with their ``distance``."""
-    pairs = neighbors.similarity_join(_users(profiles), _items(item_vectors), max_distance, method)
-    return _named(pairs, "user_id", "parent_asin")
+    return flatten_pairs(match_profiles(profiles, item_vectors, max_distance, method))
 
 
 def score_candidates(
@@ -85,6 +89,18 @@ def recommend(
     return _named(lists, "user_id", "parent_asin")
 
 
+def index_items(
+    item_vectors: DataFrame, max_distance: float = MAX_DISTANCE, method: SearchMethod = EXACT
+) -> Index:
+    """Prepare a catalogue once, for many calls of ``recommend_from``."""
+    return Index(_items(item_vectors), max_distance, method)
+
+
+def recommend_from(index: Index, profiles: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
+    """Like ``recommend``. Only items in the cells that the profiles reach are shuffled."""
+    return _named(neighbors.nearest_in(index, _users(profiles), k), "user_id", "parent_asin")
+
+
 def nest_lists(recommendations: DataFrame) -> DataFrame:
     """One row per user, with ``top_10_recommendations``: ``(item, distance)`` in rank order."""
     fields = {"item": "parent_asin", "distance": "distance"}
@@ -133,18 +149,21 @@ def cold_item_audience(
     return _named(lists, "parent_asin", "user_id")
 
 
-def popular_unseen(reviews: DataFrame, items: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
+def popular_unseen(
+    reviews: DataFrame, items: DataFrame, k: int = LIST_LENGTH, histories: DataFrame | None = None
+) -> DataFrame:
     """For each user, at least the ``k`` most reviewed ``items`` that they have not reviewed.
 
     ``position`` is the item's place in its category's chart. A user who reviewed n items needs
     only the first n + k places, so the work grows with the reviews and not with users times items.
+    ``histories``, the reviews of some users, asks for the lists of those alone.
     """
     stock = distinct_keys(items, *ITEM_KEY)
     counted = staged(stock.join(count_by(reviews, *ITEM_KEY), list(ITEM_KEY), "left"))
     order = [F.col("row_count").desc_nulls_last(), "parent_asin"]
     chart = number_rows(counted, ["category"], order, counted.count()).drop("row_count")
 
-    seen = distinct_keys(reviews, *PAIR_KEY)
+    seen = distinct_keys(reviews if histories is None else histories, *PAIR_KEY)
     depths = seen.groupBy(*USER_KEY).agg((F.count("*") + k).alias("depth"))
     # Counting up in pages spares a very active user one huge array.
     page = 10_000

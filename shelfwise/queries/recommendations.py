@@ -109,16 +109,9 @@ def lsh_similarity_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flatten_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The close pairs of distinct vectors, each named by its least ids, with their copy counts."""
-    data = Inputs(spark, data_dir)
-    return content.match_profiles(data.profiles, data.item_vectors).pairs.select(
-        "category",
-        F.col("query_leader").alias("user_id"),
-        F.col("target_leader").alias("parent_asin"),
-        "distance",
-        F.col("query_copies").alias("alike_users"),
-        F.col("target_copies").alias("alike_items"),
-    )
+    """The matches of distinct vectors, unfolded into every user, item and distance."""
+    data = Inputs(spark, data_dir)
+    return content.flatten_pairs(content.match_profiles(data.profiles, data.item_vectors))
 
 
 def rank_candidates(spark: SparkSession, data_dir: str) -> DataFrame:

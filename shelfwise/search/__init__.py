@@ -1,5 +1,5 @@
-"""Similarity search between two tables of vectors.
+"""Similarity search between two tables of vectors, as a join on cells at every size.
 
-``neighbors`` is the interface. ``matching`` merges copies and shuffles the vectors into tiles of
-bounded size, ``methods`` says which vectors must meet, and ``scoring`` is the work of one task.
+``neighbors`` is the interface. ``methods`` gives each vector its cells, ``matching`` merges copies
+and runs the join, ``tiles`` cuts it into tasks, and ``scoring`` is the arithmetic inside a task.
 """

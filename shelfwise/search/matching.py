@@ -1,12 +1,12 @@
 """Matching the distinct vectors of two tables.
 
 Vectors are scaled to length 1 and copies are merged first, so that a million users who reviewed
-only the best seller are one query. The rest are shuffled into tiles and scored there.
+only the best seller are one query. The rest are joined on their cells and scored there.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -15,18 +15,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions import vectors
-from shelfwise.functions.sparse import SparseRows
 from shelfwise.functions.vectors import DISTANCE_DECIMALS
 from shelfwise.operators.vectors import l2_normalize, nonzero
+from shelfwise.parallel import run_each
 from shelfwise.scratch import checkpointed
 from shelfwise.search import tiles
 from shelfwise.search.methods import SearchMethod
-from shelfwise.search.scoring import MARGIN, Pruning, close_pairs, connecting, places_by_distance
+from shelfwise.search.scoring import products_by_cell
 
 SIDES = ("query", "target")
 UNLIMITED_DEPTH = 2**62
 
+# Cosines this close can round to the same distance, so bounds leave this much room.
+MARGIN = 4e-6
+
 _SIDE_FIELDS = ("key", "leader", "copies")
+_PAIRS_PER_BATCH = 10_000
 
 
 @dataclass(frozen=True)
@@ -35,19 +39,66 @@ class Matches:
 
     ``pairs``: category, depth, distance, ``place`` (at most the number of nearer targets), and the
     ``key``, ``leader`` (least id) and number of ``copies`` of the ``query_`` and ``target_`` sides.
-    ``members``: is_query, category, id, key. ``distinct``: one row per key, with its vector.
-    ``most_copies``: for each side, the largest number of ids with one key.
+    ``members``: for each side its category, id and key. ``distinct``: one row per key, with its
+    vector. ``most_copies``: for each side, the largest number of ids with one key.
     """
 
     pairs: DataFrame
-    members: DataFrame
+    members: dict[str, DataFrame]
     distinct: DataFrame
     most_copies: dict[str, int]
 
     def ids(self, side: str) -> DataFrame:
         """``(category, <side>_key, <side>_id)`` for the side "query" or "target"."""
-        return self.members.where(F.col("is_query") == (side == "query")).select(
-            "category", F.col("key").alias(f"{side}_key"), F.col("id").alias(f"{side}_id")
+        ids = self.members[side].select("category", "key", "id")
+        return ids.toDF("category", f"{side}_key", f"{side}_id")
+
+
+class _Side:
+    """One side's ``members``, its ``distinct`` vectors with their cells, and their sizes."""
+
+    def __init__(self, members: DataFrame, placement: dict[str, Column]) -> None:
+        distinct = members.groupBy("key", "is_query", "category", "depth").agg(
+            F.min("id").alias("leader"),
+            F.count("*").alias("copies"),
+            F.min_by("vector", "id").alias("vector"),
+        )
+        self.members, self.distinct = members, checkpointed(distinct.withColumns(placement))
+        sizes = self.distinct.groupBy("category").agg(tiles.total_load(), F.max("copies")).collect()
+        self.loads = {category: load for category, load, _ in sizes}
+        self.most_copies = max((copies for *_, copies in sizes), default=0)
+
+
+class Index:
+    """Targets of ``(category, id, vector)``, prepared once for any number of searches."""
+
+    def __init__(self, targets: DataFrame, max_distance: float, method: SearchMethod) -> None:
+        if max_distance <= 0 or _min_cosine(max_distance) <= 0:
+            raise ValueError(
+                f"The cut-off must lie between 0 and sqrt(2), not {max_distance}: from sqrt(2) on, "
+                "vectors with nothing in common would match."
+            )
+        self._max_distance, self._tile_entries = max_distance, method.tile_entries
+        self._members = _members(targets.withColumn("depth", F.lit(0)), is_query=False)
+        cells = method.cells(self._members, _min_cosine(max_distance))
+        self._placement = {"cells": cells, "buckets": method.buckets()}
+
+    @cached_property
+    def _targets(self) -> _Side:
+        return _Side(self._members, self._placement)
+
+    def match(self, rows: DataFrame, only_connecting: bool = False) -> Matches:
+        """Match a table of queries, as ``match_vectors`` does."""
+        sides = [lambda: _Side(_members(rows, True), self._placement), lambda: self._targets]
+        queries, targets = run_each(rows.sparkSession, lambda prepare: prepare(), sides)
+        distinct = queries.distinct.union(targets.distinct)
+        loads = {c: n + targets.loads[c] for c, n in queries.loads.items() if c in targets.loads}
+        tiled = tiles.tile(distinct, loads, self._tile_entries)
+        return Matches(
+            _score_tiles(tiled, self._max_distance, only_connecting),
+            {"query": queries.members, "target": targets.members},
+            distinct,
+            {"query": queries.most_copies, "target": targets.most_copies},
         )
 
 
@@ -63,82 +114,87 @@ def match_vectors(
     Queries with a ``depth`` column need only that many nearest targets. With ``only_connecting``,
     pairs are left out whose ends other pairs already connect.
     """
-    min_cosine = 1 - max_distance**2 / 2 - MARGIN
-    if max_distance <= 0 or min_cosine <= 0:
-        raise ValueError(
-            f"The cut-off must lie between 0 and sqrt(2), not {max_distance}: from sqrt(2) on, "
-            "vectors with nothing in common would match."
-        )
-    members = checkpointed(_members(queries, targets))
-    distinct = members.groupBy("key", "is_query", "category", "depth").agg(
-        F.min("id").alias("leader"),
-        F.count("*").alias("copies"),
-        F.max(vectors.entry_count("vector")).alias("entries"),
-        F.min_by("vector", "id").alias("vector"),
-    )
-    sizes = tiles.category_sizes(distinct, method)
-    divided = [size for size in sizes if tiles.is_divided(size, method)]
-    whole = [size for size in sizes if size not in divided]
-
-    def score(tiled: DataFrame) -> DataFrame:
-        return _score_tiles(tiled, max_distance, min_cosine, method.pruning(), only_connecting)
-
-    parts = []
-    if whole or not divided:
-        parts.append(score(tiles.tile_whole(distinct, whole, method)))
-    if divided:
-        parts.append(_each_once(score(tiles.tile_divided(distinct, divided, method, min_cosine))))
-    most_copies = {s: max((size[f"{s}_copies"] for size in sizes), default=0) for s in SIDES}
-    return Matches(reduce(DataFrame.union, parts), members, distinct, most_copies)
-
-
-def _members(queries: DataFrame, targets: DataFrame) -> DataFrame:
-    def side(rows: DataFrame, is_query: bool, depth: Column) -> DataFrame:
-        marks = [F.lit(is_query).alias("is_query"), depth.cast("long").alias("depth")]
-        return rows.select(*marks, "category", "id", "vector")
-
-    depth = F.col("depth") if "depth" in queries.columns else F.lit(UNLIMITED_DEPTH)
-    both = side(queries, True, depth).union(side(targets, False, F.lit(0)))
-    key = vectors.fingerprint("vector", "is_query", "depth", "category")
-    return l2_normalize(nonzero(both)).withColumn("key", key)
+    return Index(targets, max_distance, method).match(queries, only_connecting)
 
 
-def _each_once(pairs: DataFrame) -> DataFrame:
-    """Merge the finds of a pair that shares several cells."""
-    return pairs.groupBy(*pairs.drop("distance", "place").columns).agg(
-        F.min("distance").alias("distance"), F.max("place").alias("place")
-    )
+def _min_cosine(max_distance: float) -> float:
+    return 1 - max_distance**2 / 2 - MARGIN
 
 
-def _score_tiles(
-    tiled: DataFrame,
-    max_distance: float,
-    min_cosine: float,
-    pruning: Pruning | None,
-    only_connecting: bool,
-) -> DataFrame:
+def _members(rows: DataFrame, is_query: bool) -> DataFrame:
+    depth = F.col("depth") if "depth" in rows.columns else F.lit(UNLIMITED_DEPTH)
+    marks = [F.lit(is_query).alias("is_query"), depth.cast("long").alias("depth")]
+    units = l2_normalize(nonzero(rows.select(*marks, "category", "id", "vector")))
+    key = vectors.fingerprint("vector", "is_query", "depth", "category")
+    return checkpointed(units.withColumn("key", key))
+
+
+def _score_tiles(tiled: DataFrame, max_distance: float, only_connecting: bool) -> DataFrame:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tile = pa.concat_batches(list(batches))
         queries = tile.filter(tile["is_query"])
         targets = tile.filter(pc.invert(tile["is_query"])).sort_by("leader")
-        if not (queries.num_rows and targets.num_rows):
-            return
-        depths, labels = queries["depth"].to_numpy(), np.arange(targets.num_rows)
-        blocks = [SparseRows.from_arrow(side["vector"]) for side in (queries, targets)]
-        for pairs in close_pairs(*blocks, depths, min_cosine, pruning):
-            distance = np.sqrt(np.maximum(2 - 2 * pairs.cosine, 0)).round(DISTANCE_DECIMALS)
-            pairs, distance = pairs.at(distance < max_distance), distance[distance < max_distance]
-            place = places_by_distance(pairs.query, distance)
-            kept = connecting(pairs, labels) if only_connecting else place < depths[pairs.query]
-            query, target, _ = pairs.at(kept)
+        found = _close_pairs(queries, targets, max_distance, only_connecting)
+        for query, target, distance, place in _in_batches(found):
             yield pa.record_batch(
                 {name: queries[name].take(query) for name in ("category", "depth")}
                 | {f"query_{name}": queries[name].take(query) for name in _SIDE_FIELDS}
                 | {f"target_{name}": targets[name].take(target) for name in _SIDE_FIELDS}
-                | {"distance": distance[kept], "place": place[kept]}
+                | {"distance": distance, "place": place}
             )
 
     types = dict(tiled.dtypes)
     sides = [f"{side}_{f} {types[f]}" for side in SIDES for f in _SIDE_FIELDS]
     schema = f"category string, depth bigint, {', '.join(sides)}, distance double, place bigint"
     return tiled.groupBy(*tiles.TILE_KEY).applyInArrow(score, schema)
+
+
+def _close_pairs(
+    queries: pa.RecordBatch, targets: pa.RecordBatch, max_distance: float, only_connecting: bool
+) -> Iterator[list[np.ndarray]]:
+    """The query row, target row, distance and place of the pairs that a tile must report."""
+    depths, labels = queries["depth"].to_numpy(), np.arange(targets.num_rows)
+    buckets = [np.array(side["buckets"].to_pylist()) for side in (queries, targets)]
+    for own_queries, own_targets, cosines in products_by_cell(queries, targets):
+        floors, depth = _min_cosine(max_distance), depths[own_queries].max()
+        if cosines.max() <= floors:
+            continue
+        cosines *= (buckets[0][own_queries, None] == buckets[1][own_targets]).any(axis=2)
+        if depth < len(own_targets):
+            last_needed = np.partition(cosines, -depth, axis=1)[:, [-depth]]
+            floors = np.maximum(floors, last_needed - MARGIN)
+        row, column = np.nonzero(cosines > floors)
+        query, target = own_queries[row], own_targets[column]
+        distance = np.sqrt(np.maximum(2 - 2 * cosines[row, column], 0)).round(DISTANCE_DECIMALS)
+        place = np.empty(len(row), np.int64)
+        place[np.lexsort((distance, row))] = np.arange(len(row)) - np.searchsorted(row, row)
+        kept = np.flatnonzero((distance < max_distance) & (place < depths[query]))
+        if only_connecting:
+            kept = kept[_connecting(query[kept], target[kept], labels)]
+        yield [values[kept] for values in (query, target, distance, place)]
+
+
+def _connecting(query: np.ndarray, target: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """The places of enough pairs to connect all that the pairs connect.
+
+    Targets with the same label are connected already, so a query needs a pair with only one of
+    them. ``labels`` is updated for the next pairs.
+    """
+    _, kept = np.unique(query * len(labels) + labels[target], return_index=True)
+    query, label = query[kept], labels[target[kept]]
+    merged = np.arange(len(labels))
+    np.minimum.at(merged, label, label[np.searchsorted(query, query)])
+    labels[:] = merged[labels]
+    return kept
+
+
+def _in_batches(parts: Iterator[list[np.ndarray]]) -> Iterator[list[np.ndarray]]:
+    """Join the few pairs of many cells, as each Arrow batch has a cost of its own."""
+    waiting, count = [], 0
+    for part in parts:
+        waiting.append(part)
+        if (count := count + len(part[0])) >= _PAIRS_PER_BATCH:
+            yield [np.concatenate(column) for column in zip(*waiting, strict=True)]
+            waiting, count = [], 0
+    if count:
+        yield [np.concatenate(column) for column in zip(*waiting, strict=True)]

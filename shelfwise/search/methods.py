@@ -1,14 +1,11 @@
-"""Search methods: which vectors must meet in a task, and what the task may skip.
+"""Search methods: which vectors must meet.
 
-A method gives each vector a list of *cells*, such that the pairs it promises to find share one.
-Whatever the method, every pair found carries its true distance.
+A method gives each vector a list of *cells*. A pair is scored if it shares a cell, which does not
+depend on how the work is laid out. Whatever the method, every pair found has its true distance.
 """
 
-import math
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
-from functools import partial
-from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -17,100 +14,72 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions import vectors
 from shelfwise.functions.sampling import SEED
-from shelfwise.functions.sparse import SparseRows, matrix_to_arrow
+from shelfwise.functions.sparse import SparseRows, offsets_of
 from shelfwise.operators import lsh
 from shelfwise.operators.tfidf import NUM_FEATURES
-from shelfwise.search.scoring import (
-    Pruning,
-    heaviest_entries,
-    leading_entries,
-    lossless_pruning,
-    signature_pruning,
-)
+from shelfwise.search.tiles import BANDS, TILE_ENTRIES
 
 
 @dataclass(frozen=True, kw_only=True)
 class SearchMethod(ABC):
-    """What all methods share: ``tile_entries``, the weights of either side that a task holds."""
+    """What all methods share: ``tile_entries``, which sizes the tasks and changes no result."""
 
-    tile_entries: int = 2_000_000
+    tile_entries: int = TILE_ENTRIES
 
     @abstractmethod
-    def cells(self, rows: DataFrame, min_cosine: float) -> Column:
-        """The cells of each unit ``vector`` of ``rows``, as ``array<bigint>``."""
+    def cells(self, targets: DataFrame, min_cosine: float) -> Column:
+        """The ``cells`` that ``tiles`` describes, for a row's unit ``vector`` and ``is_query``."""
 
-    def cell_count(self) -> Column:
-        """About how many cells a vector of so many ``entries`` has.
+    def buckets(self) -> Column:
+        """A list for each ``vector``. A pair counts only if its lists agree in some place."""
+        return F.array(F.lit(0))
 
-        Zero makes the search always use the cells, and null makes it never use them.
-        """
-        return F.lit(0)
 
-    def pruning(self) -> Pruning | None:
-        """How a task narrows its candidates."""
-        return lossless_pruning
+def _cell_lists(chosen: SparseRows, cells: np.ndarray, bands: np.ndarray | int = 0) -> pa.Array:
+    codes = cells * BANDS + bands
+    ascending = chosen._replace(indices=codes).sorted_by(codes).indices
+    return pa.ListArray.from_arrays(chosen.offsets, ascending.astype(np.int32))
 
 
 @dataclass(frozen=True)
 class ExactSearch(SearchMethod):
     """Finds every pair, by prefix filtering (Bayardo, Ma and Srikant, WWW 2007).
 
-    With features ordered from rare to common, a vector's cells are its first features, up to where
-    the rest is too short to reach the threshold. The first feature that a close pair shares is
-    therefore a cell of both.
+    Features are put in one order, those that tend to weigh most first. If the first feature that
+    two vectors share is f, their cosine is at most the product of their lengths from f on. So a
+    vector's cells are the features at which that length still exceeds the threshold, and its band
+    in a cell says how much of it is left.
     """
 
-    def cells(self, rows: DataFrame, min_cosine: float) -> Column:
+    def cells(self, targets: DataFrame, min_cosine: float) -> Column:
         # One row for each feature: the vector width bounds what is fetched here.
-        held = rows.select(F.explode("vector.indices").alias("feature"))
-        features, holders = (c.to_numpy() for c in held.groupBy("feature").count().toArrow())
+        held = targets.select(vectors.entries("vector")).groupBy("feature")
+        typical = held.agg(F.avg(F.col("weight") * F.col("weight"))).toArrow()
+        features, weights = (column.to_numpy() for column in typical)
 
-        @F.arrow_udf("array<bigint>")
+        @F.arrow_udf("array<int>")
         def prefixes(batch: pa.Array) -> pa.Array:
             block = SparseRows.from_arrow(batch)
-            rare_first = np.argsort(np.bincount(features, holders, block.width), kind="stable")
-            places = np.argsort(rare_first)
-            prefix = leading_entries(block.sorted_by(places[block.indices]), min_cosine)
-            return pa.ListArray.from_arrays(prefix.offsets, prefix.indices)
+            places = np.full(max(block.width, features.max(initial=0) + 1), -1)
+            places[features[np.argsort(-weights, kind="stable")]] = np.arange(len(features))
+            block = block.keep(places[block.indices] >= 0)
+            block = block.sorted_by(places[block.indices])
+            running = offsets_of(block.values**2)
+            tails = np.repeat(running[block.offsets[1:]], block.lengths) - running[:-1]
+            in_prefix = tails > min_cosine**2
+            bands = np.log(tails[in_prefix]) / np.log(min_cosine**2) * BANDS
+            prefix = block.keep(in_prefix)
+            return _cell_lists(prefix, places[prefix.indices], bands.astype(int).clip(0, BANDS - 1))
 
         return prefixes("vector")
 
-    def cell_count(self) -> Column:
-        return F.ceil(F.col("entries") / 3)
-
-
-@dataclass(frozen=True)
-class SignatureSearch(SearchMethod):
-    """Finds the pairs that agree in their ``effort`` heaviest features, which is nearly all.
-
-    A few words carry most of a TF-IDF vector's length, so close vectors share some of them.
-    """
-
-    effort: int = 6
-    seed: int = SEED
-
-    def cells(self, rows: DataFrame, min_cosine: float) -> Column:
-        effort, seed = self.effort, self.seed
-
-        @F.arrow_udf("array<bigint>")
-        def signatures(batch: pa.Array) -> pa.Array:
-            signature = heaviest_entries(SparseRows.from_arrow(batch), effort, seed)
-            return pa.ListArray.from_arrays(signature.offsets, signature.indices)
-
-        return signatures("vector")
-
-    def cell_count(self) -> Column:
-        return F.lit(self.effort)
-
-    def pruning(self) -> Pruning:
-        return partial(signature_pruning, effort=self.effort, seed=self.seed)
-
 
 @dataclass(frozen=True)
-class ProjectionSearch(SearchMethod):
+class ProjectionSearch(ExactSearch):
     """Finds exactly the pairs that share an ``lsh.lsh_buckets`` bucket in at least one table.
 
     With the default settings that is about two in three pairs at the cut-off, more when closer.
+    Such buckets are too coarse to join on, so they filter the candidates of the exact search.
     """
 
     bucket_length: float = lsh.BUCKET_LENGTH
@@ -118,54 +87,79 @@ class ProjectionSearch(SearchMethod):
     seed: int = SEED
     width: int = NUM_FEATURES
 
-    def cells(self, rows: DataFrame, min_cosine: float) -> Column:
+    def buckets(self) -> Column:
         directions = lsh.directions(self.num_tables, self.seed, self.width)
-        buckets = lsh.buckets_of(vectors.project("vector", directions), self.bucket_length)
-        return F.transform(buckets, lambda bucket, table: bucket * self.num_tables + table)
+        return lsh.buckets_of(vectors.project("vector", directions), self.bucket_length)
 
 
 @dataclass(frozen=True)
-class HyperplaneSearch(SearchMethod):
-    """For dense vectors: finds the pairs on the same side of all ``bits`` planes of some table.
+class SignatureSearch(SearchMethod):
+    """Finds the pairs that share one of their ``effort`` heaviest features, which is nearly all.
 
-    A random plane separates two vectors with probability angle / pi (Charikar, STOC 2002). With no
-    bits the search is exact.
+    A few words carry most of a TF-IDF vector's length, so close vectors share some of them. The
+    seed decides between equal weights.
     """
 
-    bits: int = 0
-    tables: int = 1
+    effort: int = 6
     seed: int = SEED
 
-    # Shuffling a vector costs about as much as scoring it against this many others.
-    SHUFFLE_COST = 2000
-
-    @classmethod
-    def cheapest(cls, size: int, distances: np.ndarray, recall: float, seed: int = SEED) -> Self:
-        """The least costly setting for ``size`` vectors that finds ``recall`` of such distances."""
-        same_side = 1 - 2 * np.arcsin(distances / 2) / np.pi
-        table_counts = np.unique(np.geomspace(1, 2**16, 200).astype(int))[:, None]
-        options = [cls(seed=seed)]
-        for bits in range(1, int(math.log2(size)) + 1):
-            found = (1 - (1 - same_side**bits) ** table_counts).mean(axis=1)
-            options += [cls(bits, int(n), seed) for n in table_counts[found >= recall, 0][:1]]
-        return min(options, key=lambda o: o.tables * (cls.SHUFFLE_COST + size / 2**o.bits))
-
-    def cells(self, rows: DataFrame, min_cosine: float) -> Column:
-        bits, tables, seed = self.bits, self.tables, self.seed
-
-        @F.arrow_udf("array<bigint>")
-        def codes(batch: pa.Array) -> pa.Array:
+    def cells(self, targets: DataFrame, min_cosine: float) -> Column:
+        effort, seed = self.effort, self.seed
+
+        @F.arrow_udf("array<int>")
+        def signatures(batch: pa.Array) -> pa.Array:
             block = SparseRows.from_arrow(batch)
-            matrix = np.zeros((block.height, block.width))
-            matrix[block.owners, block.indices] = block.values
-            planes = np.random.default_rng(seed).standard_normal((tables, block.width, bits))
-            sides = [(matrix @ table > 0) @ (1 << np.arange(bits)) for table in planes]
-            return matrix_to_arrow(np.column_stack(sides) * tables + np.arange(tables))
+            lightness = ((1 - block.values) * (2**19 - 1)).astype(np.int64)
+            luck = np.random.default_rng(seed).integers(2**20, size=block.width)
+            block = block.sorted_by(lightness << 20 | luck[block.indices])
+            heaviest = block.keep(block.places < effort)
+            return _cell_lists(heaviest, heaviest.indices)
 
-        return codes("vector")
+        return signatures("vector")
+
+
+@dataclass(frozen=True)
+class CentroidSearch(SearchMethod):
+    """For dense vectors: k-means cells, of which each query searches the ``probes`` nearest.
 
-    def cell_count(self) -> Column:
-        return F.lit(0 if self.bits else None)
+    Every target lies in one of ``centres`` cells, so about ``probes / centres`` of all pairs are
+    scored. The defaults are meant for embeddings without any clusters; real ones need far fewer
+    probes, and large tables more centres. The centres are learned in ``rounds`` steps from
+    ``rows_per_centre`` targets each, picked by a seeded hash.
+    """
+
+    centres: int = 1024
+    probes: int = 112
+    rows_per_centre: int = 32
+    rounds: int = 8
+    seed: int = SEED
 
-    def pruning(self) -> None:
-        return None
+    def cells(self, targets: DataFrame, min_cosine: float) -> Column:
+        centres, probes = self._fit(targets), self.probes
+
+        @F.arrow_udf("array<int>")
+        def nearest_centres(batch: pa.Array, is_query: pa.Array) -> pa.Array:
+            counts = np.where(is_query.to_numpy(zero_copy_only=False), probes, 1)
+            points = SparseRows.from_arrow(batch).dense()
+            known = centres.reshape(len(centres), points.shape[1])
+            cells = [
+                np.sort(np.argsort(-(known @ point), kind="stable")[:count]) * BANDS
+                for point, count in zip(points, counts, strict=True)
+            ]
+            return pa.array(cells).cast(pa.list_(pa.int32()))
+
+        return nearest_centres("vector", "is_query")
+
+    def _fit(self, targets: DataFrame) -> np.ndarray:
+        distinct = targets.select("key", "vector").dropDuplicates(["key"])
+        drawn = distinct.orderBy(F.xxhash64("key", F.lit(self.seed)), "key")
+        sample = drawn.limit(self.centres * self.rows_per_centre).toArrow()
+        points = SparseRows.from_arrow(sample["vector"].combine_chunks()).dense()
+        centres = points[: self.centres]
+        for _ in range(self.rounds):
+            sums = np.zeros_like(centres)
+            for point in points:
+                sums[np.argmax(centres @ point)] += point
+            lengths = np.linalg.norm(sums, axis=1, keepdims=True)
+            centres = np.divide(sums, lengths, out=centres.copy(), where=lengths > 0)
+        return centres

@@ -5,35 +5,30 @@ length 1, so a ``distance`` below 1.0 means a cosine above 0.5. Distances are ro
 are compared, the cut-off is strict, and ties go to the least ``target_id``.
 """
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions import numbers, vectors
-from shelfwise.functions.sampling import SEED
 from shelfwise.operators.ranking import LIST_LENGTH, top_k
 from shelfwise.operators.skew import lookup_join, number_rows
 from shelfwise.operators.tables import as_one_category, frequent_keys
-from shelfwise.scratch import checkpointed
-from shelfwise.search.matching import SIDES, Matches, match_vectors
-from shelfwise.search.methods import ExactSearch, HyperplaneSearch, SearchMethod
+from shelfwise.search.matching import SIDES, Index, Matches, match_vectors
+from shelfwise.search.methods import CentroidSearch, ExactSearch, SearchMethod
 
 MAX_DISTANCE = 1.0
 EXACT = ExactSearch()
+DENSE = CentroidSearch()
 
 # The longest top-k cut that Spark still applies before the shuffle.
 _LONGEST_SHORTLIST = 1000
 
 _COPIES_PER_SALT = 2000
 
-# How many vectors have their true neighbours looked up in order to tune a dense search.
-_TUNING_QUERIES = 200
-
 _QUERY = ("category", "query_id")
 _RANKED = (*_QUERY, "target_id", "rank", "distance")
 
 
-def _unfold_copies(matches: Matches) -> DataFrame:
+def flatten_pairs(matches: Matches) -> DataFrame:
     """Unfold the pairs of distinct vectors into ``(category, query_id, target_id, distance)``."""
     pairs = matches.pairs
     if max(matches.most_copies.values()) > _COPIES_PER_SALT:
@@ -75,7 +70,7 @@ def similarity_join(
     method: SearchMethod = EXACT,
 ) -> DataFrame:
     """The pairs within the cut-off, each once, however many a vector has."""
-    return _unfold_copies(match_vectors(queries, targets, max_distance, method))
+    return flatten_pairs(match_vectors(queries, targets, max_distance, method))
 
 
 def _shortlists(matches: Matches, k: int) -> DataFrame:
@@ -126,6 +121,11 @@ def nearest(
     return _ranked_again(lookup_join(candidates, exclude, exclude.columns, "left_anti"), k)
 
 
+def nearest_in(index: Index, queries: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
+    """Like ``nearest``, among targets that are prepared already."""
+    return _shortlists(index.match(queries.withColumn("depth", F.lit(k))), k)
+
+
 def nearest_others(
     rows: DataFrame,
     k: int = LIST_LENGTH,
@@ -160,26 +160,16 @@ def dense_neighbors(
     dimensions: int,
     max_distance: float,
     k: int = LIST_LENGTH,
-    recall: float = 0.92,
-    seed: int = SEED,
+    method: SearchMethod = DENSE,
 ) -> DataFrame:
     """``(vec_id, neighbor_id, rank, distance)`` for a table of ``(vec_id, embedding)``.
 
-    Embeddings with another length, a gap or an infinite entry take no part. The hashing is tuned to
-    find about ``recall`` of the true neighbours, judged by the exact lists of a few vectors.
+    Embeddings with another length, a gap or an infinite entry take no part. The search is
+    approximate at every size, and ``CentroidSearch`` describes its effort.
     """
     is_sound = F.forall("embedding", numbers.is_finite) & (F.size("embedding") == dimensions)
-    rows = checkpointed(
-        as_one_category(embeddings.where(is_sound)).select(
-            "category", F.col("vec_id").alias("id"), vectors.from_array("embedding").alias("vector")
-        )
+    rows = as_one_category(embeddings.where(is_sound)).select(
+        "category", F.col("vec_id").alias("id"), vectors.from_array("embedding").alias("vector")
     )
-    method = HyperplaneSearch(seed=seed)
-    if (size := rows.count()) > HyperplaneSearch.SHUFFLE_COST:
-        probes = rows.orderBy(F.xxhash64("id", F.lit(seed))).limit(_TUNING_QUERIES)
-        true_lists = nearest(probes, rows, k + 1, max_distance, method)
-        found = true_lists.where("query_id != target_id").select("distance").collect()
-        distances = np.sort([row.distance for row in found] or [max_distance])
-        method = HyperplaneSearch.cheapest(size, distances, recall, seed)
     lists = nearest_others(rows, k, max_distance, method)
     return lists.drop("category").toDF("vec_id", "neighbor_id", "rank", "distance")

@@ -1,245 +1,98 @@
-"""The work of one task: finding the close pairs between two blocks of unit vectors."""
+"""The arithmetic inside one tile: the dot products of the queries and targets of each cell."""
 
-from collections.abc import Callable, Generator, Iterator
-from itertools import pairwise
-from typing import NamedTuple, Self
+from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 
-from shelfwise.functions.sparse import SparseRows, offsets_of
-
-# Cosines this close can round to the same distance, so bounds leave this much room.
-MARGIN = 4e-6
-
-# Candidates are found in single precision, whose sums err by less than this.
-SINGLE_PRECISION_MARGIN = 1e-3
-
-# The part of the cosine threshold that the unindexed weights of a target may account for. A larger
-# part makes the index smaller and leaves more candidates to verify.
-UNINDEXED_SHARE = 0.8
-
-# Signatures must supply this part of the cosine threshold to make a pair a candidate.
-SIGNATURE_SHARE = 0.2
+from shelfwise.functions.sparse import SparseRows, offsets_of, spans
+from shelfwise.search.tiles import BANDS
 
 CHUNK_CELLS = 2**19
-COMMON_FEATURES = 128
-
-
-class Pairs(NamedTuple):
-    """Row numbers of paired queries and targets, ordered by query, then target."""
-
-    query: np.ndarray
-    target: np.ndarray
-    cosine: np.ndarray
-
-    def at(self, places: np.ndarray) -> Self:
-        """The pairs at the given places, or under the given mask."""
-        return type(self)(*(column[places] for column in self))
-
-
-class Shortcut(NamedTuple):
-    """A pair is a candidate if ``probes`` times ``postings`` exceeds the target's ``floor``."""
-
-    probes: SparseRows
-    postings: SparseRows
-    floors: np.ndarray
 
+# A feature that more than this share of a cell's targets hold gets a column of a dense matrix.
+COMMON_SHARE = 1 / 16
 
-Pruning = Callable[[SparseRows, SparseRows, float], Shortcut]
+# The product of a pair that another cell answers for lies far below any true one.
+ELSEWHERE = -1e30
 
 
-def leading_entries(rows: SparseRows, rest: float) -> SparseRows:
-    """Each row's first entries: as many as it takes to leave a tail no longer than ``rest``."""
-    squares = rows.values**2
-    running = np.cumsum(squares)
-    tails = np.repeat(running[rows.offsets[1:] - 1], rows.lengths) - running + squares
-    return rows.keep(tails > rest**2)
+class Products(NamedTuple):
+    """A matrix of dot products, and the ascending row numbers of its queries and targets."""
 
+    queries: np.ndarray
+    targets: np.ndarray
+    scores: np.ndarray
 
-def _heavy_first(weights: np.ndarray) -> np.ndarray:
-    """20-bit priorities that order weights between -1 and 1 from large to small."""
-    return ((1 - weights) * (2**19 - 1)).astype(np.int64)
 
+def products_by_cell(queries: pa.RecordBatch, targets: pa.RecordBatch) -> Iterator[Products]:
+    """The products of the two sides of a tile. Only a pair's first shared cell gives its true one.
 
-def heaviest_entries(rows: SparseRows, count: int, seed: int) -> SparseRows:
-    """Each row's ``count`` largest weights. The seed decides between equal ones."""
-    luck = np.random.default_rng(seed).permutation(rows.width) % 2**20
-    ordered = rows.sorted_by(_heavy_first(rows.values) << 20 | luck[rows.indices])
-    return ordered.keep(np.arange(len(rows.values)) - rows.offsets[rows.owners] < count)
-
-
-def lossless_pruning(queries: SparseRows, targets: SparseRows, min_cosine: float) -> Shortcut:
-    """Index only the heavy weights of a target. The rest adds at most its length to a cosine."""
-    by_weight = targets.sorted_by(_heavy_first(np.abs(targets.values)))
-    postings = leading_entries(by_weight, UNINDEXED_SHARE * min_cosine)
-    rest = np.sqrt(np.maximum(1 - postings.row_sums(postings.values**2), 0))
-    return Shortcut(queries, postings, min_cosine - rest - SINGLE_PRECISION_MARGIN)
-
-
-def signature_pruning(
-    queries: SparseRows, targets: SparseRows, min_cosine: float, effort: int, seed: int
-) -> Shortcut:
-    """Compare only the ``effort`` heaviest features of each vector, which may miss pairs."""
-    return Shortcut(
-        heaviest_entries(queries, effort, seed),
-        heaviest_entries(targets, effort, seed),
-        np.full(targets.height, SIGNATURE_SHARE * min_cosine),
-    )
-
-
-def close_pairs(
-    queries: SparseRows,
-    targets: SparseRows,
-    depths: np.ndarray,
-    min_cosine: float,
-    pruning: Pruning | None,
-) -> Iterator[Pairs]:
-    """Yield the pairs above ``min_cosine`` with their exact cosines, whole queries at a time.
-
-    Most queries go through an inverted index. Those that are near much of the block would gain
-    nothing from it, and are multiplied with the block as a matrix. Pairs beyond a query's nearest
-    ``depths`` targets may be left out.
+    For that, each earlier cell counts as one more feature, whose product is ``ELSEWHERE``.
     """
-    holders = np.bincount(targets.indices, minlength=targets.width)
-    common = np.argsort(-holders, kind="stable")[:COMMON_FEATURES]
-    crowded = np.arange(queries.height)
-    if pruning is not None:
-        holders[common] = 0
-        scan_costs = queries.row_sums(holders[queries.indices]) + targets.height
-        shortcut = pruning(queries, targets, min_cosine)
-        crowded = yield from _probe(queries, targets, shortcut, scan_costs, min_cosine)
-    if len(crowded):
-        yield from _scan(queries, targets, crowded, common, depths, min_cosine)
-
-
-class _InvertedIndex:
-    """For each feature, the rows that hold it and their weights."""
-
-    def __init__(self, rows: SparseRows, precision: type[np.floating]) -> None:
-        order = np.argsort(rows.indices.astype(np.min_scalar_type(rows.width)), kind="stable")
-        self.height, self.precision = rows.height, precision
-        self.lengths = np.bincount(rows.indices, minlength=rows.width)
-        # Joining byte strings is the fastest way to string many short runs together.
-        self._rows = self._runs(rows.owners[order].astype(np.int32))
-        self._weights = self._runs(rows.values[order].astype(precision))
-
-    def _runs(self, column: np.ndarray) -> np.ndarray:
-        held, runs = np.flatnonzero(self.lengths), np.full(len(self.lengths), b"", object)
-        content, ends = column.tobytes(), offsets_of(self.lengths[held]) * column.itemsize
-        runs[held] = [content[start:end] for start, end in pairwise(ends.tolist())]
-        return runs
-
-    def add_products(self, probes: SparseRows, scores: np.ndarray) -> np.ndarray:
-        """Add the probes' products with the indexed rows to a matrix; return the cells touched."""
-        hits = self.lengths[probes.indices]
-        cells = np.repeat(probes.owners * self.height, hits)
-        cells += np.frombuffer(b"".join(self._rows[probes.indices].tolist()), np.int32)
-        products = np.repeat(probes.values.astype(self.precision), hits)
-        products *= np.frombuffer(b"".join(self._weights[probes.indices].tolist()), self.precision)
-        np.add.at(scores.reshape(-1), cells, products)
-        return cells
-
-    def candidates(self, probes: SparseRows, floors: np.ndarray, zeros: np.ndarray) -> np.ndarray:
-        """The cells whose products exceed their row's floor. ``zeros`` is borrowed to add them up.
-
-        While few cells are touched, the pairs without a common feature are not even looked at.
-        """
-        cells, scores = self.add_products(probes, zeros), zeros.reshape(-1)
-        if len(cells) < len(scores) // 16:
-            found = np.unique(cells[scores[cells] > floors[cells % self.height]])
-            scores[cells] = 0
-        else:
-            found = np.flatnonzero(zeros[: probes.height] > floors)
-            scores[:] = 0
-        return found
-
-
-def _chunks(rows: np.ndarray, size: int) -> Iterator[np.ndarray]:
-    return (rows[start : start + size] for start in range(0, len(rows), size))
-
-
-def _probe(
-    queries: SparseRows,
-    targets: SparseRows,
-    shortcut: Shortcut,
-    budgets: np.ndarray,
-    min_cosine: float,
-) -> Generator[Pairs, None, np.ndarray]:
-    """Find candidates in the index and verify them. Returns the queries that are over budget."""
-    index = _InvertedIndex(shortcut.postings, np.float32)
-    floors = shortcut.floors.astype(np.float32)
-    over_budget = shortcut.probes.row_sums(index.lengths[shortcut.probes.indices]) > budgets
-    chunk_rows = max(1, CHUNK_CELLS // max(targets.height, targets.width))
-    scores = np.zeros((chunk_rows, targets.height), np.float32)
-    weights = np.zeros(chunk_rows * targets.width)
-
-    for rows in _chunks(np.flatnonzero(~over_budget), chunk_rows):
-        found = index.candidates(shortcut.probes.take(rows), floors, scores)
-        query, target = np.divmod(found, targets.height)
-
-        lengths = targets.offsets[target + 1] - targets.offsets[target]
-        over_budget[rows] = np.bincount(query, lengths, len(rows)) > budgets[rows]
-        affordable = ~over_budget[rows[query]]
-        query, target = query[affordable], target[affordable]
-
-        chunk, partners = queries.take(rows), targets.take(target)
-        filled = chunk.owners * targets.width + chunk.indices
-        weights[filled] = chunk.values
-        facing = weights[np.repeat(query * targets.width, partners.lengths) + partners.indices]
-        weights[filled] = 0
-        cosine = partners.row_sums(facing * partners.values)
-        yield Pairs(rows[query], target, cosine).at(cosine > min_cosine)
-    return np.flatnonzero(over_budget)
-
-
-def _scan(
-    queries: SparseRows,
-    targets: SparseRows,
-    chosen: np.ndarray,
-    common: np.ndarray,
-    depths: np.ndarray,
-    min_cosine: float,
-) -> Iterator[Pairs]:
-    """Score the ``common`` features by matrix product and all others through a full index."""
-    columns = np.full(targets.width, -1)
-    columns[common] = np.arange(len(common))
-
-    def split(block: SparseRows) -> tuple[np.ndarray, SparseRows]:
-        is_common = columns[block.indices] >= 0
-        part, matrix = block.keep(is_common), np.zeros((block.height, len(common)))
-        matrix[part.owners, columns[part.indices]] = part.values
-        return matrix, block.keep(~is_common)
-
-    target_matrix, rare = split(targets)
-    index = _InvertedIndex(rare, np.float64)
-    for rows in _chunks(chosen, max(32, CHUNK_CELLS // targets.height)):
-        matrix, probes = split(queries.take(rows))
-        scores = matrix @ target_matrix.T
-        index.add_products(probes, scores)
-        floors, depth = min_cosine, depths[rows].max()
-        if depth < targets.height:
-            last_needed = np.partition(scores, -depth, axis=1)[:, [-depth]]
-            floors = np.maximum(floors, last_needed - MARGIN)
-        query, target = np.divmod(np.flatnonzero(scores > floors), targets.height)
-        yield Pairs(rows[query], target, scores[query, target])
-
-
-def places_by_distance(query: np.ndarray, distance: np.ndarray) -> np.ndarray:
-    """How many of its query's pairs come before each pair. Ties keep the order of the targets."""
-    places = np.empty(len(query), np.int64)
-    places[np.lexsort((distance, query))] = np.arange(len(query)) - np.searchsorted(query, query)
-    return places
-
-
-def connecting(pairs: Pairs, labels: np.ndarray) -> np.ndarray:
-    """The places of enough pairs to connect all that the pairs connect.
-
-    Targets with the same label are connected already, so a query needs a pair with only one of
-    them. ``labels`` is updated for the next chunk.
-    """
-    _, kept = np.unique(pairs.query * len(labels) + labels[pairs.target], return_index=True)
-    query, label = pairs.query[kept], labels[pairs.target[kept]]
-    merged = np.arange(len(labels))
-    np.minimum.at(merged, label, label[np.searchsorted(query, query)])
-    labels[:] = merged[labels]
-    return kept
+    if not (queries.num_rows and targets.num_rows):
+        return
+    width = max(side["vector"].field("size").to_numpy().max() for side in (queries, targets))
+    query_rows, query_cells = _with_cells(queries, width, ELSEWHERE)
+    target_rows, target_cells = _with_cells(targets, width, 1.0)
+    every_feature = max(query_rows.width, target_rows.width)
+    for cell in query_cells.keys() & target_cells.keys():
+        own_queries, own_targets = query_cells[cell], target_cells[cell]
+        block = target_rows.take(own_targets)._replace(width=every_feature)
+        block = block.keep(block.indices < width + cell)
+        for chunk, scores in _products(query_rows, own_queries, block):
+            yield Products(chunk, own_targets, scores)
+
+
+def _with_cells(
+    side: pa.RecordBatch, width: int, weight: float
+) -> tuple[SparseRows, dict[int, np.ndarray]]:
+    """The vectors with their cells as features from ``width`` on, and the tile's cells' rows."""
+    rows = SparseRows.from_arrow(side["vector"])
+    cells = side["cells"].flatten().to_numpy() // BANDS
+    counts = side["cells"].value_lengths().to_numpy()
+    ends = np.repeat(rows.offsets[1:], counts)
+    widened = SparseRows(
+        rows.offsets + offsets_of(counts),
+        np.insert(rows.indices, ends, width + cells),
+        np.insert(rows.values, ends, weight),
+        int(width + cells.max()) + 1,
+    )
+    own = np.flatnonzero(cells % side["bundles"][0].as_py() == side["bundle"][0].as_py())
+    own = own[np.argsort(cells[own], kind="stable")]
+    numbers, firsts = np.unique(cells[own], return_index=True)
+    members = np.split(np.repeat(np.arange(rows.height), counts)[own], firsts[1:])
+    return widened, dict(zip(numbers.tolist(), members, strict=True))
+
+
+def _products(
+    queries: SparseRows, chosen: np.ndarray, targets: SparseRows
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Multiply the common features as matrices, and the others through their postings."""
+    order = np.argsort(targets.indices)
+    firsts = np.flatnonzero(np.diff(targets.indices[order], prepend=-1))
+    features, holders = targets.indices[order[firsts]], np.diff(firsts, append=len(order))
+    is_common = holders > COMMON_SHARE * targets.height
+    columns, starts, counts = np.zeros((3, targets.width), np.int32)
+    columns[features] = np.cumsum(is_common) * is_common
+    starts[features], counts[features] = firsts, holders * ~is_common
+
+    def common_part(rows: SparseRows) -> np.ndarray:
+        compact = rows._replace(indices=columns[rows.indices], width=is_common.sum() + 1)
+        return compact.dense()[:, 1:]
+
+    matrix = common_part(targets).T
+    size = max(32, CHUNK_CELLS // max(matrix.shape))
+    for chunk in np.split(chosen, range(size, len(chosen), size)):
+        block = queries.take(chunk)
+        scores = common_part(block) @ matrix
+        rare = np.flatnonzero(counts[block.indices])
+        hits = counts[block.indices[rare]]
+        postings = order[spans(starts[block.indices[rare]], hits)]
+        np.add.at(
+            scores.reshape(-1),
+            np.repeat(block.owners[rare] * targets.height, hits) + targets.owners[postings],
+            np.repeat(block.values[rare], hits) * targets.values[postings],
+        )
+        yield chunk, scores

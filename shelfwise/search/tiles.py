@@ -1,113 +1,109 @@
-"""Cutting a search into tiles: pairs of a query block and a target block that fit one task.
+"""Cutting a join on cells into tiles: some queries and some targets that fit one task.
 
-A category is divided into the method's cells once that shuffles fewer copies than keeping it
-whole, which is when it is large on both sides. Either way a cell is salted into blocks of bounded
-size, so a hot cell becomes many tasks. No vector is broadcast or collected.
+A row has a ``category``, ``is_query``, a unique ``key``, a ``vector`` and its ``cells``: the
+ascending numbers ``cell * BANDS + band``. A query and a target of one category must meet if they
+share a cell in which their bands add up to less than ``BANDS``.
+
+Small cells are bundled, so that a vector travels once for all its cells in a bundle. The two sides
+of a bundle are lined up by band and salted into blocks of bounded size, and only the blocks whose
+bands can meet form tiles. So a hot cell becomes many tasks. No vector is broadcast or collected.
 """
 
 import json
 import math
+from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.functions import vectors
+from shelfwise.functions.columns import let
 from shelfwise.operators.skew import broadcast_if_small, lookup_join
-from shelfwise.scratch import checkpointed, staged
-from shelfwise.search.methods import SearchMethod
 
-TILE_KEY = ("task", "category", "cell", "tile")
+BANDS = 8
+TILE_KEY = ("task", "category", "bundle", "tile")
+
+# The weights of either side that a task holds.
+TILE_ENTRIES = 2_000_000
 
 # A row's keys and bookkeeping take about as much memory as this many weights.
 ROW_OVERHEAD = 16
-
-# Queries are not cut into blocks smaller than this just to keep idle cores busy.
-MIN_BLOCK_ENTRIES = 100_000
 MAX_TASKS = 200_000
 
 
-def _load(is_counted: Column) -> Column:
-    return F.sum(F.when(is_counted, F.col("entries") + ROW_OVERHEAD))
+def total_load() -> Column:
+    """An aggregate: the weights that the rows would shuffle with one copy for each cell."""
+    return F.sum(_row_load() * F.size("cells"))
 
 
-def category_sizes(distinct: DataFrame, method: SearchMethod) -> list[Row]:
-    """One row of totals for each category that has both queries and targets."""
-    is_query = F.col("is_query")
-    sizes = distinct.groupBy("category").agg(
-        _load(is_query).alias("queries"),
-        _load(~is_query).alias("targets"),
-        F.sum((F.col("entries") + ROW_OVERHEAD) * method.cell_count()).alias("in_cells"),
-        F.max(F.when(is_query, F.col("copies"))).alias("query_copies"),
-        F.max(F.when(~is_query, F.col("copies"))).alias("target_copies"),
-    )
-    return sizes.dropna(subset=["queries", "targets"]).collect()
-
-
-def is_divided(size: Row, method: SearchMethod) -> bool:
-    """Whether a category is better divided into cells than kept whole."""
-    shuffled_whole = 2 * size.queries * size.targets / method.tile_entries
-    return size.in_cells is not None and size.in_cells < shuffled_whole
-
-
-def tile_whole(distinct: DataFrame, sizes: list[Row], method: SearchMethod) -> DataFrame:
-    """The tiles of the given categories as one cell each, one tile to a task, costliest first."""
-    cores = distinct.sparkSession.sparkContext.defaultParallelism
-    all_work = sum(size.queries * size.targets for size in sizes)
-    grid, tiles = {}, 0
-    for size in sorted(sizes, key=lambda size: -size.queries * size.targets):
-        target_blocks = math.ceil(size.targets / method.tile_entries)
-        own_cores = cores * size.queries * size.targets / all_work
-        for_speed = min(own_cores / target_blocks, size.queries / MIN_BLOCK_ENTRIES)
-        query_blocks = math.ceil(max(size.queries / method.tile_entries, for_speed))
-        grid[size.category] = [tiles, query_blocks, target_blocks]
-        tiles += query_blocks * target_blocks
-
-    plan = F.from_json(F.lit(json.dumps(grid)), "map<string, array<bigint>>")[F.col("category")]
-    placed = distinct.where(F.col("category").isin(*grid)).withColumns(
-        {"cell": F.lit(0), "first_tile": plan[0], "query_blocks": plan[1], "target_blocks": plan[2]}
-    )
-    return _deal(placed, tiles)
-
-
-def tile_divided(
-    distinct: DataFrame, sizes: list[Row], method: SearchMethod, min_cosine: float
-) -> DataFrame:
-    """The tiles of the given categories' cells. Small tiles share a task."""
-    rows = checkpointed(distinct.where(F.col("category").isin([size.category for size in sizes])))
-    placed = rows.withColumn("cell", F.explode_outer(method.cells(rows, min_cosine)))
-    queries, targets = _load(F.col("is_query")), _load(~F.col("is_query"))
-    query_blocks, target_blocks = (F.ceil(n / method.tile_entries) for n in (queries, targets))
-    grid = staged(
-        placed.groupBy("category", "cell")
-        .agg(
-            query_blocks.alias("query_blocks"),
-            target_blocks.alias("target_blocks"),
-            (queries * target_blocks + targets * query_blocks).alias("shuffled"),
-        )
-        .dropna()
-    )
-    cells, shuffled = grid.agg(F.count("*"), F.zeroifnull(F.sum("shuffled"))).first()
-    placed = lookup_join(placed, broadcast_if_small(grid, cells), ["category", "cell"])
-    cores = distinct.sparkSession.sparkContext.defaultParallelism
-    tasks = max(2 * cores, shuffled // SearchMethod.tile_entries)
-    return _deal(placed.withColumn("first_tile", F.hash("category", "cell")), tasks)
+def _row_load() -> Column:
+    return vectors.entry_count("vector").cast("long") + ROW_OVERHEAD
 
 
-def _deal(placed: DataFrame, tasks: int) -> DataFrame:
-    """Give each vector one block of its side, and a copy for each block of the other side.
+def tile(rows: DataFrame, loads: Mapping[str, int], tile_entries: int = TILE_ENTRIES) -> DataFrame:
+    """Copy rows to their tiles. ``loads`` has the ``total_load`` of each category that takes part.
 
+    A tile's task answers for the cells that leave the remainder ``bundle`` modulo ``bundles``.
     Tiles cost time and not bytes, so they are dealt out by number and never merged by size.
     """
+    cores, total = rows.sparkSession.sparkContext.defaultParallelism, sum(loads.values())
+    bundle_load = min(tile_entries, total // cores + 1)
+    plans, all_bundles = {}, 0
+    for category, load in loads.items():
+        plans[category] = [all_bundles, max(math.ceil(load / bundle_load), 1)]
+        all_bundles = sum(plans[category])
+
+    plan = F.from_json(F.lit(json.dumps(plans)), "map<string, array<bigint>>")[F.col("category")]
+    placed = (
+        rows.where(F.col("category").isin(*plans))
+        .withColumns({"first_tile": plan[0], "bundles": plan[1]})
+        .withColumn("code", F.explode(_best_band_of_each_bundle()))
+        .withColumn("bundle", F.expr(f"code div {BANDS}"))
+        .withColumn("band", (F.col("code") % BANDS).cast("int"))
+    )
+    grid = placed.groupBy("category", "bundle").agg(_loads_before(True), _loads_before(False))
+    placed = lookup_join(placed, broadcast_if_small(grid, all_bundles, 300), ["category", "bundle"])
 
-    def blocks(count: str, is_own_side: Column) -> Column:
-        own = F.array(F.pmod(F.xxhash64("leader"), count))
-        return F.explode(F.when(is_own_side, own).otherwise(F.sequence(F.lit(0), F.col(count) - 1)))
-
-    tasks = min(max(tasks, 1), MAX_TASKS)
+    tasks = min(max(all_bundles, 1), 2 * cores + total // TILE_ENTRIES, MAX_TASKS)
     return (
-        placed.withColumn("query_block", blocks("query_blocks", F.col("is_query")))
-        .withColumn("target_block", blocks("target_blocks", ~F.col("is_query")))
-        .withColumn("tile", F.expr("first_tile + query_block * target_blocks + target_block"))
-        .withColumn("task", F.pmod("tile", tasks).cast("int"))
-        .select(*TILE_KEY, "is_query", "depth", "key", "leader", "copies", "vector")
+        placed.withColumn("query_block", _blocks(True, tile_entries))
+        .withColumn("target_block", _blocks(False, tile_entries))
+        .withColumn("tile", F.expr(f"query_block * (1 + targets[{BANDS}]) + target_block"))
+        .withColumn("task", F.pmod(F.expr("first_tile + bundle + hash(tile)"), tasks).cast("int"))
+        .select(*TILE_KEY, "bundles", *rows.drop("category").columns)
         .repartitionById(tasks, "task")
     )
+
+
+def _best_band_of_each_bundle() -> Column:
+    def firsts(codes: Column) -> Column:
+        def opens_bundle(code: Column, place: Column) -> Column:
+            return (place == 0) | (F.get(codes, place - 1) < code - code % BANDS)
+
+        return F.filter(codes, opens_bundle)
+
+    bundled = F.transform("cells", lambda code: code % (F.col("bundles") * BANDS))
+    return let(F.sort_array(bundled), firsts)
+
+
+def _side(is_query: bool) -> str:
+    return "queries" if is_query else "targets"
+
+
+def _loads_before(is_query: bool) -> Column:
+    """An aggregate: one side's load in the bands before each band, and lastly in all."""
+    load = F.when(F.col("is_query") == is_query, _row_load()).otherwise(0)
+    sums = (F.sum(F.when(F.col("band") < band, load).otherwise(0)) for band in range(BANDS + 1))
+    return F.array(*sums).alias(_side(is_query))
+
+
+def _blocks(is_query: bool, tile_entries: int) -> Column:
+    """A generator of a row's one block of its own side, or of those it must meet on the other."""
+    before, band = F.col(_side(is_query)), F.col("band")
+    place = before[band] + F.pmod(F.xxhash64("key"), before[band + 1] - before[band])
+    in_reach = before[BANDS - band]
+    return F.explode(
+        F.when(F.col("is_query") == is_query, F.array(F.floor(place / tile_entries))).when(
+            in_reach > 0, F.sequence(F.lit(0), F.floor((in_reach - 1) / tile_entries))
+        )
+    )

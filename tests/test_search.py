@@ -1,21 +1,13 @@
 """The similarity search against all pairs, with tiles so small that every split is exercised."""
 
 import numpy as np
-import pyarrow as pa
 import pytest
-from hypothesis import given, settings
-from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from shelfwise.functions.sparse import SparseRows
 from shelfwise.operators import skew
-from shelfwise.search import neighbors, scoring, tiles
-from shelfwise.search.matching import match_vectors
-from shelfwise.search.methods import (
-    ExactSearch,
-    HyperplaneSearch,
-    ProjectionSearch,
-    SignatureSearch,
-)
+from shelfwise.search import neighbors, tiles
+from shelfwise.search.matching import Index, match_vectors
+from shelfwise.search.methods import CentroidSearch, ExactSearch, ProjectionSearch, SignatureSearch
 from tests import brute_force
 from tests.builders import vector_families, vector_table
 from tests.helpers import assert_rows, rows_of, table
@@ -29,24 +21,33 @@ def sides(spark):
     return vector_table(spark, USERS), vector_table(spark, ITEMS)
 
 
-@pytest.fixture(params=["whole", "divided"])
-def small_tiles(request, monkeypatch):
-    """A tile size that cuts category A into many tiles, as one cell or as many."""
-    divide = request.param == "divided"
-    monkeypatch.setattr(tiles, "is_divided", lambda size, _: divide and size.category == "A")
-    return 600
+@pytest.fixture(params=[150, 3000])
+def small_tiles(request):
+    """Tile sizes that salt single cells into many blocks, and that bundle a few cells."""
+    return request.param
 
 
-@pytest.mark.parametrize("cutoff", [1.0, 1.35])
+@pytest.mark.parametrize("cutoff", [0.5, 1.0, 1.35])
 def test_exact_join_misses_nothing(sides, small_tiles, cutoff, monkeypatch):
     monkeypatch.setattr(neighbors, "_COPIES_PER_SALT", 7)
     found = neighbors.similarity_join(*sides, cutoff, ExactSearch(tile_entries=small_tiles))
     assert_rows(found, brute_force.close_pairs(USERS, ITEMS, cutoff))
 
 
-def test_signature_join_finds_most_pairs(sides, small_tiles):
-    method = SignatureSearch(tile_entries=small_tiles)
-    found = rows_of(neighbors.similarity_join(*sides, method=method))
+def test_the_signature_join_depends_on_the_two_vectors_alone(sides):
+    def signature(vector):
+        return set(sorted(vector, key=vector.get)[-3:])
+
+    wanted = [p for p in PAIRS if signature(USERS[p[:2]]) & signature(ITEMS[p[0], p[2]])]
+    assert len(PAIRS) / 2 < len(wanted) < len(PAIRS)
+    for tile_entries, partitions in ((100, 7), (2000, 1), (10**7, 3)):
+        method = SignatureSearch(effort=3, tile_entries=tile_entries)
+        dealt = (side.repartition(partitions) for side in sides)
+        assert_rows(neighbors.similarity_join(*dealt, method=method), wanted)
+
+
+def test_signature_join_finds_most_pairs(sides):
+    found = rows_of(neighbors.similarity_join(*sides, method=SignatureSearch()))
     assert set(found) <= set(PAIRS)
     assert len(set(found)) == len(found) >= 0.95 * len(PAIRS)
 
@@ -62,10 +63,25 @@ def test_exclusions_reach_deep_into_a_group_of_copies(spark, sides, small_tiles,
     assert_rows(found, brute_force.top(PAIRS, k=5, skip=seen))
 
 
-def test_large_categories_are_divided_by_themselves(sides, monkeypatch):
-    monkeypatch.delattr(tiles, "tile_whole")
-    found = neighbors.nearest(*sides, method=ExactSearch(tile_entries=40))
-    assert_rows(found, brute_force.top(PAIRS))
+def test_a_hot_cell_becomes_bounded_tiles_of_the_bands_that_can_meet(spark):
+    rows = spark.range(8000).select(
+        F.lit("A").alias("category"),
+        (F.col("id") < 4000).alias("is_query"),
+        F.col("id").alias("key"),
+        F.expr("named_struct('indices', array(1, 2, 3, 4))").alias("vector"),
+        F.array(F.col("id") % tiles.BANDS).alias("cells"),
+    )
+    tiled = tiles.tile(rows, {"A": 160_000}, tile_entries=5000).groupBy(*tiles.TILE_KEY)
+    sizes = [row[-2:] for row in rows_of(tiled.agg(F.count_if("is_query"), F.count("*")))]
+    assert max(both for _, both in sizes) < 1.3 * 2 * 250
+    assert 0.55 < sum(queries * (both - queries) for queries, both in sizes) / 4000**2 < 0.6
+
+
+def test_an_index_serves_several_searches(sides):
+    index = Index(sides[1], 1.0, ExactSearch(tile_entries=500))
+    for category in "AB":
+        found = neighbors.nearest_in(index, sides[0].where(F.col("category") == category))
+        assert_rows(found, brute_force.top([pair for pair in PAIRS if pair[0] == category]))
 
 
 def test_copies_are_neighbors_but_no_vector_is_its_own(sides):
@@ -106,8 +122,7 @@ def test_a_crowd_is_connected_by_few_links(spark):
     assert len(links) < len(crowd) ** 2 / 4
 
 
-def test_tuned_hyperplanes_keep_their_recall(spark, monkeypatch):
-    monkeypatch.setattr(HyperplaneSearch, "SHUFFLE_COST", 20)
+def test_few_probes_find_most_dense_neighbors_in_any_layout(spark):
     rng = np.random.default_rng(3)
     points = rng.standard_normal((60, 16)).repeat(15, axis=0) + rng.normal(0, 0.5, (900, 16))
     unusable = [None, [1.0] * 15, [0.0] * 16, [None] + [1.0] * 15, [np.nan] * 16, [np.inf] * 16]
@@ -117,30 +132,12 @@ def test_tuned_hyperplanes_keep_their_recall(spark, monkeypatch):
     pairs = brute_force.without_self(brute_force.close_pairs(vectors, vectors))
     exact = {row[1:3] for row in brute_force.top(pairs)}
 
-    found = rows_of(neighbors.dense_neighbors(embeddings, 16, max_distance=1.0))
+    def search(rows, **layout):
+        method = CentroidSearch(centres=60, probes=4, **layout)
+        return rows_of(neighbors.dense_neighbors(rows, 16, max_distance=1.0, method=method))
+
+    found = search(embeddings)
     assert {("all", a, b, distance) for a, b, _, distance in found} <= set(pairs)
-    assert 0.85 <= len(exact & {row[:2] for row in found}) / len(exact) < 1
-
-
-_WEIGHTS = st.floats(0.01, 10) | st.floats(-10, -0.01)
-_VECTORS = st.dictionaries(st.integers(0, 11), _WEIGHTS, min_size=1)
-_BLOCKS = st.lists(_VECTORS, min_size=1, max_size=30)
-
-
-@settings(max_examples=200, deadline=None, database=None)
-@given(_BLOCKS, _BLOCKS, st.floats(0.05, 0.99))
-def test_lossless_pruning_loses_nothing(queries, targets, min_cosine):
-    # Unrelated targets make the index worth using.
-    targets = targets + [{20 + number: 1.0} for number in range(150)]
-    blocks, matrices = [], []
-    for vectors in (queries, targets):
-        _, matrix = brute_force.unit_matrix({("", n): v for n, v in enumerate(vectors)}, "")
-        rows = [{"size": 200, "indices": r.nonzero()[0], "values": r[r != 0]} for r in matrix]
-        blocks.append(SparseRows.from_arrow(pa.array(rows)))
-        matrices.append(matrix[:, :200])
-    cosines, found = matrices[0] @ matrices[1].T, np.zeros((len(queries), len(targets)))
-    depths = np.full(len(queries), len(targets))
-    for pairs in scoring.close_pairs(*blocks, depths, min_cosine, scoring.lossless_pruning):
-        found[pairs.query, pairs.target] += pairs.cosine
-    is_clear = np.abs(cosines - min_cosine) > 1e-9
-    assert np.allclose(found[is_clear], np.where(cosines > min_cosine, cosines, 0)[is_clear])
+    assert 0.9 <= len(exact & {row[:2] for row in found}) / len(exact) < 1
+    assert_rows(search(embeddings.repartition(7), tile_entries=400), found)
+    assert search(embeddings.where("vec_id >= 900")) == []
