@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from shelfwise.operators import (
     co_reviews,
+    components,
     cores,
-    graph,
     interactions,
+    profiles,
     reports,
     sessions,
     sketches,
@@ -21,11 +22,13 @@ from shelfwise.operators import (
 )
 from tests import brute_force
 from tests.brute_force import grouped
-from tests.builders import RATING_SCHEMA
+from tests.builders import RATING_SCHEMA, vector_table
 from tests.helpers import assert_rows, plan_of, rows_of, table
 
 
-def test_a_best_seller_is_split_over_several_tasks(spark, configure):
+@pytest.fixture
+def best_seller(spark, configure):
+    """Rows of which three in four have one ``item_id``, in a session that splits small skews."""
     configure(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -35,12 +38,44 @@ def test_a_best_seller_is_split_over_several_tasks(spark, configure):
         }
     )
     item = F.when(F.col("id") % 4 > 0, -1).otherwise(F.col("id") % 1000)
-    rows = spark.range(80_000, numPartitions=8).withColumn("item_id", item.cast("string"))
-    counted = interactions.keep_popular_items(rows).groupBy("item_id").agg(F.sum("id"))
+    return spark.range(80_000, numPartitions=8).withColumn("item_id", item.cast("string"))
+
+
+@pytest.fixture
+def many_tasks(configure):
+    """Keep small tables in many partitions and Arrow batches, as large ones are."""
+    configure(
+        {
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+            "spark.sql.execution.arrow.maxRecordsPerBatch": "50",
+        }
+    )
+
+
+def calls_of(monkeypatch, module, name):
+    """The arguments of each call of a function, from now on."""
+    calls, original = [], getattr(module, name)
+    monkeypatch.setattr(module, name, lambda *a, **k: calls.append(a) or original(*a, **k))
+    return calls
+
+
+def test_a_best_seller_is_split_over_several_tasks(best_seller):
+    counted = interactions.keep_popular_items(best_seller).groupBy("item_id").agg(F.sum("id"))
     assert len(counted.collect()) == 251
     assert "skew=true" in plan_of(counted)
 
 
+def test_the_profile_join_splits_a_best_seller(spark, best_seller, many_tasks):
+    reviews = best_seller.where("id % 10000 < 1000").selectExpr(
+        "'A' AS category", "string(id) AS user_id", "item_id AS parent_asin", "2 AS rating"
+    )
+    items = {("A", str(item)): {item + 1: 1.5} for item in range(-1, 1000)}
+    built = profiles.user_profiles(reviews, vector_table(spark, items, "parent_asin"))
+    vectors = Counter((*row.vector.indices, *row.vector["values"]) for row in built.collect())
+    assert vectors[0, 3.0] == 6000 and vectors.total() == 8000
+    assert "skew=true" in plan_of(built)
+
+
 def test_only_small_tables_are_broadcast(spark):
     rows = spark.range(10)
     for size, join in ((10, "BroadcastHashJoin"), (10**9, "SortMergeJoin")):
@@ -65,10 +100,11 @@ def test_exact_median(spark):
     assert_rows(skew.exact_median(frame, ["key"], "value"), wanted)
 
 
-@pytest.mark.parametrize("busy_users", [1, 3, 14])
-def test_co_reviews_count_busy_users_exactly(spark, busy_users):
+@pytest.mark.parametrize("busy_users", [1, 3, 30, 70])
+def test_co_reviews_count_busy_users_exactly_without_their_pairs(spark, monkeypatch, busy_users):
+    expanded = calls_of(monkeypatch, co_reviews, "_basket_pairs")
     rng = random.Random(busy_users)
-    sizes = [rng.randrange(40, 90) for _ in range(busy_users)] + [1, 2, 3, 4] * 25
+    sizes = [rng.randrange(max(40, busy_users), 90) for _ in range(busy_users)] + [1, 2, 3, 4] * 25
     baskets = [[f"i{item}" for item in rng.sample(range(120), size)] for size in sizes]
     users = Counter(item for basket in baskets for item in basket)
     shared = Counter(pair for basket in baskets for pair in permutations(basket, 2))
@@ -81,13 +117,20 @@ def test_co_reviews_count_busy_users_exactly(spark, busy_users):
         co_reviews.co_reviewed_items(links, k=4, basket_items=8),
         [(*row[:4], shared[row[1:3]], scores[row[1:3]]) for row in best],
     )
+    ((links, _),) = expanded
+    assert links.agg(F.max("row_count")).first() == (4,)
 
 
-@pytest.mark.parametrize("final_links", [0, 10_000])
-def test_components_of_a_chain_a_hub_and_a_loop(spark, final_links):
+@pytest.mark.parametrize("broadcast_bytes", [0, skew.BROADCAST_BYTES])
+def test_components_of_a_chain_a_hub_and_a_loop(spark, many_tasks, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", broadcast_bytes)
+    steps = calls_of(monkeypatch, components, "_choose_merges")
     links = [(n, n + 1) for n in range(300)] + [(1000, n) for n in range(1001, 1400)]
     links += [(2000, 2000), (2001, 2002), (2002, 2001)]
-    labels = graph.connected_components(table(spark, links, "source int, target int"), final_links)
+    labels = components.connected_components(
+        table(spark, links, "source int, target int").repartition(8)
+    )
+    assert 2 < len(steps) < 10
     groups = grouped([row[::-1] for row in rows_of(labels)], 1).values()
     wanted = {frozenset(group) for group in brute_force.components(links).values()}
     assert {frozenset(node for (node,) in group) for group in groups} == wanted
@@ -102,15 +145,16 @@ def test_one_support_pass_is_not_the_core(spark):
     assert_rows(cores.k_core(frame, 3), [])
 
 
-def test_a_long_chain_unravels_to_its_core(spark):
+def test_a_long_chain_over_many_tasks_unravels_in_few_passes(spark, many_tasks, monkeypatch):
+    passes = calls_of(monkeypatch, cores, "_dominoes")
     core = [("u0", "i0")] * 2
     chain = [(f"u{n}", f"i{n - step}") for n in range(1, 2000) for step in (0, 1)]
-    frame = table(spark, core + chain, "user_id string, item_id string")
+    frame = table(spark, core + chain, "user_id string, item_id string").repartition(8)
     assert_rows(cores.k_core(frame, 2), core)
+    assert len(passes) == 1
 
 
-def test_the_core_does_not_depend_on_how_links_are_divided(spark, monkeypatch):
-    monkeypatch.setattr(cores, "LINKS_PER_TASK", 150)
+def test_the_core_of_a_random_graph_with_a_hub(spark):
     rng = random.Random(4)
     rows = [(str(rng.randrange(200)), str(rng.choice([0, rng.randrange(150)]))) for _ in range(800)]
     core, size = rows, None
