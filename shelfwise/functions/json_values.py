@@ -84,8 +84,32 @@ def read_members(line: Column) -> Column:
             ),
         )
 
-    entries = F.map_entries(_only_object(line, MapType(StringType(), StringType())))
-    return let(F.reverse(entries), members)
+    return let(read_map(line), members)
+
+
+def read_map(line: Column) -> Column:
+    """The line's object for ``member`` and ``other_members``; null unless it is exactly one."""
+    return F.reverse(F.map_entries(_only_object(line, MapType(StringType(), StringType()))))
+
+
+def member(latest_first: Column, name: str) -> Column:
+    """The tagged value of the last member of a ``read_map`` with exactly this name."""
+    place = F.array_position(latest_first["key"], f":{name}").cast("int")
+    return F.get(latest_first, place - 1)["value"]
+
+
+def other_members(latest_first: Column, names: Sequence[str]) -> Column:
+    """The members of a ``read_map`` with other names as a JSON object; null if there are none."""
+
+    def as_json(value: Column) -> Column:
+        listed = F.to_json(F.array(_string(value)))
+        quoted = F.substr(listed, F.lit(2), F.length(listed) - 2)
+        return F.coalesce(F.when(value.startswith(":"), quoted), as_text(value), F.lit("null"))
+
+    others = F.filter(latest_first, lambda entry: ~entry["key"].isin([f":{n}" for n in names]))
+    spelt = F.transform(others, lambda e: F.concat_ws(":", as_json(e["key"]), as_json(e["value"])))
+    text = F.concat(F.lit("{"), F.array_join(F.reverse(spelt), ","), F.lit("}"))
+    return F.when(F.size(others) > 0, text)
 
 
 def read_text_list(text: Column) -> Column:

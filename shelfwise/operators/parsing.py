@@ -5,16 +5,17 @@ columns, such as ``category`` and ``line_id``, through. No line can make them fa
 """
 
 from collections.abc import Sequence
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 from shelfwise.functions import json_values
 from shelfwise.operators.interactions import usable_ratings
 from shelfwise.operators.skew import lookup_join
 from shelfwise.operators.tables import with_costly_column
-from shelfwise.schemas import REVIEW_SCHEMA
+from shelfwise.schemas import OTHER_FIELDS, REVIEW_SCHEMA
 from shelfwise.scratch import staged
 
 LOADED = "loaded"
@@ -41,27 +42,57 @@ def classify_lines(lines: DataFrame, schema: StructType, strict: bool = True) ->
     A line is loaded if it is exactly one JSON object whose fields are absent, null or of their
     type at every depth. Without ``strict`` any object is loaded, as ``from_json`` reads it. Other
     lines are blank or rejected.
+
+    Spark and Parquet do not tell names apart by case. A field that would clash with another, or
+    with a column of ``lines``, gets a number: ``Color`` beside ``color`` becomes ``Color_2``.
     """
     line, record = F.col("raw_line"), F.col("_record")
-    parsed = json_values.read_object(line, schema.names)
+    renamed = _with_distinct_names(schema, [*lines.columns, "line_status"])
+    parsed = json_values.read_object(line, schema.names if strict else [])
     if strict:
         is_loaded = json_values.fits_schema(record, schema)
         fields = json_values.typed_fields(record, schema)
     else:
-        parsed = F.when(parsed.isNotNull(), F.from_json(line, schema))
-        is_loaded, fields = record.isNotNull(), ["_record.*"]
+        # No field is set aside for malformed lines, as a real one could have its name.
+        read = F.from_json(line, schema, {"columnNameOfCorruptRecord": ""})
+        parsed = F.when(parsed.isNotNull(), read.cast(renamed))
+        is_loaded, fields = record.isNotNull(), [record[name] for name in renamed.names]
     judged = with_costly_column(lines, "_record", parsed)
     judged = with_costly_column(judged, "line_status", _status(is_loaded))
-    passed = [name for name in lines.columns if name not in schema.names]
-    return judged.select(*passed, "line_status", *fields)
+    named = (field.alias(name) for field, name in zip(fields, renamed.names, strict=True))
+    return judged.select(*lines.columns, "line_status", *named)
+
+
+def _with_distinct_names(data_type: DataType, reserved: Sequence[str] = ()) -> DataType:
+    if isinstance(data_type, ArrayType):
+        return ArrayType(_with_distinct_names(data_type.elementType))
+    if not isinstance(data_type, StructType):
+        return data_type
+    # Of spellings that clash, the one with the most lower-case letters at the front keeps its name.
+    owners = {name.lower(): name for name in sorted(data_type.names)}
+    owners |= dict.fromkeys(name.lower() for name in reserved)
+    renamed = StructType()
+    for field in data_type:
+        name = field.name
+        if owners[name.lower()] != name:
+            name = next(f"{name}_{n}" for n in count(2) if f"{name}_{n}".lower() not in owners)
+            owners[name.lower()] = name
+        renamed.add(name, _with_distinct_names(field.dataType))
+    return renamed
 
 
 def stringify_lines(lines: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Add ``line_status`` and the named fields as text. Every single JSON object is loaded."""
+    """Add ``line_status`` and the named fields as text. Every single JSON object is loaded.
+
+    Whatever else an object holds is kept as a JSON object in ``other_fields``.
+    """
     record = F.col("_record")
-    parsed = _with_record(lines, names)
-    fields = [json_values.as_text(json_values.field(record, name)).alias(name) for name in names]
-    return parsed.select(*lines.columns, _status(record.isNotNull()).alias("line_status"), *fields)
+    return with_costly_column(lines, "_record", json_values.read_map(F.col("raw_line"))).select(
+        *lines.columns,
+        _status(record.isNotNull()).alias("line_status"),
+        *(json_values.as_text(json_values.member(record, name)).alias(name) for name in names),
+        json_values.other_members(record, names).alias(OTHER_FIELDS),
+    )
 
 
 def loaded_rows(classified: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from shelfwise.operators import parsing, profiling
 from shelfwise.operators.tables import count_by
 from shelfwise.parallel import run_each
 from shelfwise.schemas import SCHEMA_OF_KIND
+from shelfwise.scratch import checkpointed
 from shelfwise.sources import files
 from shelfwise.sources.frames import local_table, spread
 from shelfwise.sources.json_lines import read_lines
@@ -55,16 +56,20 @@ def source_categories(spark: SparkSession, source: str) -> list[str]:
 def land(lake: Lake, source: str, kind: str, categories: Sequence[str] | None = None) -> DataFrame:
     """Land the given categories of one kind, or all, in one job that replaces their old rows.
 
-    Every line that is exactly one JSON object gives a row. Missing values stay null.
+    Every line that is exactly one JSON object gives a row. Missing values stay null, and unlisted
+    fields are kept in ``other_fields``.
     """
     folders = [files.join(source, kind)]
     if categories is not None:
         folders = files.existing(lake.spark, [source_folder(source, kind, c) for c in categories])
-    lines = spread(read_lines(lake.spark, *folders))
-    rows = parsing.loaded_rows(parsing.stringify_lines(lines, SCHEMA_OF_KIND[kind].names))
+    rows = parsing.loaded_rows(_parsed_lines(lake.spark, folders, kind))
     return lake.write(Dataset(LANDED, kind), rows, categories, ROWS_PER_CHUNK)
 
 
+def _parsed_lines(spark: SparkSession, folders: Sequence[str], kind: str) -> DataFrame:
+    return parsing.stringify_lines(spread(read_lines(spark, *folders)), SCHEMA_OF_KIND[kind].names)
+
+
 def land_plan(
     spark: SparkSession, source: str, target: str, plan: DataFrame, resume: bool = False
 ) -> DataFrame:
@@ -119,13 +124,15 @@ def _land_dataset(lake: Lake, source: str, category: str, kind: str, resume: boo
     stamp = files.listing_digest(lake.spark, folder)
     if resume and lake.finished_stamp(dataset, category) == stamp:
         return Outcome(category, kind, "kept")
-    lines = read_lines(lake.spark, *files.existing(lake.spark, [folder]))
-    all_lines, filled_lines = lines.agg(F.count("*"), F.count_if(~parsing.is_blank())).first()
+    # The source is read once, as each pass over a gzip file is the work of a single task.
+    lines = _parsed_lines(lake.spark, files.existing(lake.spark, [folder]), kind)
+    lines = checkpointed(parsing.without_loaded_text(lines))
+    all_lines, blank_lines = lines.agg(F.count("*"), parsing.count_status(parsing.BLANK)).first()
     if all_lines == 0:
         raise FileNotFoundError(f"There are no source lines in {folder}.")
-    land(lake, source, kind, [category])
+    lake.write(dataset, parsing.loaded_rows(lines), [category], ROWS_PER_CHUNK)
     lake.mark_finished(dataset, category, stamp)
-    return Outcome(category, kind, "landed", filled_lines)
+    return Outcome(category, kind, "landed", all_lines - blank_lines)
 
 
 def _stored_rows(lake: Lake) -> dict[tuple[str, str], int]:
@@ -154,6 +161,11 @@ def preview_landed(lake: Lake, n: int = profiling.PREVIEW_ROWS) -> DataFrame:
             return []
         return [(kind, category, number, record) for number, (record,) in enumerate(records, 1)]
 
-    addresses = [(k, c) for k in SCHEMA_OF_KIND for c in lake.categories(Dataset(LANDED, k))]
+    addresses = []
+    for kind in SCHEMA_OF_KIND:
+        try:
+            addresses += [(kind, category) for category in lake.categories(Dataset(LANDED, kind))]
+        except Exception as error:
+            logger.error("Could not read the categories of %s: %s", kind, error)
     rows = [row for rows in run_each(lake.spark, first_records, addresses) for row in rows]
     return local_table(lake.spark, rows, "kind string, category string, row_no int, record string")

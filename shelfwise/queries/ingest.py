@@ -7,7 +7,7 @@ from shelfwise.operators import parsing, tables
 from shelfwise.parallel import run_each
 from shelfwise.plans import conversion, landing
 from shelfwise.queries.inputs import LANDED_TABLES, LINE_TABLES, Inputs
-from shelfwise.schemas import ITEM_SCHEMA, META, REVIEW, REVIEW_COLUMNS, REVIEW_SCHEMA
+from shelfwise.schemas import ITEM_SCHEMA, META, OTHER_FIELDS, REVIEW, REVIEW_COLUMNS, REVIEW_SCHEMA
 from shelfwise.sources import json_lines, lake, parquet
 from shelfwise.sources.lake import LANDED, Dataset, Lake
 
@@ -21,11 +21,12 @@ def land_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _land_kind(data: Inputs, kind: str) -> DataFrame:
-    return landing.land(Lake(data.spark, data.output("lake")), data.delivery(kind), kind)
+    landed = landing.land(Lake(data.spark, data.output("lake")), data.delivery(kind), kind)
+    return landed.drop(OTHER_FIELDS)
 
 
 def land_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land all review lines as all-text Parquet, and return the stored rows."""
+    """Land all review lines as all-text Parquet, and return their listed fields as stored."""
     return _land_kind(Inputs(spark, data_dir), REVIEW)
 
 

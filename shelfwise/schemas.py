@@ -19,6 +19,9 @@ ITEM_KEY = ("category", "parent_asin")
 USER_KEY = ("category", "user_id")
 PAIR_KEY = ("category", "user_id", "parent_asin")
 
+# The landed column that holds, as a JSON object, the fields that the layouts below do not list.
+OTHER_FIELDS = "other_fields"
+
 # Words that older landings wrote in place of a missing value.
 PLACEHOLDERS = ("None", "nan")
 

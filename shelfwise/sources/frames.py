@@ -27,10 +27,14 @@ def spread(scan: DataFrame) -> DataFrame:
     A gzip file or a Parquet row group is read by one task, which would then do all the parsing or
     tokenising that follows. A scan that splits well is left alone and pays for no shuffle.
     """
-    spark, paths = scan.sparkSession, scan.inputFiles()
+    spark = scan.sparkSession
     cores = spark.sparkContext.defaultParallelism
+    # The files are counted in the JVM, so that a long listing is never fetched.
+    if len(scan._jdf.inputFiles()) >= 4 * cores:
+        return scan
+    paths = scan.inputFiles()
     if any(path.endswith(".gz") for path in paths):
-        return scan.repartition(cores) if len(paths) < 4 * cores else scan
+        return scan.repartition(cores)
     if 2 * len(paths) >= cores or sum(files.size(spark, path) for path in paths) < MIN_SPREAD_BYTES:
         return scan
     if not all(path.endswith(".parquet") for path in paths):

@@ -13,6 +13,7 @@ from shelfwise.schemas import ITEM_SCHEMA
 from shelfwise.sources.frames import local_table, spread
 
 LINE_SCHEMA = "category string, raw_line string"
+FILES_PER_BATCH = 1000
 
 
 def _with_category(scan: DataFrame) -> DataFrame:
@@ -29,9 +30,12 @@ def read_lines(spark: SparkSession, *paths: str) -> DataFrame:
     return _with_category(spark.read.text(list(paths), recursiveFileLookup=True))
 
 
-def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of ``read_lines`` as a stream, file by file as they arrive."""
-    return _with_category(spark.readStream.text(folder, recursiveFileLookup=True))
+def stream_lines(
+    spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
+    """The lines of ``read_lines`` as a stream, which works off a backlog in several batches."""
+    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    return _with_category(reader.text(folder, recursiveFileLookup=True))
 
 
 def write_lines(lines: DataFrame, folder: str, compression: str = "none") -> None:
@@ -43,9 +47,14 @@ def write_lines(lines: DataFrame, folder: str, compression: str = "none") -> Non
 def infer_schema(spark: SparkSession, path: str) -> StructType:
     """The nested schema that covers all well-formed lines, found in a pass of its own.
 
-    A table needs a column, so a delivery without any field gets just the item key.
+    JSON names are case-sensitive, so the pass runs in a session of its own that says so. A table
+    needs a column, so a delivery without any field gets just the item key.
     """
-    reader = spark.read.options(recursiveFileLookup=True, mode="DROPMALFORMED")
+    exact = spark.newSession()
+    for option, value in spark.conf.getAll.items() - exact.conf.getAll.items():
+        exact.conf.set(option, value)
+    exact.conf.set("spark.sql.caseSensitive", "true")
+    reader = exact.read.options(recursiveFileLookup=True, mode="DROPMALFORMED")
     fields = reader.json(path).schema.fields if read_lines(spark, path).inputFiles() else []
     return StructType(fields or [ITEM_SCHEMA["parent_asin"]])
 

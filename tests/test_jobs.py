@@ -1,12 +1,15 @@
 """Batch jobs on made-up files: failures, reruns, restarts and the command line."""
 
 import gzip
+import json
+from pathlib import Path
 
 import pytest
 
 from shelfwise import cli
 from shelfwise.operators import cleaning
 from shelfwise.plans import chain, conversion, landing, stages, updates
+from shelfwise.queries import ingest
 from shelfwise.schemas import ITEM_KEY, ITEM_SCHEMA, USER_KEY
 from shelfwise.sources.lake import LANDED_REVIEWS, RECOMMENDATIONS, Lake
 from shelfwise.sources.versioned import VersionedTable
@@ -89,6 +92,50 @@ def test_an_unreadable_dataset_does_not_stop_the_preview(spark, land, target, ca
     assert "Could not read review of Toys" in caplog.text
 
 
+def test_an_unreadable_table_does_not_stop_the_preview(spark, data_dir, tmp_path, caplog):
+    (tmp_path / "landed_reviews.parquet").write_text("damaged for the test")
+    (tmp_path / "landed_items.parquet").symlink_to(Path(data_dir, "landed_items.parquet"))
+    shown = ingest.preview_landed(spark, str(tmp_path))
+    assert_rows(shown, ingest.preview_landed(spark, data_dir).where("kind = 'meta'"))
+    assert not shown.isEmpty() and "Could not read the categories of review" in caplog.text
+
+
+def test_landing_keeps_the_unlisted_fields(spark, tmp_path, target):
+    unlisted = {"locale": 'd"e\n', "subtitle": None, "Title": [1.5, {"a:": "7:"}]}
+    unlisted |= {"é\\": True, "": 3}
+    deliver(tmp_path, "meta", "Toys", [item_line("i1", "kite", **unlisted), item_line("i2", "top")])
+    landed = landing.land(Lake(spark, target), str(tmp_path), "meta")
+    others = dict(rows_of(landed.select("title", "other_fields")))
+    assert json.loads(others["kite"]) == unlisted and others["top"] is None
+
+
+@pytest.mark.parametrize(
+    ("records", "wanted"),
+    [
+        (
+            [{"details": {"Color": "red"}}, {"details": {"color": "blue"}}],
+            [{"details": {"Color_2": "red"}}, {"details": {"color": "blue"}}],
+        ),
+        (
+            [{"title": "a", "Title": 1, "title_2": "b"}, {"TITLE": [{"a.b": 1, "A.b": 2}]}],
+            [{"title": "a", "Title_4": 1, "title_2": "b"}, {"TITLE_3": [{"a.b": 1, "A.b_2": 2}]}],
+        ),
+        (
+            [{"category": "Saws", "raw_line": 1}, {"line_status": 2, "_corrupt_record": 3}],
+            [{"category_2": "Saws", "raw_line_2": 1}, {"line_status_2": 2, "_corrupt_record": 3}],
+        ),
+    ],
+)
+def test_inference_keeps_fields_whose_names_clash(spark, tmp_path, target, records, wanted):
+    source = str(deliver(tmp_path, "meta", "Toys", map(json.dumps, records)).parent)
+    converted = conversion.convert_lines(spark, source, target)
+    stored = [json.loads(row) for (row,) in converted.selectExpr("to_json(struct(*))").collect()]
+    assert len(stored) == 2 and all({"category": "Toys", **row} in stored for row in wanted)
+    assert_rows(conversion.reconcile_counts(spark, source, target), [("Toys", 2, 2, 0, 0, 0, True)])
+    assert spark.conf.get("spark.sql.caseSensitive") == "false"
+    assert spark.getActiveSession()._jsparkSession.equals(spark._jsparkSession)
+
+
 def test_conversion_accounts_for_every_line(spark, tmp_path, target):
     bad = ['{"title": "cut', item_line("i3", "pen", price="from 14.50")]
     deliver(tmp_path, "meta", "Toys", [item_line("i1", "kite"), *bad, " ", item_line("i2", "ball")])

@@ -84,7 +84,7 @@ def test_damaged_lines_are_judged_as_python_judges_them(spark):
             return None
 
     landed = parsing.stringify_lines(lines_of(spark, lines), ["v"])
-    for _, _, line, status, value in rows_of(landed):
+    for _, _, line, status, value in rows_of(landed.drop("other_fields")):
         assert (status == "loaded") == isinstance(parse(line), dict), line
         if status == "loaded" and isinstance(parse(line).get("v"), list):
             assert parse(value) == parse(line)["v"], line
