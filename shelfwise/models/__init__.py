@@ -1 +1,4 @@
 """Learned models. Training and scoring both run on Spark."""
+
+# MLlib insists on a limit of rounds. With this one its solvers end by their tolerance alone.
+UNTIL_SETTLED = 2**31 - 1

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions import vectors
 from shelfwise.functions.sampling import SEED
+from shelfwise.models import UNTIL_SETTLED
 from shelfwise.operators.skew import lookup_join
 from shelfwise.operators.vectors import l2_normalize, nonzero, pair_dots, scale_vectors, sum_vectors
 from shelfwise.parallel import run_each
@@ -16,16 +17,22 @@ from shelfwise.sources import files
 from shelfwise.sources.parquet import write_parquet
 
 CLUSTERS = 20
+TOLERANCE = 5e-3
 _CLUSTER_KEY = ("category", "cluster")
 
 
 def cluster_vectors(
-    rows: DataFrame, centres_path: str, k: int = CLUSTERS, seed: int = SEED
+    rows: DataFrame,
+    centres_path: str,
+    k: int = CLUSTERS,
+    seed: int = SEED,
+    tolerance: float = TOLERANCE,
 ) -> DataFrame:
     """Replace each non-zero ``vector`` by its ``cluster`` and its ``distance`` to the mean.
 
     Copies of a vector are fitted as one weighted point, so they share a cluster and each counts.
-    The means are stored by category at ``centres_path``.
+    Fitting goes on until no centre moves by more than ``tolerance``. The means are stored by
+    category at ``centres_path``.
     """
     members = checkpointed(
         l2_normalize(nonzero(rows)).withColumn("key", vectors.fingerprint("vector", "category"))
@@ -33,7 +40,7 @@ def cluster_vectors(
     points = members.groupBy("category", "key").agg(
         F.count("*").alias("copies"), F.first("vector").alias("vector")
     )
-    assigned = staged(_assign(points, k, seed))
+    assigned = staged(_assign(points, k, seed, tolerance))
 
     sizes = assigned.groupBy(*_CLUSTER_KEY).agg(F.sum("copies").alias("size"))
     sums = sum_vectors(scale_vectors(assigned, "copies"), _CLUSTER_KEY)
@@ -49,7 +56,7 @@ def cluster_vectors(
     return lookup_join(members.drop("vector"), distances, ["key"]).drop("key")
 
 
-def _assign(points: DataFrame, k: int, seed: int) -> DataFrame:
+def _assign(points: DataFrame, k: int, seed: int, tolerance: float) -> DataFrame:
     """Fit the categories side by side, each reading only its own files."""
     spark = points.sparkSession
     folder = scratch_folder(spark, "points")
@@ -58,7 +65,8 @@ def _assign(points: DataFrame, k: int, seed: int) -> DataFrame:
 
     def fit(category: str) -> DataFrame:
         own = points.where(F.col("category") == category)
-        kmeans = KMeans(k=k, seed=seed, maxIter=15, weightCol="copies", predictionCol="cluster")
+        kmeans = KMeans(k=k, seed=seed, weightCol="copies", predictionCol="cluster")
+        kmeans.setTol(tolerance).setMaxIter(UNTIL_SETTLED)
         # The block solver fails when it finds fewer than k starting points.
         return kmeans.setSolver("row").fit(own).transform(own)
 

@@ -27,9 +27,11 @@ def recommend_from_neighbors(
     return top_k(offers, USER_KEY, [F.col("score").desc(), "parent_asin"], k)
 
 
-def recommend_collaborative(links: DataFrame, target: str, k: int = LIST_LENGTH) -> DataFrame:
-    """Fit item neighbours to distinct user-item links, and store them and each user's list."""
-    neighbors = co_reviewed_items(links, NEIGHBORS_PER_ITEM)
+def recommend_collaborative(
+    links: DataFrame, target: str, k: int = LIST_LENGTH, per_item: int = NEIGHBORS_PER_ITEM
+) -> DataFrame:
+    """Fit ``per_item`` neighbours to distinct user-item links; store them and each user's list."""
+    neighbors = co_reviewed_items(links, per_item)
     neighbors = write_parquet(neighbors, files.join(target, "neighbors"))
     ranked = recommend_from_neighbors(links, neighbors, k)
     fields = {"item": "parent_asin", "score": "score"}

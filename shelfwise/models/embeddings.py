@@ -2,82 +2,96 @@
 
 The leading singular directions come from randomised subspace iteration (Halko, Martinsson and
 Tropp, 2011). Each pass is one Spark job. Only the basis, whose size is fixed by the vector width,
-leaves the executors.
+leaves the executors. A stored model is each category's word weights and basis.
 """
 
-from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions import vectors
 from shelfwise.functions.sampling import SEED
-from shelfwise.functions.sparse import SparseRows, matrix_to_arrow
-from shelfwise.operators.tfidf import NUM_FEATURES
+from shelfwise.functions.sparse import SparseRows
+from shelfwise.models import matrices
+from shelfwise.operators import tfidf
 from shelfwise.operators.vectors import l2_normalize, nonzero
 from shelfwise.parallel import run_each
-from shelfwise.scratch import scratch_folder
-from shelfwise.sources import files
+from shelfwise.scratch import checkpointed, scratch_folder
+from shelfwise.sources.lake import Dataset, Lake
 from shelfwise.sources.parquet import write_parquet
 
 DIMENSIONS = 64
 PASSES = 2
 
+WEIGHTS = Dataset("model", "idf")
+BASES = Dataset("model", "basis")
 
-def item_embeddings(
-    item_vectors: DataFrame,
+
+def learn_embeddings(
+    items: DataFrame,
+    model_path: str,
     dimensions: int = DIMENSIONS,
-    width: int = NUM_FEATURES,
+    passes: int = PASSES,
+    width: int = tfidf.NUM_FEATURES,
     seed: int = SEED,
 ) -> DataFrame:
-    """Replace each non-zero ``vector`` by an ``embedding`` of length 1.
+    """Fit and store a model, and give each clean item with a weighted word its ``embedding``.
 
-    Embeddings of one category can be summed into profiles and searched with ``dense_neighbors``.
+    Embeddings have length 1. Those of one category can be summed into profiles and searched with
+    ``dense_neighbors``. More ``passes`` over all items bring the basis nearer to the best one.
     """
-    spark = item_vectors.sparkSession
-    folder = scratch_folder(spark, "unit-vectors")
-    units = write_parquet(l2_normalize(nonzero(item_vectors)), folder, partition_by=["category"])
+    model = Lake(items.sparkSession, model_path)
+    frequencies = _frequencies(items, width)
+    units = _unit_vectors(frequencies, model.write(WEIGHTS, tfidf.fit_idf(frequencies)))
 
-    def embed(category: str) -> DataFrame:
+    def fit(category: str) -> tuple[str, np.ndarray]:
         own = units.where(F.col("category") == category)
-        basis = fit_basis(own, dimensions, width, seed)
-        return own.withColumn("embedding", vectors.project("vector", basis))
+        basis = fit_basis(own, dimensions, passes, width, seed)
+        rows = matrices.to_table(model.spark, basis).withColumn("category", F.lit(category))
+        model.write(BASES, rows, [category])
+        return category, basis
 
-    embedded = run_each(spark, embed, files.partition_values(spark, folder, "category"))
-    nothing = units.limit(0).withColumn("embedding", F.col("vector.values"))
-    scaled = vectors.unit(vectors.from_array("embedding"))["values"].cast("array<float>")
-    return reduce(DataFrame.union, embedded, nothing).withColumn("embedding", scaled).drop("vector")
+    return _project(units, dict(run_each(model.spark, fit, model.categories(WEIGHTS))))
 
 
-def fit_basis(rows: DataFrame, dimensions: int, width: int, seed: int = SEED) -> np.ndarray:
+def embed_items(items: DataFrame, model_path: str) -> DataFrame:
+    """Embed further clean items with a stored model. Categories that it lacks give no rows."""
+    model = Lake(items.sparkSession, model_path)
+    bases = {c: matrices.from_table(model.read(BASES, [c])) for c in model.categories(WEIGHTS)}
+    width = next((basis.shape[1] for basis in bases.values()), tfidf.NUM_FEATURES)
+    return _project(_unit_vectors(_frequencies(items, width), model.read(WEIGHTS)), bases)
+
+
+def fit_basis(rows: DataFrame, dimensions: int, passes: int, width: int, seed: int) -> np.ndarray:
     """Orthonormal directions, one per row, along which the vectors have most of their length."""
+
+    def times_gram_matrix(block: SparseRows) -> np.ndarray:
+        pulls = (block.values * np.repeat(s, block.lengths) for s in block.projected(basis).T)
+        return np.array([np.bincount(block.indices, pull, width) for pull in pulls])
+
     basis = np.random.default_rng(seed).standard_normal((dimensions, width))
-    for _ in range(PASSES):
-        basis = np.ascontiguousarray(np.linalg.qr(_times_gram_matrix(rows, basis).T).Q.T)
+    for _ in range(passes):
+        product = matrices.sum_over_vectors(rows, times_gram_matrix, basis.shape)
+        basis = np.ascontiguousarray(np.linalg.qr(product.T).Q.T)
     return basis
 
 
-def _times_gram_matrix(rows: DataFrame, basis: np.ndarray) -> np.ndarray:
-    """``basis @ A.T @ A`` for the matrix A of all vectors, added up by task and then by row."""
+def _frequencies(items: DataFrame, width: int) -> DataFrame:
+    return checkpointed(tfidf.term_frequencies(tfidf.item_documents(items), width))
+
 
-    def by_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        product = np.zeros_like(basis)
-        for batch in batches:
-            block = SparseRows.from_arrow(batch["vector"])
-            for row, scores in zip(product, block.projected(basis).T, strict=True):
-                pulls = block.values * np.repeat(scores, block.lengths)
-                row += np.bincount(block.indices, pulls, len(row))
-        yield pa.record_batch({"row": np.arange(len(basis)), "sums": matrix_to_arrow(product)})
+def _unit_vectors(frequencies: DataFrame, weights: DataFrame) -> DataFrame:
+    units = l2_normalize(nonzero(tfidf.vectorize(frequencies, weights)))
+    return write_parquet(units, scratch_folder(units.sparkSession, "units"), ["category"])
 
-    def by_row(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = (batch["sums"].flatten().to_numpy().reshape(len(batch), -1) for batch in batches)
-        total = sum(part.sum(axis=0, keepdims=True) for part in parts)
-        yield pa.record_batch({"row": list(key), "sums": matrix_to_arrow(total)})
 
-    schema = "row bigint, sums array<double>"
-    partial = rows.select("vector").mapInArrow(by_task, schema)
-    product = partial.groupBy("row").applyInArrow(by_row, schema).toArrow().sort_by("row")
-    return product["sums"].combine_chunks().flatten().to_numpy().reshape(basis.shape)
+def _project(units: DataFrame, bases: dict[str, np.ndarray]) -> DataFrame:
+    embedded = []
+    for category, basis in bases.items():
+        own = units.where(F.col("category") == category)
+        embedded.append(own.withColumn("embedding", vectors.project("vector", basis)))
+    nothing = units.limit(0).withColumn("embedding", F.col("vector.values"))
+    scaled = vectors.unit(vectors.from_array("embedding"))["values"].cast("array<float>")
+    return reduce(DataFrame.union, embedded, nothing).withColumn("embedding", scaled).drop("vector")

@@ -1,7 +1,8 @@
 """Filling gaps and spotting contradictions with MLlib models on hashed words.
 
 Each job sets aside the rows whose key falls into the standard sample, learns from the other
-labelled rows, stores its model, and predicts for the rows set aside and the unlabelled ones.
+labelled rows, stores its model, and predicts for the rows set aside and the unlabelled ones. Words
+are hashed to ``width`` features, and regressions pay ``penalty`` times their squared weights.
 """
 
 from pyspark.ml import Estimator, Pipeline, Transformer
@@ -13,22 +14,24 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.sampling import in_sample
 from shelfwise.functions.text import combine_text, plain_words
+from shelfwise.models import UNTIL_SETTLED
 from shelfwise.models.biases import MAX_STARS, MIN_STARS, within_stars
 from shelfwise.operators.reports import lowest_price
 from shelfwise.scratch import checkpointed
 
 HASHED_WORDS = 2**16
+PENALTY = 3.0
 
 
-def _hashing(output: str = "features") -> HashingTF:
-    return HashingTF(inputCol="tokens", outputCol=output, numFeatures=HASHED_WORDS, binary=True)
+def _hashing(width: int, output: str = "features") -> HashingTF:
+    return HashingTF(inputCol="tokens", outputCol=output, numFeatures=width, binary=True)
 
 
 def _ridge(penalty: float, rows: int) -> LinearRegression:
     """Least squares with ``penalty`` times the squared weights, however many rows there are."""
     return LinearRegression(
-        labelCol="target", regParam=penalty / rows, standardization=False, maxIter=30, tol=1e-4
-    )
+        labelCol="target", regParam=penalty / rows, standardization=False, tol=1e-3
+    ).setMaxIter(UNTIL_SETTLED)
 
 
 def _fit_and_store(
@@ -40,28 +43,29 @@ def _fit_and_store(
 
 
 def _listings(items: DataFrame, tokens: Column, label: Column) -> tuple[DataFrame, DataFrame]:
-    """One row per item, with the tokens of its fullest listing: for training, and for the rest."""
-    fullest = F.max(F.struct(F.size("tokens"), "tokens"))["tokens"]
+    """One row per item, with the tokens of all its listings: for training, and for the rest."""
     listings = checkpointed(
         items.where(F.col("parent_asin").isNotNull())
-        .withColumn("tokens", tokens)
+        .withColumn("token", F.explode_outer(F.array_distinct(tokens)))
         .groupBy("parent_asin")
-        .agg(label.alias("label"), fullest.alias("tokens"))
+        .agg(label.alias("label"), F.collect_set("token").alias("tokens"))
         .withColumn("trains", F.col("label").isNotNull() & ~in_sample("parent_asin"))
     )
     return listings.where("trains"), listings.where("NOT trains")
 
 
-def predict_main_category(items: DataFrame, model_path: str) -> DataFrame:
+def predict_main_category(
+    items: DataFrame, model_path: str, width: int = HASHED_WORDS
+) -> DataFrame:
     """Predict an item's main category from title, features and description, by naive Bayes."""
     words = plain_words(combine_text("title", "features", "description"))
     label = F.min(F.nullif("main_category", F.lit("")))
-    training, rest = _listings(items, F.array_distinct(words), label)
+    training, rest = _listings(items, words, label)
     if training.isEmpty():
         return rest.select("parent_asin", "label", F.lit(None).cast("string").alias("prediction"))
     indexer = StringIndexer(inputCol="label", outputCol="target").fit(training)
     steps = [
-        _hashing(),
+        _hashing(width),
         # The complement form (Rennie et al., ICML 2003) does not favour the large categories.
         NaiveBayes(
             modelType="complement", smoothing=0.02, labelCol="target", predictionCol="choice"
@@ -72,7 +76,9 @@ def predict_main_category(items: DataFrame, model_path: str) -> DataFrame:
     return model.transform(rest).select("parent_asin", "label", "prediction")
 
 
-def predict_price(items: DataFrame, model_path: str) -> DataFrame:
+def predict_price(
+    items: DataFrame, model_path: str, width: int = HASHED_WORDS, penalty: float = PENALTY
+) -> DataFrame:
     """Predict a price from section, seller, maker and title, by ridge regression on its log."""
 
     def marked(mark: str, values: Column) -> Column:
@@ -90,12 +96,15 @@ def predict_price(items: DataFrame, model_path: str) -> DataFrame:
     prediction = F.lit(None).cast("double")
     if size := training.count():
         training = training.withColumn("target", F.ln("label"))
-        rest = _fit_and_store([_hashing(), _ridge(3.0, size)], training, model_path).transform(rest)
+        steps = [_hashing(width), _ridge(penalty, size)]
+        rest = _fit_and_store(steps, training, model_path).transform(rest)
         prediction = F.exp("prediction")
     return rest.select("parent_asin", F.col("label").alias("price"), prediction.alias("prediction"))
 
 
-def predict_rating_from_text(reviews: DataFrame, model_path: str) -> DataFrame:
+def predict_rating_from_text(
+    reviews: DataFrame, model_path: str, width: int = HASHED_WORDS, penalty: float = PENALTY
+) -> DataFrame:
     """Add to the sampled users' reviews the stars that their words suggest, as ``prediction``."""
     words = reviews.withColumn("tokens", plain_words(combine_text("title", "text")))
     tested = words.where(in_sample("user_id"))
@@ -108,7 +117,7 @@ def predict_rating_from_text(reviews: DataFrame, model_path: str) -> DataFrame:
     prediction = F.lit((MIN_STARS + MAX_STARS) / 2)
     if size := training.count():
         scaling = Normalizer(inputCol="present", outputCol="features")
-        steps = [_hashing("present"), scaling, _ridge(3.0, size)]
+        steps = [_hashing(width, "present"), scaling, _ridge(penalty, size)]
         tested = _fit_and_store(steps, training, model_path).transform(tested)
         prediction = within_stars(F.col("prediction"))
     return tested.select(*reviews.columns, prediction.alias("prediction"))

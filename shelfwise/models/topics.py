@@ -1,82 +1,165 @@
-"""Topics of the catalogue's text, by online latent Dirichlet allocation."""
+"""Topics of the catalogue's text, by latent Dirichlet allocation (Blei, Ng and Jordan, 2003).
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.functions import vector_to_array
+MLlib's online solver draws its items at random and keeps a vocabulary that has to be cut. This is
+batch variational inference on hashed words instead: every pass reads every word of every item, and
+the model's size is fixed by the number of topics and of features.
+"""
+
+import math
+from dataclasses import dataclass
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions import text, vectors
 from shelfwise.functions.sampling import SEED
-from shelfwise.operators.vectors import nonzero, sum_vectors
+from shelfwise.functions.sparse import SparseRows, matrix_to_arrow
+from shelfwise.models import matrices
+from shelfwise.operators.ranking import collect_ranked, top_k
+from shelfwise.operators.tfidf import term_frequencies
+from shelfwise.operators.vectors import sum_vectors
 from shelfwise.schemas import ITEM_KEY
 from shelfwise.scratch import checkpointed
-from shelfwise.sources.frames import local_table
+from shelfwise.sources.parquet import read_parquet, write_parquet
+
+# An item's mixture has settled when no topic gains or loses this many words in a step.
+SETTLED_WORDS = 0.1
+
 
-TOPICS = 20
-VOCABULARY_SIZE = 20_000
-TOP_WORDS = 8
-MIN_SHARE = 0.05
+@dataclass(frozen=True)
+class TopicSettings:
+    """``k`` topics over ``width`` hashed features, each described by its ``top_words``.
 
-# Words in more than this share of the listings describe no topic.
-MAX_DOCUMENT_SHARE = 0.5
+    Training ends when a pass raises the mean log-likelihood of a word by less than ``tolerance``.
+    Apart from stop words, no word is left out unless it has fewer than ``min_word_length``
+    characters, or its feature occurs in more than ``max_item_share`` of the items.
+    """
+
+    k: int = 20
+    width: int = 2**15
+    top_words: int = 8
+    tolerance: float = 0.02
+    min_word_length: int = 1
+    max_item_share: float = 1.0
+    seed: int = SEED
 
-# Online training sees every item this many times, in this many mini-batches in all.
-EPOCHS, MINI_BATCHES = 4, 20
 
-_RESULT_SCHEMA = (
-    "category string, parent_asin string, topic int, share double, top_words array<string>"
-)
+def item_topics(
+    items: DataFrame, model_path: str, settings: TopicSettings = TopicSettings()
+) -> DataFrame:
+    """Fit and store topics, and describe the clean items by them as ``describe_items`` does."""
+    documents = checkpointed(_documents(items, settings))
+    bags = checkpointed(_bags(documents, settings))
+    topics = matrices.to_table(items.sparkSession, _fit(bags, settings))
+    write_parquet(topics.join(_top_words(documents, topics, settings), "row", "left"), model_path)
+    return _mixtures(bags, model_path)
 
 
-def item_topics(items: DataFrame, k: int = TOPICS, seed: int = SEED) -> DataFrame:
-    """Each clean item's mixture of topics, and each topic's leading words.
+def describe_items(
+    items: DataFrame, model_path: str, settings: TopicSettings = TopicSettings()
+) -> DataFrame:
+    """Each item's ``share`` of every ``topic`` of a stored model, and the topic's ``top_words``.
 
-    An item has a row for every topic with a ``share`` of about ``MIN_SHARE`` or more, and these are
-    scaled to add up to 1. Items without a word of the vocabulary have no rows.
+    All listings of an item count. Its shares add up to 1, and are equal if it has no words.
     """
-    spark = items.sparkSession
+    return _mixtures(_bags(_documents(items, settings), settings), model_path)
+
+
+def _documents(items: DataFrame, settings: TopicSettings) -> DataFrame:
     words = text.remove_stop_words(text.plain_words("combined_text"))
-    words = F.filter(words, lambda word: F.length(word) > 2)
-    documents = checkpointed(items.select(*ITEM_KEY, words.alias("words")))
-    counter = CountVectorizer(
-        inputCol="words",
-        outputCol="counts",
-        vocabSize=VOCABULARY_SIZE,
-        minDF=0.0,
-        maxDF=MAX_DOCUMENT_SHARE,
-    ).fit(documents)
-    counts = counter.transform(documents).withColumn("vector", vectors.from_ml_vector("counts"))
-    features = vectors.to_ml_vector("vector").alias("features")
-    bags = checkpointed(nonzero(sum_vectors(counts, ITEM_KEY)).select(*ITEM_KEY, features))
-    if bags.isEmpty():
-        return local_table(spark, [], _RESULT_SCHEMA)
-
-    model = LDA(
-        k=k,
-        seed=seed,
-        maxIter=MINI_BATCHES,
-        subsamplingRate=EPOCHS / MINI_BATCHES,
-        learningOffset=1.0,
-        optimizeDocConcentration=False,
-    ).fit(bags)
-    vocabulary = counter.vocabulary
-    leading = [
-        (topic.topic, [vocabulary[index] for index in topic.termIndices])
-        for topic in model.describeTopics(TOP_WORDS).collect()
-    ]
-    # One row for each of the k topics.
-    names = F.broadcast(local_table(spark, leading, "topic int, top_words array<string>"))
-
-    # The largest of k shares is at least 1 / k, so every item keeps a topic.
-    least = min(MIN_SHARE, 0.99 / k)
-    large = F.filter("mixture", lambda share: share >= least)
-    return (
-        model.transform(bags)
-        .withColumn("mixture", vector_to_array("topicDistribution"))
-        .withColumn("kept", F.aggregate(large, F.lit(0.0), lambda total, share: total + share))
-        .select(*ITEM_KEY, "kept", F.posexplode_outer("mixture").alias("topic", "share"))
-        .where(F.col("share") >= least)
-        .join(names, "topic")
-        .select(*ITEM_KEY, "topic", (F.col("share") / F.col("kept")).alias("share"), "top_words")
+    words = F.filter(words, lambda word: F.length(word) >= settings.min_word_length)
+    return items.select(*ITEM_KEY, words.alias("tokens"))
+
+
+def _counted(documents: DataFrame, settings: TopicSettings) -> DataFrame:
+    counts = term_frequencies(documents, settings.width)
+    return counts.withColumn("vector", vectors.from_ml_vector("counts"))
+
+
+def _bags(documents: DataFrame, settings: TopicSettings) -> DataFrame:
+    return sum_vectors(_counted(documents, settings), ITEM_KEY)
+
+
+def _fit(bags: DataFrame, settings: TopicSettings) -> np.ndarray:
+    """The expected count of each feature in each topic, with its prior; 0 if it is left out."""
+
+    def holding(block: SparseRows) -> np.ndarray:
+        return np.bincount(block.indices, minlength=settings.width)
+
+    def accounted_for(block: SparseRows) -> np.ndarray:
+        return _infer(block, chances)[1]
+
+    holders = matrices.sum_over_vectors(bags, holding, (1, settings.width))
+    is_used = (holders > 0) & (holders <= settings.max_item_share * bags.count())
+    counts = np.random.default_rng(settings.seed).gamma(100, 0.01, (settings.k, settings.width))
+    counts, likelihood = counts * is_used, -math.inf
+    while is_used.any():
+        chances = _word_chances(counts)
+        found = matrices.sum_over_vectors(bags, accounted_for, counts.shape)
+        counts, before = (found + 1 / settings.k) * is_used, likelihood
+        shares = np.where(is_used, counts / counts.sum(axis=1, keepdims=True), 1)
+        likelihood = (found * np.log(shares)).sum() / found.sum()
+        if likelihood - before < settings.tolerance:
+            break
+    return counts
+
+
+def _exp_digamma(values: np.ndarray) -> np.ndarray:
+    """By three steps of digamma's recurrence, and its asymptotic form from there."""
+    steps = 1 / values + 1 / (values + 1) + 1 / (values + 2)
+    return (values + 2.5 + 1 / (24 * values + 60)) * np.exp(-steps)
+
+
+def _word_chances(counts: np.ndarray) -> np.ndarray:
+    """One row for each feature: its weight in each topic."""
+    floored = np.maximum(counts, 1e-300)
+    return (_exp_digamma(floored) / np.maximum(floored.sum(axis=1, keepdims=True), 1)).T.copy()
+
+
+def _infer(block: SparseRows, chances: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each item's mixture, and how often the topics account for each feature in these items."""
+    k = chances.shape[1]
+    block = block.keep(chances.any(axis=1)[block.indices])
+    mixtures, found = np.empty((block.height, k)), np.zeros_like(chances)
+    for item, (start, stop) in enumerate(pairwise(block.offsets)):
+        features, counts = block.indices[start:stop], block.values[start:stop]
+        own, words, before = chances[features], np.ones(k), 0
+        while np.abs(words - before).max() >= SETTLED_WORDS:
+            weights = _exp_digamma(words)
+            pulls = counts / (own @ weights + 1e-300)
+            words, before = 1 / k + weights * (pulls @ own), words
+        found[features] += own * np.outer(pulls, weights)
+        mixtures[item] = words / words.sum()
+    return mixtures, found.T
+
+
+def _top_words(documents: DataFrame, topics: DataFrame, settings: TopicSettings) -> DataFrame:
+    """Each topic's heaviest features, named after the commonest word that falls on them."""
+    words = documents.select(F.explode("tokens").alias("word")).groupBy("word").count()
+    names = (
+        _counted(words.withColumn("tokens", F.array("word")), settings)
+        .groupBy(F.col("vector.indices")[0].alias("feature"))
+        .agg(F.max(F.struct("count", "word"))["word"].alias("word"))
     )
+    weights = topics.select("row", F.posexplode("numbers").alias("feature", "weight"))
+    weights = weights.where(F.col("weight") > 0).join(names, "feature")
+    leading = top_k(weights, ["row"], [F.col("weight").desc(), "word"], settings.top_words)
+    named = collect_ranked(leading, ["row"], {"word": "word"}, "leading")
+    return named.select("row", F.col("leading.word").alias("top_words"))
+
+
+def _mixtures(bags: DataFrame, model_path: str) -> DataFrame:
+    topics = read_parquet(bags.sparkSession, model_path)
+    chances = _word_chances(matrices.from_table(topics))
+
+    @F.arrow_udf("array<double>")
+    def mixture(batch: pa.Array) -> pa.Array:
+        return matrix_to_arrow(_infer(SparseRows.from_arrow(batch), chances)[0])
+
+    # One row for each of the k topics.
+    names = F.broadcast(topics.select(F.col("row").cast("int").alias("topic"), "top_words"))
+    shares = bags.select(*ITEM_KEY, F.posexplode_outer(mixture("vector")).alias("topic", "share"))
+    return shares.join(names, "topic").select(*ITEM_KEY, "topic", "share", "top_words")

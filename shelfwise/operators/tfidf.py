@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions import text, vectors
 from shelfwise.operators.skew import broadcast_if_small, lookup_join
+from shelfwise.operators.tables import frequent_keys
 from shelfwise.operators.vectors import sum_vectors
 from shelfwise.schemas import ITEM_KEY
-from shelfwise.scratch import checkpointed
+from shelfwise.scratch import checkpointed, staged
 
 NUM_FEATURES = 10_000
 
@@ -60,8 +61,11 @@ def idf_by_feature(weights: DataFrame) -> DataFrame:
 
 
 def apply_idf(frequencies: DataFrame, weights: DataFrame) -> DataFrame:
-    """Replace ``counts`` by the weighted ``vector``. Categories without weights give no rows."""
-    idf = checkpointed(weights.select("category", "idf"))
+    """Replace ``counts`` by the weighted ``vector``. Categories without weights give no rows.
+
+    The weights are measured before they are joined, so they should be stored or checkpointed.
+    """
+    idf = weights.select("category", "idf")
     (numbers,) = idf.agg(F.zeroifnull(F.sum(F.size("idf")))).first()
     idf = broadcast_if_small(idf, numbers, row_bytes=8)
     counted = frequencies.withColumn("vector", vectors.from_ml_vector("counts")).drop("counts")
@@ -74,14 +78,25 @@ def apply_idf(frequencies: DataFrame, weights: DataFrame) -> DataFrame:
 
 
 def vectorize(frequencies: DataFrame, weights: DataFrame) -> DataFrame:
-    """One vector for each item: the sum over its documents, without the weights of zero."""
-    return sum_vectors(apply_idf(frequencies, weights), ITEM_KEY, min_weight=sys.float_info.min)
+    """One vector for each item: the sum over its documents, without the weights of zero.
+
+    Most items have one document. Only the vectors of the others are sorted and added up, for which
+    ``frequencies`` is read several times.
+    """
+    repeated = staged(frequent_keys(frequencies, *ITEM_KEY, min_count=2))
+    repeated = broadcast_if_small(repeated, repeated.count())
+    weighted = apply_idf(frequencies, weights).select(*ITEM_KEY, "vector")
+    single, several = (lookup_join(weighted, repeated, ITEM_KEY, how) for how in ("anti", "semi"))
+    has_zero = F.array_contains("vector.values", 0.0)
+    pruned = F.when(has_zero, vectors.without_small_weights("vector", sys.float_info.min))
+    single = single.withColumn("vector", pruned.otherwise(F.col("vector")))
+    return single.union(sum_vectors(several, ITEM_KEY, min_weight=sys.float_info.min))
 
 
 def document_vectors(documents: DataFrame, num_features: int = NUM_FEATURES) -> DataFrame:
     """Fit weights to tokenised documents and return the vector of each item."""
     frequencies = checkpointed(term_frequencies(documents, num_features))
-    return vectorize(frequencies, fit_idf(frequencies))
+    return vectorize(frequencies, checkpointed(fit_idf(frequencies)))
 
 
 def item_vectors(items: DataFrame, num_features: int = NUM_FEATURES) -> DataFrame:

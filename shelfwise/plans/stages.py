@@ -124,7 +124,8 @@ def vectorize_new_items(lake: Lake, new_items: DataFrame) -> DataFrame:
     """Give clean items vectors with the stored weights, so that old profiles stay comparable."""
     weights = lake.read(IDF_WEIGHTS)
     (width,) = weights.select(F.size("idf")).first() or (tfidf.NUM_FEATURES,)
-    return lake.write(NEW_ITEM_VECTORS, tfidf.vectorize(_frequencies(new_items, width), weights))
+    frequencies = checkpointed(_frequencies(new_items, width))
+    return lake.write(NEW_ITEM_VECTORS, tfidf.vectorize(frequencies, weights))
 
 
 def user_profiles(

@@ -90,7 +90,7 @@ def fit_idf(spark: SparkSession, data_dir: str) -> DataFrame:
 def apply_idf(spark: SparkSession, data_dir: str) -> DataFrame:
     """The TF-IDF weights of each item row, before the rows of one item are added up."""
     counted = checkpointed(tfidf.term_frequencies(Inputs(spark, data_dir).documents))
-    return vector_entries(tfidf.apply_idf(counted, tfidf.fit_idf(counted)))
+    return vector_entries(tfidf.apply_idf(counted, checkpointed(tfidf.fit_idf(counted))))
 
 
 def l2_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
