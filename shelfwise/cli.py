@@ -142,9 +142,9 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
             raise SystemExit(f"{args.job} needs --lake, to read the item vectors from.")
         inputs.append(Lake(spark, args.lake).read(ITEM_VECTORS))
     if job_type is ConvertItems:
-        feed = LineFeed(args.feed)
+        feed = LineFeed(args.feed, args.files_per_batch)
     else:
-        feed = ParquetFeed(args.feed, read_parquet(spark, args.feed).schema)
+        feed = ParquetFeed(args.feed, read_parquet(spark, args.feed).schema, args.files_per_batch)
     job = job_type(spark, args.target, *inputs)
     job.start(feed.stream(spark), args.interval).awaitTermination()
     job.read().show(truncate=SHOWN_WIDTH)
@@ -232,6 +232,7 @@ def build_parser() -> ArgumentParser:
     stream = add("stream", _stream, "feed target")
     stream.add_argument("--job", choices=STREAM_JOBS, required=True)
     stream.add_argument("--interval", help='keep running, for example every "1 minute"')
+    stream.add_argument("--files-per-batch", type=int, default=LineFeed.files_per_batch)
     stream.add_argument("--lake", help="the lake whose item vectors profiles are built from")
     query = add("query", _query, "")
     query.add_argument("name", type=_query_named)

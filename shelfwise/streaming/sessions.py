@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from shelfwise.operators.interactions import usable_ratings
 from shelfwise.operators.sessions import SESSION_GAP_MS, SESSION_SCHEMA, review_sessions
 from shelfwise.operators.skew import lookup_join
+from shelfwise.operators.tables import distinct_keys
 from shelfwise.scratch import staged
 from shelfwise.streaming.job import BatchwiseJob
 
@@ -20,8 +21,8 @@ class ReviewSessions(BatchwiseJob):
     def __init__(self, spark: SparkSession, target: str, gap_ms: int = SESSION_GAP_MS) -> None:
         super().__init__(spark, target)
         self.gap_ms = gap_ms
-        self.reviews = self.table("reviews")
-        self.sessions = self.table("sessions", ("user_id", "start_ms"))
+        self.reviews = self.table("reviews", lookup_by=("user_id",))
+        self.sessions = self.table("sessions", ("user_id", "start_ms"), lookup_by=("user_id",))
 
     def transform(self, feed: DataFrame) -> DataFrame:
         dated = usable_ratings(feed).where(F.col("timestamp").isNotNull())
@@ -32,14 +33,15 @@ class ReviewSessions(BatchwiseJob):
         arrived = self.reviews.read_change(version).select(
             "user_id", F.col("timestamp").alias("start_ms"), F.col("timestamp").alias("end_ms")
         )
-        stored = self.sessions.read_before(version, SESSION_SCHEMA)
+        users = distinct_keys(arrived, "user_id")
+        stored = self.sessions.read_before(version, SESSION_SCHEMA, users)
         reopened = staged(
             lookup_join(stored, _stretches(arrived), ["user_id"])
             .where(self._in_reach("end_ms", "first") & self._in_reach("last", "start_ms"))
             .select(*arrived.columns)
         )
         disturbed = _stretches(arrived.union(reopened))
-        affected = lookup_join(self.reviews.read(), disturbed, ["user_id"]).where(
+        affected = lookup_join(self.reviews.read(only=users), disturbed, ["user_id"]).where(
             F.col("timestamp").between(F.col("first"), F.col("last"))
         )
         self.sessions.commit(version, review_sessions(affected, self.gap_ms), cleared=reopened)

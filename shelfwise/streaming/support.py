@@ -28,9 +28,10 @@ class MinSupport(BatchwiseJob):
         min_user: int = MIN_SUPPORT,
     ) -> None:
         super().__init__(spark, target)
+        item, user = ("category", "item_id"), ("category", "user_id")
         self.gates = {
-            self.table("item_gate", ("category", "item_id")): min_item,
-            self.table("user_gate", ("category", "user_id")): min_user,
+            self.table("item_gate", item, lookup_by=item): min_item,
+            self.table("user_gate", user, lookup_by=user): min_user,
         }
         self.released = self.table("released")
 
