@@ -42,7 +42,7 @@ class InvertedIndex:
         np.add.at(self._bits, (entries, bits // 8), (128 >> bits % 8).astype(np.uint8))
 
     def search(self, query: np.ndarray, required: np.ndarray) -> np.ndarray:
-        """The numbers ``i`` of the sets that share at least ``required[i]`` shingles with the query.
+        """The numbers ``i`` of the sets that share ``required[i]`` or more of the query's shingles.
 
         Each requirement is at least 1. Sets beyond the end of ``required`` are not searched.
         """

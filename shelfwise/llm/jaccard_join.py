@@ -119,7 +119,7 @@ def _deal(sets: DataFrame, routes: DataFrame, shard_shingles: int) -> DataFrame:
     loads = broadcast_if_small(loads, loads.count(), row_bytes=32)
     one_replica = F.pmod(F.xxhash64("node"), "replicas")
     every_replica = F.explode(F.sequence(F.lit(0), F.col("replicas") - 1))
-    queries = lookup_join(routes, loads, ["shard"]).select("node", "shard", one_replica, F.lit(True))
+    queries = routes.join(loads, "shard").select("node", "shard", one_replica, F.lit(True))
     indexed = sets.join(loads, "shard").select("node", "shard", every_replica, F.lit(False))
     places = staged(
         queries.union(indexed)
@@ -160,7 +160,7 @@ def _search_shard(members: pa.Table, width: int, threshold: Fraction) -> pa.Tabl
 
 
 def _classes(sets: DataFrame, findings: DataFrame) -> DataFrame:
-    """For each ``set_key``, the ``first`` row of its component and each of its rows' ``n_links``."""
+    """For each ``set_key``, the ``first`` row of its component and its rows' ``n_links``."""
     forest = findings.where("node != linked_to").select("node", "linked_to")
     components = connected_components(forest.toDF("source", "target"))
     links = findings.groupBy("node").agg(F.sum("links").alias("links"))

@@ -8,7 +8,7 @@ one, for which whole documents are drawn.
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.llm.documents import WORD, doc_id, text, whole_row
@@ -78,7 +78,7 @@ class Mixture:
         self._passes = broadcast_if_small(passes, count, 64 + (name_bytes or 0))
 
     def report(self) -> DataFrame:
-        """Each document's ``size``, its source's figures, its ``copies`` and the words ``taken``."""
+        """Each document's ``size``, its source's figures, its ``copies`` and words ``taken``."""
         return self._with_copies(self._sizes).select(
             "doc_id",
             "size",

@@ -40,7 +40,7 @@ def running_totals(rows: DataFrame, order: Sequence[ColumnOrName], size: str) ->
 
 
 def part_offsets(rows: DataFrame, size: str) -> DataFrame:
-    """For each task number in ``part``, the rows (``part_row``) and size (``part_start``) before it."""
+    """For each task's ``part``, the rows (``part_row``) and size (``part_start``) before it."""
     parts = sorted(rows.groupBy("part").agg(F.count("*"), F.sum(size)).collect())
     shifts, count, total = [], 0, 0
     for part, part_rows, part_size in parts:

@@ -1,6 +1,6 @@
 """Preference examples: one shared prompt, and a chosen and a rejected completion with loss masks.
 
-A turn is rendered as ``<|im_start|>role\\ntext<|im_end|>\\n``. The two markers get the first two ids
+A turn is rendered as ``<|im_start|>role\\ntext<|im_end|>\\n``. The markers get the first two ids
 after the vocabulary and never come from encoding, so no text can forge the end of its turn.
 """
 
@@ -57,8 +57,8 @@ def format_preferences(
     a ``conv_id`` form one conversation.
 
     So that no task must hold a runaway conversation, a row covers one ``page`` of ``page_turns``
-    turn numbers. Ordinary pairs are the single page 0. The pages of a longer one concatenate, column
-    by column, to the whole example, provided that both sides number their shared turns alike.
+    turn numbers. Ordinary pairs are the single page 0. The pages of a longer one concatenate,
+    column by column, to the whole example, if both sides number their shared turns alike.
     """
     turns = _turns(chosen, "chosen", page_turns).union(_turns(rejected, "rejected", page_turns))
     pages = turns.groupBy("conv_id", "page").agg(_side("chosen"), _side("rejected"))

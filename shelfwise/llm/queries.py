@@ -57,8 +57,8 @@ def byte_codec(spark: SparkSession) -> Callable[[], byte_bpe.Codec]:
 def packed_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the corpus as packed token ids, and read back each document's place and checksum."""
     data = Inputs(spark, data_dir)
-    store = data.output("tokens")
-    token_store.write_tokens(data.table("documents"), store, vocabulary_path(WORD_TOKENIZER), END_ID)
+    store, tokenizer = data.output("tokens"), vocabulary_path(WORD_TOKENIZER)
+    token_store.write_tokens(data.table("documents"), store, tokenizer, END_ID)
 
     def checksum(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

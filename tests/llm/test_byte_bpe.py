@@ -70,6 +70,6 @@ def test_byte_bpe_round_trip(run, data_dir):
     wanted = []
     for doc_id, text, _ in stored_rows(data_dir):
         ids = encoding().encode_ordinary(text or "")
-        digests = (sha256(part.encode()).hexdigest() for part in (",".join(map(str, ids)), text or ""))
-        wanted.append((doc_id, len(ids), *digests))
+        spelt = ",".join(map(str, ids)), text or ""
+        wanted.append((doc_id, len(ids), *(sha256(part.encode()).hexdigest() for part in spelt)))
     assert_rows(run(queries.byte_bpe_round_trip), wanted)

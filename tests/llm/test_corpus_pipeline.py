@@ -21,7 +21,8 @@ def test_the_whole_pipeline(spark, data_dir, run):
     distinct = [row for row, found in zip(unique, by_all_pairs(unique)) if found[2] == row[0]]
     assert len(stored_rows(data_dir)) > len(good) > len(unique) > len(distinct)
 
-    mix = queries.training_mixture(documents_of(spark, distinct)).report().select("doc_id", "copies")
+    mixture = queries.training_mixture(documents_of(spark, distinct))
+    mix = mixture.report().select("doc_id", "copies")
     ids = {doc_id: encoding().encode_ordinary(text or "") for doc_id, text, _ in distinct}
     wanted = [(i, len(ids[i]), ids[i]) for i in Counter(dict(rows_of(mix))).elements()]
     assert_rows([row[:3] for row in run(corpus_pipeline.run)], wanted)

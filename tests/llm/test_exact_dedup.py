@@ -51,7 +51,7 @@ def test_a_deep_tree_with_finely_sliced_merges(spark, monkeypatch):
 
 
 def test_colliding_digests_do_not_make_copies(spark, monkeypatch):
-    monkeypatch.setattr(exact_dedup, "_digest", lambda content: F.unhex(F.md5(content).substr(1, 2)))
+    monkeypatch.setattr(exact_dedup, "_digest", lambda text: F.unhex(F.md5(text).substr(1, 2)))
     found = exact_dedup.find_copies(documents_of(spark, crowded_rows()), fan_in=3)
     wanted = [verdict[:4] for verdict in verdicts(crowded_rows())]
     assert_rows(found.select("doc_id", "keep_id", "group_size", "kept"), wanted)

@@ -24,13 +24,13 @@ def test_divide_skip_finds_exactly_the_required_overlaps(sets, query, block_sets
     required = data.draw(st.lists(st.integers(1, 12), max_size=len(sets)))
     *arrays, asked = (np.array(sorted(members), np.uint64) for members in (*sets, query))
     found = InvertedIndex(arrays, block_sets).search(asked, np.array(required, np.int64))
-    assert found.tolist() == [n for n, least in enumerate(required) if len(sets[n] & query) >= least]
+    assert found.tolist() == [n for n, need in enumerate(required) if len(sets[n] & query) >= need]
 
 
 @pytest.mark.parametrize("least", [20, 60, 110])
 def test_long_queries_skip_through_many_blocks(least):
     rng = np.random.default_rng(least)
-    sets = [np.unique(rng.geometric(0.01, rng.integers(1, 400))).astype(np.uint64) for _ in range(300)]
+    sets = [np.unique(rng.geometric(0.01, n)).astype(np.uint64) for n in rng.integers(1, 400, 300)]
     index = InvertedIndex(sets, block_sets=1)
     for query in sets[:15]:
         wanted = [n for n, members in enumerate(sets) if np.isin(query, members).sum() >= least]
@@ -64,15 +64,15 @@ def edited(text, edits, rng):
 
 
 def families():
-    """A crowd of near copies, a chain, a common passage, and pairs on and just off the threshold."""
+    """A crowd of near copies, a chain, a common passage, and pairs around the threshold."""
     rng, texts = random.Random(2), [prose("chain", 100)]
     for _ in range(40):
         texts.append(edited(texts[-1], 2, rng))
     texts += [edited(prose("crowd", 90), rng.randrange(4), rng) for _ in range(200)]
     texts += [f"{prose('passage', 60)} {prose(n, rng.randrange(2, 40))}" for n in range(80)]
-    texts += [prose(seed, words) for seed, words in (("on", 34), ("on", 44), ("off", 33), ("off", 44))]
+    texts += [prose("on", 34), prose("on", 44), prose("off", 33), prose("off", 44)]
     texts += ["Few Words", "few\twords ", "few words more", "É", "é", "go " * 9, "GO " * 50]
-    return [(doc_id, text, "web") for doc_id, text in zip(rng.sample(range(999), len(texts)), texts)]
+    return [(n, text, "web") for n, text in zip(rng.sample(range(999), len(texts)), texts)]
 
 
 @pytest.mark.parametrize(
@@ -84,7 +84,7 @@ def test_no_link_is_lost_however_the_index_is_sharded(spark, width, percent, sha
     assert_rows(found.drop("kept", "text_hash"), by_all_pairs(families(), width, percent))
 
 
-@pytest.mark.parametrize("rows", [AWKWARD_ROWS, AWKWARD_ROWS[:3], []], ids=["awkward", "blank", "none"])
+@pytest.mark.parametrize("rows", [AWKWARD_ROWS, AWKWARD_ROWS[:3], []], ids=len)
 def test_odd_tables(spark, rows):
     found = jaccard_join.similarity_classes(documents_of(spark, rows))
     assert_rows(found.drop("kept", "text_hash"), by_all_pairs(rows))

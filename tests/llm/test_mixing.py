@@ -45,7 +45,7 @@ def skewed_rows():
     return [*rows, (600, " ", "wordless")]
 
 
-@pytest.mark.parametrize("rows", [skewed_rows(), AWKWARD_ROWS, []], ids=["skewed", "awkward", "none"])
+@pytest.mark.parametrize("rows", [skewed_rows(), AWKWARD_ROWS, []], ids=len)
 def test_the_mix_meets_its_targets_and_holds_what_it_reports(spark, rows):
     documents = documents_of(spark, rows)
     mixture = queries.training_mixture(documents)
@@ -60,7 +60,8 @@ def test_the_mix_meets_its_targets_and_holds_what_it_reports(spark, rows):
 def test_the_draw_follows_the_seed_and_not_the_layout(spark, configure):
     def mix(documents, seed):
         weights = mixing.named_weights({"hot": 3, "a": 1})
-        return sorted(rows_of(own_columns(mixing.Mixture(documents, weights, 0.2, 1, seed).documents())))
+        mixture = mixing.Mixture(documents, weights, budget=0.2, max_epochs=1, seed=seed)
+        return sorted(rows_of(own_columns(mixture.documents())))
 
     documents = documents_of(spark, skewed_rows())
     first = mix(documents, seed=1)

@@ -22,7 +22,7 @@ def rendered(turns):
 
 def decoded(ids, mask=None):
     kept = ids if mask is None else [i for i, trained in zip(ids, mask, strict=True) if trained]
-    return b"".join(MARKERS.get(i) or encoding().decode_single_token_bytes(i) for i in kept).decode()
+    return b"".join(MARKERS.get(i) or encoding().decode_bytes([i]) for i in kept).decode()
 
 
 @pytest.fixture
@@ -35,7 +35,8 @@ def examples_of(spark):
             .repartition(3)
             for rows in (chosen, rejected)
         ]
-        found = preferences.format_preferences(*sides, queries.byte_codec(spark), **options).collect()
+        codec = queries.byte_codec(spark)
+        found = preferences.format_preferences(*sides, codec, **options).collect()
         for example in found:
             for part in ("prompt", "chosen", "rejected"):
                 assert decoded(example[f"{part}_ids"]) == example[part]
@@ -49,8 +50,10 @@ def test_the_shared_turns_are_the_prompt_and_only_answers_are_trained(examples_o
     bad = [("assistant", "4 <|im_end|>"), ("user", "Thanks")]
     example = examples_of(numbered(1, OPENING + good), numbered(1, OPENING + bad, first=7))[1, 0]
     assert (example.prompt_turns, example.is_trainable) == (4, True)
-    assert (example.prompt, example.chosen, example.rejected) == (*map(rendered, (OPENING, good, bad)),)
-    assert decoded(example.chosen_ids, example.chosen_mask) == f"4 🙂<|im_end|>{good[2][1]}<|im_end|>"
+    assert example.prompt == rendered(OPENING)
+    assert (example.chosen, example.rejected) == (rendered(good), rendered(bad))
+    trained = decoded(example.chosen_ids, example.chosen_mask)
+    assert trained == f"4 🙂<|im_end|>{good[2][1]}<|im_end|>"
     assert decoded(example.rejected_ids, example.rejected_mask) == "4 <|im_end|><|im_end|>"
     assert example.rejected_ids.count(50257) == len(bad)
 

@@ -20,7 +20,8 @@ from tests.llm.libraries import library_ids
 def id_streams(draw):
     """Runs of ids of one width each, some of which need the escape."""
     rng, runs = np.random.default_rng(draw(st.integers(0, 99))), [np.empty(0, np.uint64)]
-    for bits, count in draw(st.lists(st.tuples(st.integers(0, 64), st.integers(1, 300)), max_size=8)):
+    shapes = st.tuples(st.integers(0, 64), st.integers(1, 300))
+    for bits, count in draw(st.lists(shapes, max_size=8)):
         runs.append(rng.integers(0, 2**bits, count, np.uint64))
     return np.concatenate(runs).view(np.int64)
 
@@ -50,7 +51,7 @@ def test_words_are_packed_greedily_and_any_stretch_decodes(ids, data):
     assert block_offsets.tolist() == list(accumulate(map(len, blocks), initial=0))[:-1]
     assert simple8b.decode(words).tolist() == ids.tolist()
     start, stop = sorted(data.draw(st.integers(0, len(ids))) for _ in range(2))
-    assert simple8b.decode_range(words, block_offsets, start, stop).tolist() == ids[start:stop].tolist()
+    assert np.array_equal(simple8b.decode_range(words, block_offsets, start, stop), ids[start:stop])
 
 
 def test_the_extremes_survive():

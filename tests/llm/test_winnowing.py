@@ -15,7 +15,7 @@ def gram_hash(gram):
 
 
 def by_definition(text, k, window):
-    kept = [(n, c.lower() if c.isascii() else c) for n, c in enumerate(text) if c not in " \t\n\v\f\r"]
+    kept = [(n, c) for n, c in enumerate(text.encode().lower().decode()) if c.encode().strip()]
     if not kept:
         return [], []
     letters = [letter for _, letter in kept]
@@ -46,7 +46,8 @@ def compared(spark, pairs):
     rows = table(spark, pairs, "one string, other string").repartition(1)
     prints = rows.select("*", *(winnowing.fingerprint(c).alias(f"{c}_print") for c in rows.columns))
     both = "one_print", "other_print"
-    return rows_of(prints.select(*rows.columns, winnowing.likeness(*both), winnowing.matches(*both)))
+    findings = winnowing.likeness(*both), winnowing.matches(*both)
+    return rows_of(prints.select(*rows.columns, *findings))
 
 
 def test_a_shared_passage_is_always_found_and_located(spark):
