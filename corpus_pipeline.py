@@ -6,12 +6,15 @@ whatever those are called. Every stage takes a null text for an empty one, carri
 through, reads whole texts and turns an empty table into an empty table.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.llm import byte_bpe, exact_dedup, jaccard_join, quality, queries
 from shelfwise.queries.inputs import Inputs
 from shelfwise.scratch import staged
+from shelfwise.session import build_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,3 +62,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = staged(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = ArgumentParser(description="From raw documents to the token ids of a training mix.")
+    parser.add_argument("data_dir", help="the folder of documents.parquet and labels.parquet")
+    parser.add_argument("target", help="a new folder for the token ids")
+    args = parser.parse_args()
+    run(build_session(), args.data_dir).write.parquet(args.target)
+
+
+if __name__ == "__main__":
+    main()
