@@ -5,11 +5,12 @@ A lasso logistic regression then keeps the few rules that matter and weighs them
 read by a person and runs as a plain Spark expression.
 """
 
+import json
 import operator
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 import numpy as np
 from pyspark.sql import Column
@@ -61,6 +62,17 @@ class RuleEnsemble:
         ]
         return 1 / (1 + F.exp(-_balanced_sum([F.lit(self.intercept), *terms])))
 
+    def to_json(self) -> str:
+        """The ensemble as text, to be kept for later corpora."""
+        return json.dumps({"intercept": self.intercept, "rules": list(self.weights.items())})
+
+    @classmethod
+    def from_json(cls, text: str) -> Self:
+        """The inverse of ``to_json``."""
+        stored = json.loads(text)
+        weights = {tuple(map(Condition._make, rule)): weight for rule, weight in stored["rules"]}
+        return cls(stored["intercept"], weights)
+
     def __str__(self) -> str:
         ranked = sorted(self.weights.items(), key=lambda entry: -abs(entry[1]))
         lines = [f"{weight:+.2f} if {' and '.join(map(str, rule))}" for rule, weight in ranked]
