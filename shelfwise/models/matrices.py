@@ -24,7 +24,8 @@ def sum_over_vectors(
         yield _batch(list(key), sum(_matrix(b["numbers"]).sum(0, keepdims=True) for b in batches))
 
     partial = rows.select("vector").mapInArrow(by_task, MATRIX_SCHEMA)
-    return from_table(partial.groupBy("row").applyInArrow(by_row, MATRIX_SCHEMA))
+    total = from_table(partial.groupBy("row").applyInArrow(by_row, MATRIX_SCHEMA))
+    return total if len(total) else np.zeros(shape)
 
 
 def to_table(spark: SparkSession, matrix: np.ndarray) -> DataFrame:
@@ -42,4 +43,4 @@ def _batch(numbers: np.ndarray | list, matrix: np.ndarray) -> pa.RecordBatch:
 
 
 def _matrix(lists: pa.ListArray) -> np.ndarray:
-    return lists.flatten().to_numpy().reshape(len(lists), -1)
+    return lists.flatten().to_numpy().reshape(len(lists), -1 if len(lists) else 0)
