@@ -4,7 +4,7 @@
    become one (``shingles``).
 2. The other sets are ordered so that similar ones are neighbours, and cut into shards of bounded
    size. A large group of near copies simply spans several shards.
-3. A set is sent as a query to those shards in which an earlier set shares one of its rare shingles.
+3. A set is sent as a query to those shards whose earlier sets hold enough of its rare shingles.
    A shard with too many queries is copied, and they are dealt out among its copies.
 4. Each task builds its shard's inverted lists and keeps the sets that reach the required overlap
    (``divide_skip``). It returns link counts and a spanning forest, never the pairs of a group.
@@ -24,7 +24,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from shelfwise.llm.divide_skip import InvertedIndex
 from shelfwise.llm.documents import keep_rows
 from shelfwise.llm.ordering import running_totals
-from shelfwise.llm.shingles import describe_sets, shingle_set
+from shelfwise.llm.shingles import SHINGLES_PER_EXTRA, describe_sets, shingle_set
 from shelfwise.operators.components import connected_components
 from shelfwise.operators.skew import broadcast_if_small, lookup_join
 from shelfwise.scratch import staged
@@ -74,7 +74,7 @@ def similarity_classes(
     def search(members: pa.Table) -> pa.Table:
         return _search_shard(members, width, exact)
 
-    tasks = _deal(sets, staged(_routes(sets)), shard_shingles).groupBy("shard", "replica")
+    tasks = _deal(sets, staged(_routes(sets, exact)), shard_shingles).groupBy("shard", "replica")
     findings = staged(tasks.applyInArrow(search, from_arrow_schema(_FINDING)))
 
     alone = rows.where(F.isnull("set_key")).withColumns({"first": own, "n_links": F.lit(0)})
@@ -99,16 +99,23 @@ def drop_near_copies(
     return keep_rows(documents, similarity_classes(documents, width, threshold).where("kept"))
 
 
-def _routes(sets: DataFrame) -> DataFrame:
-    """The shards in which each set must be looked up, as ``(node, n_shingles, shard)``."""
+def _routes(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """The shards in which each set must be looked up, as ``(node, n_shingles, shard)``.
+
+    A shard must hold as much of the prefix as the smallest possible partner would share. In a large
+    corpus that spares a text the trip to every shard with which it has a phrase in common.
+    """
+    above, below = (threshold / SHINGLES_PER_EXTRA).as_integer_ratio()
     postings = sets.select("node", "n_shingles", "shard", F.explode("prefix").alias("shingle"))
     directory = postings.groupBy("shingle", "shard").agg(F.min("node").alias("earliest"))
     return (
         postings.drop("shard")
         .join(directory.hint("merge"), "shingle")
         .where(F.col("earliest") < F.col("node"))
-        .select("node", "n_shingles", "shard")
-        .distinct()
+        .groupBy("node", "n_shingles", "shard")
+        .count()
+        .where(f"count > n_shingles * {above} div {below}")
+        .drop("count")
     )
 
 

@@ -22,6 +22,9 @@ from shelfwise.llm.batches import bounded, offsets, utf8
 from shelfwise.llm.documents import doc_id, text, text_hash
 from shelfwise.scratch import scratch_folder, short_lived_scratch, staged
 
+# A prefix is extended by one shingle for every so many of its set.
+SHINGLES_PER_EXTRA = 16
+
 # An odd multiplier that combines the hashes of a shingle's words.
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -62,9 +65,10 @@ def describe_sets(documents: DataFrame, width: int, threshold: Fraction) -> Data
     """Each row's ``doc_id``, ``text_hash`` and ``n_shingles``, and what a search needs of it.
 
     Two sets that reach the threshold share one of the rarest ``n - ceil(threshold * n) + 1``
-    shingles of each (Bayardo, Ma and Srikant, 2007). The ``prefix`` holds those of them that occur
-    elsewhere. If none does, the document is like no other, and the prefix and these are null: the
-    ``text``, the ``set_key`` that equal sets share, and a ``home`` that similar sets mostly share.
+    shingles of each, and one more for each extra shingle by which both these prefixes are extended
+    (Wang, Li and Feng, 2012). If none of the rarest occurs elsewhere, the document is like no other
+    and the remaining columns are null: the ``text``, the extended ``prefix`` as far as it occurs
+    elsewhere, the ``set_key`` that equal sets share, and a ``home`` that similar sets mostly share.
     """
     spark = documents.sparkSession
 
@@ -147,7 +151,8 @@ def _describe_chunk(
         length, unshared = size - ceil(threshold * size) + 1, size - np.count_nonzero(own_levels)
         if size and unshared < length:
             rarest_first = hashes[np.argsort(own_levels, kind="stable")]
-            row["prefix"] = rarest_first[unshared:length].view(np.int64)
+            extended = length + size // SHINGLES_PER_EXTRA
+            row["prefix"] = rarest_first[unshared:extended].view(np.int64)
             row["home"] = int(rarest_first[length - 1 :].max() >> 1)
             row["set_key"], row["text"] = xxhash.xxh3_128_digest(hashes), content
     return pa.Table.from_pylist(rows, _DESCRIPTION)

@@ -84,6 +84,20 @@ def test_no_link_is_lost_however_the_index_is_sharded(spark, width, percent, sha
     assert_rows(found.drop("kept", "text_hash"), by_all_pairs(families(), width, percent))
 
 
+def test_pairs_on_the_threshold_are_routed_but_shared_phrases_are_not(spark, monkeypatch):
+    found, route = [], jaccard_join._routes
+    monkeypatch.setattr(jaccard_join, "_routes", lambda *a: found.append(route(*a)) or found[0])
+    texts = [prose(n, shingles * n + 4) for n in range(1, 41) for shingles in (3, 4)]
+    for n in range(30):
+        body, opening, ending = prose(f"body {n}", 60), prose(100 + n, 6), prose(101 + n, 6)
+        texts += [body, f"{opening} {body} {ending}"]
+    rows = [(doc_id, text, "web") for doc_id, text in enumerate(texts)]
+    classes = jaccard_join.similarity_classes(documents_of(spark, rows), shard_shingles=1)
+    wanted = by_all_pairs(rows)
+    assert_rows(classes.drop("kept", "text_hash"), wanted)
+    assert found[0].count() == sum(links for *_, links in wanted) / 2 == 70
+
+
 @pytest.mark.parametrize("rows", [AWKWARD_ROWS, AWKWARD_ROWS[:3], []], ids=len)
 def test_odd_tables(spark, rows):
     found = jaccard_join.similarity_classes(documents_of(spark, rows))
