@@ -4,6 +4,10 @@ Counting one row per shingle would shuffle several times the corpus. So document
 chunks of a few megabytes, and a chunk sends each counting bucket one message: four bytes and a
 count for each of its distinct shingles there. The bucket answers with one byte for each. A passage
 that fills the corpus costs one entry per chunk.
+
+There are as many buckets as chunks, so both stay small. To keep the messages long, a sender
+addresses ``FAN_OUT`` buckets at most. Where that is not enough, the buckets merge what they get
+and pass it on to finer ones in the same way, and the answers return along the same path.
 """
 
 from collections.abc import Iterator
@@ -22,6 +26,8 @@ from shelfwise.llm.batches import bounded, offsets, utf8
 from shelfwise.llm.documents import doc_id, text, text_hash
 from shelfwise.scratch import scratch_folder, short_lived_scratch, staged
 
+FAN_OUT = 4096
+
 # A prefix is extended by one shingle for every so many of its set.
 SHINGLES_PER_EXTRA = 16
 
@@ -29,8 +35,10 @@ SHINGLES_PER_EXTRA = 16
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 _MESSAGE = pa.schema(
-    {"bucket": pa.int64(), "chunk": pa.int64(), "tags": pa.binary(), "counts": pa.binary()}
+    dict.fromkeys(["group", "bucket", "sender", "sender_bucket"], pa.int64())
+    | dict.fromkeys(["tags", "counts"], pa.binary())
 )
+_ANSWER = "sender long, sender_bucket long, bucket long, levels binary"
 _DESCRIPTION = pa.schema(
     {
         "doc_id": pa.int64(),
@@ -76,23 +84,19 @@ def describe_sets(documents: DataFrame, width: int, threshold: Fraction) -> Data
         for batch in batches:
             for chunk, packed in zip(batch["chunk"].to_pylist(), batch["packed"]):
                 sets = [shingle_set(content, width) for content in utf8(_unpack(packed)["text"])]
-                yield _messages(chunk, sets, buckets)
+                counted = np.unique(np.concatenate(sets), return_counts=True)
+                yield _messages(*counted, sender=chunk, bucket=0, senders=n_chunks)
 
     def describe(chunk: pa.Table, answers: pa.Table) -> pa.Table:
-        levels = _joined(answers.sort_by("bucket")["levels"], np.uint8)
-        return _describe_chunk(_unpack(chunk["packed"][0]), levels, width, threshold)
+        return _describe_chunk(_unpack(chunk["packed"][0]), _levels(answers), width, threshold)
 
     path, schema = scratch_folder(spark, "shingles"), from_arrow_schema(_DESCRIPTION)
     with short_lived_scratch():
         chunks = documents.select(doc_id(), text_hash(), text()).mapInArrow(_pack, "packed binary")
         chunks = staged(chunks.withColumn("chunk", F.monotonically_increasing_id()))
-        buckets = chunks.count()
-        answers = (
-            chunks.mapInArrow(announce, from_arrow_schema(_MESSAGE))
-            .groupBy("bucket")
-            .applyInArrow(_answer, "bucket long, chunk long, levels binary")
-        )
-        answered = chunks.groupBy("chunk").cogroup(answers.groupBy("chunk"))
+        n_chunks = max(chunks.count(), 1)
+        answers = _answers(chunks.mapInArrow(announce, from_arrow_schema(_MESSAGE)), n_chunks)
+        answered = chunks.groupBy("chunk").cogroup(answers.groupBy("sender"))
         answered.applyInArrow(describe, schema).write.mode("append").parquet(path)
     return spark.read.schema(schema).parquet(path)
 
@@ -115,33 +119,66 @@ def _joined(cells: pa.ChunkedArray, dtype: type) -> np.ndarray:
     return np.frombuffer(b"".join(cells.to_pylist()), dtype)
 
 
-def _messages(chunk: int, sets: list[np.ndarray], buckets: int) -> pa.RecordBatch:
-    """The high half of a hash picks its bucket, and the low half is its tag there.
+def _messages(
+    hashes: np.ndarray, counts: np.ndarray, sender: int, bucket: int, senders: int
+) -> pa.RecordBatch:
+    """Deal the sorted hashes of one of a bucket's senders out to the buckets that subdivide it.
 
-    Tags that collide only make a shingle look commoner than it is, which loses no link.
+    The high half of a hash picks the buckets, and the low half is its tag in the last of them. Tags
+    that collide only make a shingle look commoner than it is, which loses no link.
     """
-    hashes, counts = np.unique(np.concatenate(sets), return_counts=True)
-    tags, counts = hashes.astype(np.uint32), np.minimum(counts, 255).astype(np.uint8)
-    used, starts = np.unique((hashes >> 32) * buckets >> 32, return_index=True)
-    parts = [slice(*ends) for ends in pairwise([*starts, len(hashes)])]
-    cells = ([values[part].tobytes() for part in parts] for values in (tags, counts))
-    return pa.record_batch([used.tolist(), [chunk] * len(parts), *cells], schema=_MESSAGE)
-
-
-def _answer(messages: pa.Table) -> pa.Table:
-    """Give each tag its level: 0 if one document has it, and one more for each doubling."""
-    _, places = np.unique(_joined(messages["tags"], np.uint32), return_inverse=True)
-    totals = np.bincount(places, _joined(messages["counts"], np.uint8))
-    levels = np.ceil(np.log2(totals)).astype(np.uint8)[places].tobytes()
+    fan_out, groups = min(senders, FAN_OUT), ceil(senders / FAN_OUT)
+    scaled, tags = (hashes >> 32) * fan_out, hashes.astype(np.uint32)
+    contents = tags if groups == 1 else scaled << 32 | tags, counts.clip(max=255).astype(np.uint8)
+    used, starts = np.unique(scaled >> 32, return_index=True)
+    group = xxhash.xxh3_64_intdigest(sender.to_bytes(8)) % groups
+    address = np.broadcast_arrays(group, bucket * fan_out + used.astype(np.int64), sender, bucket)
+    cells = ([part.tobytes() for part in np.split(values, starts)[1:]] for values in contents)
+    return pa.record_batch([*(field.tolist() for field in address), *cells], schema=_MESSAGE)
+
+
+def _answers(messages: DataFrame, senders: int) -> DataFrame:
+    """The level of each tag in each message: 0 if one document has it, and 1 more per doubling."""
+
+    def count(received: pa.Table) -> pa.Table:
+        _, places, totals = _merge(received, np.uint32)
+        return _reply(received, np.ceil(np.log2(totals)).astype(np.uint8)[places])
+
+    def pass_on(key: tuple[pa.Scalar, ...], received: pa.Table) -> pa.Table:
+        hashes, _, totals = _merge(received, np.uint64)
+        return pa.table(_messages(hashes, totals, key[0].as_py(), key[1].as_py(), groups))
+
+    def pass_back(received: pa.Table, answers: pa.Table) -> pa.Table:
+        return _reply(received, _levels(answers)[_merge(received, np.uint64)[1]])
+
+    by_receiver, groups = messages.groupBy("group", "bucket"), ceil(senders / FAN_OUT)
+    if groups == 1:
+        return by_receiver.applyInArrow(count, _ANSWER)
+    further = _answers(by_receiver.applyInArrow(pass_on, messages.schema), groups)
+    answered = by_receiver.cogroup(further.groupBy("sender", "sender_bucket"))
+    return answered.applyInArrow(pass_back, _ANSWER)
+
+
+def _merge(messages: pa.Table, tag_type: type) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct tags, the place of each received one among them, and their total counts."""
+    tags, places = np.unique(_joined(messages["tags"], tag_type), return_inverse=True)
+    return tags, places, np.bincount(places, _joined(messages["counts"], np.uint8))
+
+
+def _reply(messages: pa.Table, levels: np.ndarray) -> pa.Table:
     bounds = offsets([len(counts) for counts in messages["counts"].to_pylist()])
-    answers = pa.array([levels[start:stop] for start, stop in pairwise(bounds)])
-    return messages.select(["bucket", "chunk"]).append_column("levels", answers)
+    cells = pa.array([levels[start:stop].tobytes() for start, stop in pairwise(bounds)])
+    return messages.select(["sender", "sender_bucket", "bucket"]).append_column("levels", cells)
+
+
+def _levels(answers: pa.Table) -> np.ndarray:
+    """The levels of a sender's hashes, in the ascending order in which it sent them."""
+    return _joined(answers.sort_by("bucket")["levels"], np.uint8)
 
 
 def _describe_chunk(
     chunk: pa.Table, levels: np.ndarray, width: int, threshold: Fraction
 ) -> pa.Table:
-    """``levels`` follows the chunk's distinct shingles in ascending order, as its messages did."""
     texts, rows = utf8(chunk["text"]), chunk.drop_columns("text").to_pylist()
     sets = [shingle_set(content, width) for content in texts]
     levels = levels[np.unique(np.concatenate(sets), return_inverse=True)[1]]

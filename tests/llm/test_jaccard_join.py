@@ -1,6 +1,7 @@
 """The Jaccard join and its T-occurrence search against all pairs."""
 
 import random
+from fractions import Fraction
 from itertools import permutations
 
 import numpy as np
@@ -8,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from shelfwise.llm import jaccard_join, queries
+from shelfwise.llm import jaccard_join, queries, shingles
 from shelfwise.llm.divide_skip import InvertedIndex
 from shelfwise.llm.queries_sql import NEAR_DUPLICATE_CLASSES
 from tests import brute_force
@@ -84,10 +85,18 @@ def test_no_link_is_lost_however_the_index_is_sharded(spark, width, percent, sha
     assert_rows(found.drop("kept", "text_hash"), by_all_pairs(families(), width, percent))
 
 
+def test_counts_that_are_relayed_equal_those_sent_directly(spark, monkeypatch):
+    documents = documents_of(spark, families())
+    direct = shingles.describe_sets(documents, 5, Fraction(3, 4))
+    assert 0 < direct.where("prefix IS NULL").count() < 100
+    monkeypatch.setattr(shingles, "FAN_OUT", 2)
+    assert_rows(shingles.describe_sets(documents, 5, Fraction(3, 4)), direct)
+
+
 def test_pairs_on_the_threshold_are_routed_but_shared_phrases_are_not(spark, monkeypatch):
     found, route = [], jaccard_join._routes
     monkeypatch.setattr(jaccard_join, "_routes", lambda *a: found.append(route(*a)) or found[0])
-    texts = [prose(n, shingles * n + 4) for n in range(1, 41) for shingles in (3, 4)]
+    texts = [prose(n, quarters * n + 4) for n in range(1, 41) for quarters in (3, 4)]
     for n in range(30):
         body, opening, ending = prose(f"body {n}", 60), prose(100 + n, 6), prose(101 + n, 6)
         texts += [body, f"{opening} {body} {ending}"]
