@@ -15,7 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.llm.documents import doc_id, text
+from shelfwise.llm.documents import doc_id, text, whole_row
 from shelfwise.llm.ordering import running_totals
 from shelfwise.scratch import staged
 
@@ -27,6 +27,7 @@ class _Group(NamedTuple):
     start: int
     end: int
     first_row: int
+    digest: bytes
 
 
 def assign_shards(documents: DataFrame, shards: int, group: Column | None = None) -> DataFrame:
@@ -40,35 +41,61 @@ def assign_shards(documents: DataFrame, shards: int, group: Column | None = None
     The largest shard is as small as that order allows. A group that exceeds the capacity of the
     others gets a shard to itself, so that it does not leave the last shards empty.
     """
-    if shards < 1:
-        raise ValueError(f"There must be at least one shard, not {shards}.")
+    rows = _in_order(documents, group)
+    first_rows = [first.first_row for first in _first_groups(rows, shards)]
+    rows = rows.withColumn("shard", _last_at_most(first_rows, F.col("rows_before")))
+    slot = F.col("rows_before") - F.lit(first_rows)[F.col("shard")]
+    return rows.select("doc_id", "size", "text_crc32", "shard", slot.alias("slot"))
+
+
+def write_shards(documents: DataFrame, path: str, shards: int, group: Column | None = None) -> None:
+    """Write the documents to new ``shard=<n>`` folders, as ``assign_shards`` places them.
+
+    Many tasks share a shard, whose files hold its rows in the order of their names. A column that
+    is already called ``shard`` is replaced.
+    """
+    digests = [first.digest for first in _first_groups(_in_order(documents, group), shards)]
+    rows = documents.select(_digest(group), doc_id(), whole_row(documents.drop("shard")))
+    order = "shard", "digest", F.asc_nulls_last("doc_id")
+    (
+        rows.withColumn("shard", _last_at_most(digests, F.col("digest")))
+        .repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .select("row.*", "shard")
+        .write.parquet(path, partitionBy="shard")
+    )
+
+
+def _digest(group: Column | None) -> Column:
     key = text() if group is None else group.cast("string")
+    return F.coalesce(F.unhex(F.sha2(key, 256)), F.lit(b"")).alias("digest")
+
+
+def _in_order(documents: DataFrame, group: Column | None) -> DataFrame:
     rows = documents.select(
         doc_id(),
         (F.octet_length(text()).cast("long") + 1).alias("size"),
         F.crc32(text().cast("binary")).alias("text_crc32"),
-        F.unhex(F.sha2(key, 256)).alias("group"),
+        _digest(group),
         F.monotonically_increasing_id().alias("row"),
     )
-    order = "group", F.asc_nulls_last("doc_id"), "text_crc32", "row"
-    rows = running_totals(staged(rows), order, "size")
-    groups = rows.groupBy("group").agg(
+    order = "digest", F.asc_nulls_last("doc_id"), "text_crc32", "row"
+    return running_totals(staged(rows), order, "size")
+
+
+def _first_groups(rows: DataFrame, shards: int) -> list[_Group]:
+    """The group with which each shard begins."""
+    if shards < 1:
+        raise ValueError(f"There must be at least one shard, not {shards}.")
+    groups = rows.groupBy("digest").agg(
         F.min("size_before").alias("start"),
         F.max(F.col("size_before") + F.col("size")).alias("end"),
         F.min("rows_before").alias("first_row"),
     )
-    first_rows = _first_rows(staged(groups.drop("group")), shards)
-
-    rows = rows.withColumn("shard", _last_at_most(first_rows, F.col("rows_before")))
-    slot = F.col("rows_before") - F.lit(first_rows)[F.col("shard")]
-    return rows.select("doc_id", "size", "text_crc32", "shard", slot.alias("slot"))
-
-
-def _first_rows(groups: DataFrame, shards: int) -> list[int]:
-    """The number of the row with which each shard begins."""
+    groups = staged(groups.select(*_Group._fields))
     count, total = groups.agg(F.count("*"), F.max("end")).first()
     if not count:
-        return [0]
+        return [_Group(0, 0, 0, b"")]
     width = GROUPS_PER_CELL * total // count
     cells = groups.withColumn(
         "cell", F.explode(F.expr(f"sequence(start div {width}, (`end` - 1) div {width})"))
@@ -78,7 +105,7 @@ def _first_rows(groups: DataFrame, shards: int) -> list[int]:
         starts = _minimax_starts(known, total, shards)
         unsure = [start for start in starts if _group_at(known, start) is None]
         if not unsure:
-            return [_group_at(known, start).first_row for start in starts]
+            return [_group_at(known, start) for start in starts]
         wanted = {start // width + side for start in unsure for side in (-1, 0, 1)}
         fetched = cells.where(F.col("cell").isin(wanted)).drop("cell").collect()
         known = sorted({*known, *map(_Group._make, fetched)})

@@ -6,6 +6,7 @@ from collections import Counter
 from hashlib import sha256
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -63,6 +64,18 @@ def test_any_column_can_name_the_groups(spark):
     assert sorted(shard for _, shard in {(row[0] % 4, row[3]) for row in placed}) == [0, 0, 1, 1]
 
 
+def test_shard_files_hold_their_rows_in_slot_order(spark, tmp_path, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    documents = documents_of(spark, [*AWKWARD_ROWS, *((n, f"t{n % 70}", "a") for n in range(200))])
+    sharding.write_shards(documents, str(tmp_path / "shards"), 4)
+    written = []
+    for shard in range(4):
+        paths = sorted((tmp_path / "shards" / f"shard={shard}").glob("*.parquet"))
+        ids = [i for path in paths for i in pq.ParquetFile(path).read()["doc_id"].to_pylist()]
+        written += [(doc_id, shard, slot) for slot, doc_id in enumerate(ids)]
+    assert_rows(sharding.assign_shards(documents, 4).select("doc_id", "shard", "slot"), written)
+
+
 def test_balanced_shards(run, data_dir):
     result = run(queries.balanced_shards)
     assert {(row[3], row[6]) for row in result} == {("bytes", None)}
