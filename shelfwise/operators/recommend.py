@@ -82,11 +82,7 @@ def recommend(
 
     Pass reviews as ``exclude`` to recommend only items that the user has not reviewed.
     """
-    if exclude is not None:
-        exclude = distinct_keys(exclude, *PAIR_KEY).toDF("category", "query_id", "target_id")
-    users, items = _users(profiles), _items(item_vectors)
-    lists = neighbors.nearest(users, items, k, max_distance, method, exclude)
-    return _named(lists, "user_id", "parent_asin")
+    return recommend_from(index_items(item_vectors, max_distance, method), profiles, k, exclude)
 
 
 def index_items(
@@ -96,9 +92,14 @@ def index_items(
     return Index(_items(item_vectors), max_distance, method)
 
 
-def recommend_from(index: Index, profiles: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
+def recommend_from(
+    index: Index, profiles: DataFrame, k: int = LIST_LENGTH, exclude: DataFrame | None = None
+) -> DataFrame:
     """Like ``recommend``. Only items in the cells that the profiles reach are shuffled."""
-    return _named(neighbors.nearest_in(index, _users(profiles), k), "user_id", "parent_asin")
+    if exclude is not None:
+        exclude = distinct_keys(exclude, *PAIR_KEY).toDF("category", "query_id", "target_id")
+    lists = neighbors.nearest_in(index, _users(profiles), k, exclude)
+    return _named(lists, "user_id", "parent_asin")
 
 
 def nest_lists(recommendations: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ only the best seller are one query. The rest are joined on their cells and score
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
+from threading import Lock
 
 import numpy as np
 import pyarrow as pa
@@ -82,14 +82,17 @@ class Index:
         self._members = _members(targets.withColumn("depth", F.lit(0)), is_query=False)
         cells = method.cells(self._members, _min_cosine(max_distance))
         self._placement = {"cells": cells, "buckets": method.buckets()}
+        self._lock, self._placed = Lock(), None
 
-    @cached_property
     def _targets(self) -> _Side:
-        return _Side(self._members, self._placement)
+        """The targets get their cells side by side with the first queries."""
+        with self._lock:
+            self._placed = self._placed or _Side(self._members, self._placement)
+        return self._placed
 
     def match(self, rows: DataFrame, only_connecting: bool = False) -> Matches:
         """Match a table of queries, as ``match_vectors`` does."""
-        sides = [lambda: _Side(_members(rows, True), self._placement), lambda: self._targets]
+        sides = [lambda: _Side(_members(rows, True), self._placement), self._targets]
         queries, targets = run_each(rows.sparkSession, lambda prepare: prepare(), sides)
         distinct = queries.distinct.union(targets.distinct)
         loads = {c: n + targets.loads[c] for c, n in queries.loads.items() if c in targets.loads}

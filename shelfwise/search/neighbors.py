@@ -110,22 +110,23 @@ def nearest(
     ``exclude`` lists distinct ``(category, query_id, target_id)`` pairs that are passed over before
     the list is cut.
     """
+    return nearest_in(Index(targets, max_distance, method), queries, k, exclude)
+
+
+def nearest_in(
+    index: Index, queries: DataFrame, k: int = LIST_LENGTH, exclude: DataFrame | None = None
+) -> DataFrame:
+    """Like ``nearest``, among targets that are prepared already."""
     if exclude is None:
-        queries = queries.withColumn("depth", F.lit(k))
-        return _shortlists(match_vectors(queries, targets, max_distance, method), k)
+        return _shortlists(index.match(queries.withColumn("depth", F.lit(k))), k)
 
     passed_over = exclude.groupBy("category", F.col("query_id").alias("id")).count()
     queries = lookup_join(queries, passed_over, ["category", "id"], "left")
     queries = queries.withColumn("depth", k + F.coalesce("count", F.lit(0)))
-    candidates = _shortlists(match_vectors(queries, targets, max_distance, method), k)
+    candidates = _shortlists(index.match(queries), k)
     return _ranked_again(lookup_join(candidates, exclude, exclude.columns, "left_anti"), k)
 
 
-def nearest_in(index: Index, queries: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
-    """Like ``nearest``, among targets that are prepared already."""
-    return _shortlists(index.match(queries.withColumn("depth", F.lit(k))), k)
-
-
 def nearest_others(
     rows: DataFrame,
     k: int = LIST_LENGTH,

@@ -82,7 +82,7 @@ def _products(
         compact = rows._replace(indices=columns[rows.indices], width=is_common.sum() + 1)
         return compact.dense()[:, 1:]
 
-    matrix = common_part(targets).T
+    matrix, owners = common_part(targets).T, targets.owners
     size = max(32, CHUNK_CELLS // max(matrix.shape))
     for chunk in np.split(chosen, range(size, len(chosen), size)):
         block = queries.take(chunk)
@@ -92,7 +92,7 @@ def _products(
         postings = order[spans(starts[block.indices[rare]], hits)]
         np.add.at(
             scores.reshape(-1),
-            np.repeat(block.owners[rare] * targets.height, hits) + targets.owners[postings],
+            np.repeat(block.owners[rare] * targets.height, hits) + owners[postings],
             np.repeat(block.values[rare], hits) * targets.values[postings],
         )
         yield chunk, scores
