@@ -4,10 +4,8 @@ They read the tables ``documents`` (``doc_id, text, source``) and ``labels`` (``
 and the tokenizer files in the folder that TOKENIZER_DIR names.
 """
 
-import zlib
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,15 +57,11 @@ def packed_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Inputs(spark, data_dir)
     store, tokenizer = data.output("tokens"), vocabulary_path(WORD_TOKENIZER)
     token_store.write_tokens(data.table("documents"), store, tokenizer, END_ID)
-
-    def checksum(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sums = [zlib.crc32(ids.values.to_numpy().astype("<u4")) for ids in batch["ids"]]
-            yield batch.drop_columns("ids").append_column("ids_crc32", pa.array(sums, pa.int64()))
-
-    stored = token_store.read_tokens(spark, store)
-    return stored.withColumn("n_tokens", F.size("ids").cast("long")).mapInArrow(
-        checksum, "doc_id long, start long, n_tokens long, ids_crc32 long"
+    return token_store.read_tokens(spark, store, as_bytes=True).select(
+        "doc_id",
+        "start",
+        (F.length("ids") / token_store.ID_TYPE.itemsize).cast("long").alias("n_tokens"),
+        F.crc32("ids").alias("ids_crc32"),
     )
 
 

@@ -13,6 +13,7 @@ files, on any file system and whichever executors are lost on the way.
 
 from array import array
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +33,7 @@ SEGMENT = (
     "offset long, n_ids long, doc_ids array<long>, lengths array<long>, "
     "block_offsets array<long>, words binary"
 )
-DOCUMENT_IDS = "doc_id long, start long, ids array<int>"
+ID_TYPE = np.dtype("<i4")
 
 
 class _Encoder:
@@ -110,12 +111,13 @@ def write_tokens(
 
 
 def read_tokens(
-    spark: SparkSession, path: str, between: tuple[int, int] | None = None
+    spark: SparkSession, path: str, between: tuple[int, int] | None = None, as_bytes: bool = False
 ) -> DataFrame:
     """Each stored document's ``doc_id``, its ``start`` in the stream and its ``ids``.
 
     ``between`` asks for an inclusive range of ``doc_id`` only. Other segments are then skipped by
-    the scan, and other blocks by their offsets.
+    the scan, and other blocks by their offsets. With ``as_bytes`` the ids come as a buffer of
+    little-endian 32-bit integers, which a data loader can use as it is, and not as a list.
     """
     segments = spark.read.parquet(files.join(path, "segments"))
     if between:
@@ -125,14 +127,17 @@ def read_tokens(
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for segment in batch.to_struct_array():
-                yield _unpack_segment(segment, between)
+                yield _unpack_segment(segment, between, as_bytes)
 
     # The parts are one row for each task that wrote the store.
     parts = F.broadcast(spark.read.parquet(files.join(path, "parts")))
-    return segments.join(parts, "part").mapInArrow(unpack, DOCUMENT_IDS)
+    schema = f"doc_id long, start long, ids {'binary' if as_bytes else 'array<int>'}"
+    return segments.join(parts, "part").mapInArrow(unpack, schema)
 
 
-def _unpack_segment(segment: pa.StructScalar, between: tuple[int, int] | None) -> pa.RecordBatch:
+def _unpack_segment(
+    segment: pa.StructScalar, between: tuple[int, int] | None, as_bytes: bool
+) -> pa.RecordBatch:
     doc_ids = segment["doc_ids"].values
     first, stop = 0, len(doc_ids)
     if between:
@@ -141,11 +146,16 @@ def _unpack_segment(segment: pa.StructScalar, between: tuple[int, int] | None) -
     bounds = offsets(segment["lengths"].values.to_numpy())[first : stop + 1]
     words = np.frombuffer(segment["words"].as_buffer(), simple8b.WORD_TYPE)
     block_offsets = segment["block_offsets"].values.to_numpy()
-    ids = simple8b.decode_range(words, block_offsets, bounds[0], bounds[-1])
+    ids = simple8b.decode_range(words, block_offsets, bounds[0], bounds[-1]).astype(ID_TYPE)
+    if as_bytes:
+        buffers = [ids[start:end].tobytes() for start, end in pairwise(bounds - bounds[0])]
+        by_document = pa.array(buffers, pa.binary())
+    else:
+        by_document = lists(ids, np.diff(bounds))
     return pa.record_batch(
         {
             "doc_id": doc_ids[first:stop],
             "start": segment["part_start"].as_py() + segment["offset"].as_py() + bounds[:-1],
-            "ids": lists(ids.astype(np.int32), np.diff(bounds)),
+            "ids": by_document,
         }
     )
