@@ -5,6 +5,7 @@ after the vocabulary and never come from encoding, so no text can forge the end
 """
 
 from collections.abc import Callable, Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from shelfwise.llm.byte_bpe import Codec
-from shelfwise.operators.skew import lookup_join
+from shelfwise.operators.skew import broadcast_if_small, lookup_join
+from shelfwise.scratch import staged
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
 TRAINED_ROLE, UNKNOWN_ROLE = "assistant", "unknown"
@@ -61,14 +63,20 @@ def format_preferences(
     column by column, to the whole example, if both sides number their shared turns alike.
     """
     turns = _turns(chosen, "chosen", page_turns).union(_turns(rejected, "rejected", page_turns))
-    pages = turns.groupBy("conv_id", "page").agg(_side("chosen"), _side("rejected"))
+    long = staged(turns.where(F.col("page") > 0).select("conv_id").distinct())
+    n_long = long.count()
+    forks = (
+        _pages(lookup_join(turns, broadcast_if_small(long, n_long), ["conv_id"], "left_semi"))
+        .where(F.col("chosen") != F.col("rejected"))
+        .groupBy("conv_id")
+        .agg(F.min("page").alias("fork_page"))
+    )
+    pages = lookup_join(_pages(turns), broadcast_if_small(forks, n_long), ["conv_id"], "left")
+
     agreement = F.zip_with("chosen", "rejected", lambda one, other: one.eqNullSafe(other))
     shared = F.array_position(F.array_append(agreement, False), False) - 1
-
-    forks = pages.where(F.col("chosen") != F.col("rejected")).groupBy("conv_id")
-    forks = forks.agg(F.min("page").alias("fork_page"))
-    prompt_turns = F.when(F.col("page") > F.col("fork_page"), 0).otherwise(shared)
-    pages = lookup_join(pages, forks, ["conv_id"], "left").withColumn("prompt_turns", prompt_turns)
+    is_after_fork = F.col("page") > F.col("fork_page")
+    pages = pages.withColumn("prompt_turns", F.when(is_after_fork, 0).otherwise(shared))
 
     def render(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -93,28 +101,33 @@ def _turns(conversations: DataFrame, side: str, page_turns: int) -> DataFrame:
     )
 
 
-def _side(side: str) -> Column:
-    entries = F.collect_set(F.when(F.col("side") == side, F.col("entry")))
-    return F.sort_array(entries)["said"].alias(side)
+def _pages(turns: DataFrame) -> DataFrame:
+    def said(side: str) -> Column:
+        entries = F.collect_set(F.when(F.col("side") == side, F.col("entry")))
+        return F.sort_array(entries)["said"].alias(side)
+
+    return turns.groupBy("conv_id", "page").agg(said("chosen"), said("rejected"))
 
 
 def _example(page: dict, codec: Codec) -> dict:
     shared = page["prompt_turns"]
     parts = {side: page[side][shared:] for side in ("chosen", "rejected")}
-    example = dict(page)
+    example, encode = dict(page), cache(codec.encode)
     for name, turns in {"prompt": page["chosen"][:shared], **parts}.items():
         example[name] = "".join(f"{TURN_START}{t['role']}\n{t['text']}{TURN_END}\n" for t in turns)
-        example[f"{name}_ids"], example[f"{name}_mask"] = _encode(turns, codec)
+        example[f"{name}_ids"], example[f"{name}_mask"] = _encode(turns, encode, codec.size)
     example["is_trainable"] = all(example[f"{side}_mask"].any() for side in parts)
     return example
 
 
-def _encode(turns: list[dict], codec: Codec) -> tuple[np.ndarray, np.ndarray]:
+def _encode(
+    turns: list[dict], encode: Callable[[str], np.ndarray], start_id: int
+) -> tuple[np.ndarray, np.ndarray]:
     """Headers and texts are encoded apart, so that no token lies across the edge of a mask."""
     pieces, trained = [np.empty(0, np.int32)], [False]
     for turn in turns:
-        pieces += [[codec.size], codec.encode(f"{turn['role']}\n")]
-        pieces += [codec.encode(turn["text"]), [codec.size + 1], codec.encode("\n")]
+        pieces += [[start_id], encode(f"{turn['role']}\n")]
+        pieces += [encode(turn["text"]), [start_id + 1], encode("\n")]
         is_trained = turn["role"] == TRAINED_ROLE
         trained += [False, False, is_trained, is_trained, False]
     return np.concatenate(pieces, dtype=np.int32), np.repeat(trained, [len(p) for p in pieces])
