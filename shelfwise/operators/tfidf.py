@@ -84,7 +84,6 @@ def vectorize(frequencies: DataFrame, weights: DataFrame) -> DataFrame:
     ``frequencies`` is read several times.
     """
     repeated = staged(frequent_keys(frequencies, *ITEM_KEY, min_count=2))
-    repeated = broadcast_if_small(repeated, repeated.count())
     weighted = apply_idf(frequencies, weights).select(*ITEM_KEY, "vector")
     single, several = (lookup_join(weighted, repeated, ITEM_KEY, how) for how in ("anti", "semi"))
     has_zero = F.array_contains("vector.values", 0.0)

@@ -56,7 +56,7 @@ def tile(rows: DataFrame, loads: Mapping[str, int], tile_entries: int = TILE_ENT
     plan = F.from_json(F.lit(json.dumps(plans)), "map<string, array<bigint>>")[F.col("category")]
     placed = (
         rows.where(F.col("category").isin(*plans))
-        .withColumns({"first_tile": plan[0], "bundles": plan[1]})
+        .withColumns({"first_tile": plan[0], "bundles": plan[1], "load": _row_load()})
         .withColumn("code", F.explode(_best_band_of_each_bundle()))
         .withColumn("bundle", F.expr(f"code div {BANDS}"))
         .withColumn("band", (F.col("code") % BANDS).cast("int"))
@@ -82,8 +82,7 @@ def _best_band_of_each_bundle() -> Column:
 
         return F.filter(codes, opens_bundle)
 
-    bundled = F.transform("cells", lambda code: code % (F.col("bundles") * BANDS))
-    return let(F.sort_array(bundled), firsts)
+    return let(F.expr(f"sort_array(transform(cells, code -> code % (bundles * {BANDS})))"), firsts)
 
 
 def _side(is_query: bool) -> str:
@@ -92,18 +91,18 @@ def _side(is_query: bool) -> str:
 
 def _loads_before(is_query: bool) -> Column:
     """An aggregate: one side's load in the bands before each band, and lastly in all."""
-    load = F.when(F.col("is_query") == is_query, _row_load()).otherwise(0)
-    sums = (F.sum(F.when(F.col("band") < band, load).otherwise(0)) for band in range(BANDS + 1))
-    return F.array(*sums).alias(_side(is_query))
+    sums = (f"sum(if(is_query = {is_query} AND band < {n}, load, 0))" for n in range(BANDS + 1))
+    return F.expr(f"array({', '.join(sums)})").alias(_side(is_query))
 
 
 def _blocks(is_query: bool, tile_entries: int) -> Column:
     """A generator of a row's one block of its own side, or of those it must meet on the other."""
-    before, band = F.col(_side(is_query)), F.col("band")
-    place = before[band] + F.pmod(F.xxhash64("key"), before[band + 1] - before[band])
-    in_reach = before[BANDS - band]
-    return F.explode(
-        F.when(F.col("is_query") == is_query, F.array(F.floor(place / tile_entries))).when(
-            in_reach > 0, F.sequence(F.lit(0), F.floor((in_reach - 1) / tile_entries))
-        )
+    before = _side(is_query)
+    place = f"{before}[band] + pmod(xxhash64(key), {before}[band + 1] - {before}[band])"
+    in_reach = f"{before}[{BANDS} - band]"
+    return F.expr(
+        f"""explode(CASE
+            WHEN is_query = {is_query} THEN array(({place}) div {tile_entries})
+            WHEN {in_reach} > 0 THEN sequence(0, ({in_reach} - 1) div {tile_entries})
+        END)"""
     )
