@@ -1,9 +1,11 @@
-"""How the corpus operators read documents, and how their verdicts get back to the rows."""
+"""How the corpus operators read documents, and how their decisions get back to the rows."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions.columns import top_level
+from shelfwise.operators.skew import broadcast_if_small, lookup_join
+from shelfwise.scratch import staged
 
 # ASCII white space, and the words between it.
 SPACES = r"[\x20\x09-\x0D]+"
@@ -30,21 +32,21 @@ def whole_row(documents: DataFrame) -> Column:
     return F.struct(*map(top_level, documents.columns)).alias("row")
 
 
-def keep_rows(documents: DataFrame, keepers: DataFrame) -> DataFrame:
-    """One row of ``documents`` for each ``(doc_id, text_hash)`` of ``keepers``.
+def keep_rows(documents: DataFrame, decisions: DataFrame) -> DataFrame:
+    """Apply ``decisions``, one ``(doc_id, text_hash, kept)`` for each row of ``documents``.
 
-    Rows that agree in id and text are reduced before the only shuffle of the texts. If they differ
-    elsewhere, the row whose other columns sort first as JSON stays.
+    Only the exceptions are joined, so the texts are shuffled once at most, and not at all if those
+    are few. Of rows that agree in id and text, only the one that sorts first as JSON can stay.
     """
-    others = [top_level(name) for name in documents.columns if name != "text"]
-    rows = documents.select(
-        F.struct(doc_id(), text_hash()).alias("key"),
-        F.to_json(F.struct(*others, F.isnull("text"))).alias("others"),
-        whole_row(documents),
-    )
-    return (
-        rows.groupBy("key")
-        .agg(F.min_by("row", "others").alias("row"))
-        .join(keepers.select(F.struct("doc_id", "text_hash").alias("key")), "key", "left_semi")
-        .select("row.*")
-    )
+    key = "doc_id", "text_hash"
+    by_key = decisions.groupBy(*key).agg(F.bool_or("kept").alias("kept"), F.count("*").alias("n"))
+    exceptions = staged(by_key.where("NOT kept OR n > 1"))
+    n_exceptions, n_repeated = exceptions.agg(F.count("*"), F.count_if("kept")).first()
+
+    rows = documents.select(doc_id(), text_hash(), whole_row(documents))
+    kept = lookup_join(rows, broadcast_if_small(exceptions, n_exceptions, 64), key, "left_anti")
+    if n_repeated:
+        repeated = broadcast_if_small(exceptions.where("kept"), n_repeated, 64)
+        repeats = lookup_join(rows, repeated, key, "left_semi").groupBy(*key)
+        kept = kept.union(repeats.agg(F.min_by("row", F.to_json("row"))))
+    return kept.select("row.*")

@@ -71,7 +71,7 @@ def find_copies(documents: DataFrame, fan_in: int = FAN_IN) -> DataFrame:
 
 def drop_copies(documents: DataFrame, fan_in: int = FAN_IN) -> DataFrame:
     """The rows that ``find_copies`` keeps."""
-    return keep_rows(documents, find_copies(documents, fan_in).where("kept"))
+    return keep_rows(documents, find_copies(documents, fan_in))
 
 
 def _digest(content: Column) -> Column:

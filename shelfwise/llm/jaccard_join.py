@@ -96,7 +96,7 @@ def drop_near_copies(
     documents: DataFrame, width: int = SHINGLE_WORDS, threshold: float = THRESHOLD
 ) -> DataFrame:
     """One row of each component, the one with the smallest id. Of repeated rows, one stays."""
-    return keep_rows(documents, similarity_classes(documents, width, threshold).where("kept"))
+    return keep_rows(documents, similarity_classes(documents, width, threshold))
 
 
 def _routes(sets: DataFrame, threshold: Fraction) -> DataFrame:
