@@ -14,6 +14,9 @@ BATCH_BYTES = 4 * 2**20
 # What a row is taken to cost beside its content, so that empty rows also fill a batch.
 ROW_BYTES = 64
 
+# About 50 MB of short strings, and just too few for a dict to double its table once more.
+MEMO_ENTRIES = 340_000
+
 
 def slices(values: pa.Array, limit: int = BATCH_BYTES) -> Iterator[slice]:
     """Cut texts or lists into runs that exceed ``limit`` bytes or entries by one row at most."""
@@ -28,7 +31,10 @@ def bounded(
     batches: Iterable[pa.RecordBatch], column: str, limit: int = BATCH_BYTES
 ) -> Iterator[pa.RecordBatch]:
     """The same rows in batches that hold about ``limit`` bytes or entries of ``column``."""
-    return (batch[rows] for batch in batches for rows in slices(batch[column], limit))
+    for batch in batches:
+        # A worker outlives its tasks, and Arrow would keep all that the earlier ones have freed.
+        pa.default_memory_pool().release_unused()
+        yield from (batch[rows] for rows in slices(batch[column], limit))
 
 
 def utf8(texts: pa.Array | pa.ChunkedArray) -> list[bytes]:
@@ -51,7 +57,7 @@ class Memo(dict):
 
     LONGEST_KEY = 64
 
-    def __init__(self, compute: Callable, capacity: int = 600_000) -> None:
+    def __init__(self, compute: Callable, capacity: int = MEMO_ENTRIES) -> None:
         super().__init__()
         self._compute, self._capacity = compute, capacity
 

@@ -22,7 +22,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm.batches import BATCH_BYTES, Batches, Memo, bounded, lists, utf8
+from shelfwise.llm.batches import MEMO_ENTRIES, Batches, Memo, bounded, lists, utf8
 from shelfwise.llm.documents import doc_id, text
 from shelfwise.llm.vocabularies import per_worker, read_vocabulary
 
@@ -32,7 +32,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 ENCODED = "doc_id long, ids array<int>"
 DECODED = f"{ENCODED}, decoded binary"
 
-REMEMBERED_PAIRS = 600_000
+# The bytes of text, or the ids, that are coded at a time.
+_BATCH_SIZE = 2**19
 
 # Stands before the first token of a piece, and for the prefix of a single byte.
 NOTHING = -1
@@ -91,7 +92,7 @@ class Codec:
         while True:
             pair = tokens[-1] * self.size + token
             if (fits := compatible.get(pair)) is None:
-                if len(compatible) >= REMEMBERED_PAIRS:
+                if len(compatible) >= MEMO_ENTRIES:
                     compatible.clear()
                 fits = compatible[pair] = self._survive_merging(tokens[-1], token)
             if fits:
@@ -147,12 +148,12 @@ def round_trip(documents: DataFrame, codec: Callable[[], Codec]) -> DataFrame:
 
 
 def _encode(batches: Batches, codec: Callable[[], Codec]) -> Batches:
-    for batch in bounded(batches, "text"):
+    for batch in bounded(batches, "text", _BATCH_SIZE):
         encoded = [codec().encode(raw.decode(errors="replace")) for raw in utf8(batch["text"])]
         ids = lists(np.concatenate(encoded), [len(ids) for ids in encoded])
         yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids})
 
 
 def _decode(batches: Batches, codec: Callable[[], Codec]) -> Batches:
-    for batch in bounded(batches, "ids", BATCH_BYTES // 4):
+    for batch in bounded(batches, "ids", _BATCH_SIZE):
         yield batch.append_column("decoded", codec().decode(batch["ids"]))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from shelfwise.llm.batches import Memo, bounded
+from shelfwise.llm.batches import MEMO_ENTRIES, Memo, bounded
 from shelfwise.llm.documents import doc_id, text
 from shelfwise.llm.pre_tokens import Piece, PreTokenizer
 from shelfwise.llm.vocabularies import per_worker, read_vocabulary
@@ -30,7 +30,7 @@ class TokenCounter:
 
     def __init__(self, definition: str, whole_tokens: frozenset[str]) -> None:
         self._pre_tokenizer, self._whole_tokens = PreTokenizer(definition), whole_tokens
-        self.merged = Memo(self._merge, capacity=1_000_000)
+        self.merged = Memo(self._merge, 2 * MEMO_ENTRIES)
 
     def _merge(self, piece: Piece) -> int:
         return len(self._pre_tokenizer.model.tokenize(piece) if isinstance(piece, str) else piece)

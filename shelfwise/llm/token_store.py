@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.llm import simple8b
-from shelfwise.llm.batches import BATCH_BYTES, Memo, bounded, lists, offsets
+from shelfwise.llm.batches import BATCH_BYTES, MEMO_ENTRIES, Memo, bounded, lists, offsets
 from shelfwise.llm.documents import doc_id, text, text_hash
 from shelfwise.llm.ordering import part_offsets
 from shelfwise.llm.pre_tokens import Piece, PreTokenizer
@@ -41,7 +41,7 @@ class _Encoder:
 
     def __init__(self, definition: str, end_id: int) -> None:
         self._pre_tokenizer, self._end_id = PreTokenizer(definition), end_id
-        self._merged = Memo(self._merge, capacity=1_000_000)
+        self._merged = Memo(self._merge, 2 * MEMO_ENTRIES)
 
     def _merge(self, piece: Piece) -> bytes:
         if isinstance(piece, str):
