@@ -3,7 +3,8 @@
 Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the tables
 ``documents`` and ``labels``. All but the last return rows of ``docs`` with all their columns,
 whatever those are called. Every stage takes a null text for an empty one, carries other nulls
-through, reads whole texts and turns an empty table into an empty table.
+through, reads whole texts and turns an empty table into an empty table. Stages that run Python
+lower the session's limit on the bytes of an Arrow batch.
 """
 
 from argparse import ArgumentParser
@@ -16,19 +17,29 @@ from shelfwise.queries.inputs import Inputs
 from shelfwise.scratch import staged
 from shelfwise.session import build_session
 
+ARROW_BATCH_BYTES = 3 * 2**20
+
+
+def _use_small_arrow_batches(spark: SparkSession) -> None:
+    """With larger ones, executors pile up native buffers from one stage to the next."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", ARROW_BATCH_BYTES)
+
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the rules learned from the folder's labels reject. Equal texts fare alike."""
+    _use_small_arrow_batches(spark)
     return quality.keep_good(docs, queries.quality_model(spark, sf_dir))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of texts equal but for white space, keep one row: the longest, then the smallest id."""
+    _use_small_arrow_batches(spark)
     return exact_dedup.drop_copies(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group linked by five-word shingles at 0.75, keep one row: the smallest id."""
+    _use_small_arrow_batches(spark)
     return jaccard_join.drop_near_copies(docs)
 
 
@@ -39,6 +50,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_bytes(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's ``doc_id``, ``n_tokens`` and ``ids``, and a digest of what they decode to."""
+    _use_small_arrow_batches(spark)
     return byte_bpe.round_trip(docs, queries.byte_codec(spark)).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
