@@ -10,8 +10,10 @@ Latin-1 characters with the same numbers.
 """
 
 import base64
+import sys
 from array import array
 from collections.abc import Callable
+from functools import cache
 from itertools import pairwise
 
 import ahocorasick
@@ -19,6 +21,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,11 +41,27 @@ _BATCH_SIZE = 2**19
 # Stands before the first token of a piece, and for the prefix of a single byte.
 NOTHING = -1
 
+# A code point that no version of Unicode will assign.
+_NEVER_ASSIGNED = "\uffff"
+
+
+@cache
+def unassigned_in_tiktoken() -> str:
+    """The characters that ``regex`` knows, but that are newer than tiktoken's Unicode tables."""
+    every = np.arange(sys.maxunicode + 1, dtype="<u4").tobytes().decode("utf-32-le", "ignore")
+    assigned = "".join(regex.findall(r"[^\p{Cn}\p{Co}]+", every))
+    ranks = {bytes([byte]): byte for byte in range(256)}
+    sieve = tiktoken.Encoding("sieve", pat_str=r"\p{Cn}", mergeable_ranks=ranks, special_tokens={})
+    return sieve.decode(sieve.encode_ordinary(assigned))
+
 
 class Codec:
-    """Encodes and decodes by a rank file: lines of a base64 token and its rank."""
+    """Encodes and decodes by a rank file: lines of a base64 token and its rank.
+
+    To the ``pattern``, the characters of ``unassigned`` are neither letters nor digits.
+    """
 
-    def __init__(self, rank_file: str, pattern: str = SPLIT_PATTERN) -> None:
+    def __init__(self, rank_file: str, pattern: str = SPLIT_PATTERN, unassigned: str = "") -> None:
         lines = (line.split() for line in rank_file.splitlines() if line)
         tokens = {int(rank): base64.b64decode(token) for token, rank in lines}
         self.size = max(tokens) + 1
@@ -57,13 +76,13 @@ class Codec:
         for token, rank in self._ranks.items():
             self._automaton.add_word(token, (len(token) - 1, rank))
         self._automaton.make_automaton()
-        self._pattern = regex.compile(pattern)
+        self._pattern, self._unassigned = regex.compile(pattern), frozenset(unassigned)
         self._pieces = Memo(self._encode_piece)
         self._compatible: dict[int, bool] = {}
 
     def encode(self, content: str) -> np.ndarray:
         """The ids of a text, in which no string is special."""
-        pieces = self._pattern.findall(content, concurrent=False)
+        pieces = self._split(content)
         return np.frombuffer(b"".join(map(self._pieces.__getitem__, pieces)), np.int32)
 
     def decode(self, ids: pa.ListArray) -> pa.BinaryArray:
@@ -73,6 +92,12 @@ class Codec:
         tokens = self._bytes.take(pc.if_else(is_known, flat, None))
         return pc.binary_join(lists(tokens, ids.value_lengths().fill_null(0).to_numpy()), b"")
 
+    def _split(self, content: str) -> list[str]:
+        if content.isascii() or self._unassigned.isdisjoint(content):
+            return self._pattern.findall(content, concurrent=False)
+        masked = "".join(_NEVER_ASSIGNED if char in self._unassigned else char for char in content)
+        return [content[slice(*match.span())] for match in self._pattern.finditer(masked)]
+
     def _longest_prefix(self, token: str) -> int:
         prefixes = (token[:length] for length in reversed(range(len(token))))
         return next((self._ranks[prefix] for prefix in prefixes if prefix in self._ranks), NOTHING)
@@ -122,8 +147,11 @@ class Codec:
 def load_codec(
     spark: SparkSession, ranks_path: str, pattern: str = SPLIT_PATTERN
 ) -> Callable[[], Codec]:
-    """Broadcast a rank file. Tasks call the result to get their worker's codec."""
-    return per_worker(spark, Codec, read_vocabulary(ranks_path), pattern)
+    """Broadcast a rank file. Tasks call the result to get their worker's codec.
+
+    It splits texts by the Unicode version of the installed tiktoken, so that both give equal ids.
+    """
+    return per_worker(spark, Codec, read_vocabulary(ranks_path), pattern, unassigned_in_tiktoken())
 
 
 def encode_documents(documents: DataFrame, codec: Callable[[], Codec]) -> DataFrame:

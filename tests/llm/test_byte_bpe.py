@@ -1,6 +1,7 @@
 """The backtracking encoder against tiktoken."""
 
 import base64
+import sys
 from functools import cache
 from hashlib import sha256
 
@@ -17,7 +18,8 @@ from tests.llm.libraries import TEXTS, encoding, encoding_of
 
 @cache
 def codec(name=queries.BYTE_RANKS):
-    return byte_bpe.Codec(read_vocabulary(vocabulary_path(name)))
+    ranks = read_vocabulary(vocabulary_path(name))
+    return byte_bpe.Codec(ranks, unassigned=byte_bpe.unassigned_in_tiktoken())
 
 
 @pytest.mark.parametrize("name", [queries.BYTE_RANKS, "byte_bpe_50k.tiktoken"])
@@ -35,6 +37,16 @@ def test_made_up_vocabularies_with_dead_ends_and_unreachable_tokens(longer, text
     assert byte_bpe.Codec(ranks).encode(text).tolist() == encoding_of(ranks).encode_ordinary(text)
 
 
+def test_every_code_point_is_split_as_tiktoken_splits_it(spark):
+    # Only after a letter, digit or space is the apostrophe left over to start a contraction.
+    probes = [f"{chr(code)}'s" for code in range(sys.maxunicode + 1) if not 0xD800 <= code < 0xE000]
+    rows = [(at, "".join(probes[at : at + 4096])) for at in range(0, len(probes), 4096)]
+    documents = table(spark, rows, "doc_id bigint, text string").repartition(8)
+    encoded = byte_bpe.encode_documents(documents, queries.byte_codec(spark)).toArrow()
+    found = dict(zip(*encoded.to_pydict().values()))
+    assert [at for at, text in rows if found[at] != encoding().encode_ordinary(text)] == []
+
+
 def test_the_work_on_one_huge_piece_is_linear(monkeypatch):
     class Counting(dict):
         lookups = 0
