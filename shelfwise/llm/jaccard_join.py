@@ -5,7 +5,7 @@
 2. The other sets are ordered so that similar ones are neighbours, and cut into shards of bounded
    size. A large group of near copies simply spans several shards.
 3. A set is sent as a query to those shards whose earlier sets hold enough of its rare shingles.
-   A shard with too many queries is copied, and they are dealt out among its copies.
+   A shard with too many queries is copied, and they are dealt out among its copies (``routing``).
 4. Each task builds its shard's inverted lists and keeps the sets that reach the required overlap
    (``divide_skip``). It returns link counts and a spanning forest, never the pairs of a group.
 
@@ -21,10 +21,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from shelfwise.llm import routing
 from shelfwise.llm.divide_skip import InvertedIndex
 from shelfwise.llm.documents import keep_rows
-from shelfwise.llm.ordering import running_totals
-from shelfwise.llm.shingles import SHINGLES_PER_EXTRA, describe_sets, shingle_set
+from shelfwise.llm.shingles import describe_sets, shingle_set
 from shelfwise.operators.components import connected_components
 from shelfwise.operators.skew import broadcast_if_small, lookup_join
 from shelfwise.scratch import staged
@@ -43,6 +43,7 @@ def similarity_classes(
     width: int = SHINGLE_WORDS,
     threshold: float = THRESHOLD,
     shard_shingles: int = SHARD_SHINGLES,
+    count_links: bool = True,
 ) -> DataFrame:
     """Link the documents whose sets of ``width``-word shingles reach a Jaccard ``threshold``.
 
@@ -52,6 +53,10 @@ def similarity_classes(
     without words links with nothing. A row without an id links like any other, but names a
     component only if no member has an id. Repeated rows link with each other and agree in all
     columns. ``shard_shingles`` sizes the tasks and never changes the result.
+
+    Counting the links of a group of near copies takes time by the square of its size. Without
+    ``count_links`` there is no ``n_links``, and sets that are known to be connected are not
+    compared, so a closely knit group takes time by its size alone. The components are the same.
     """
     if width < 1 or not 0 < threshold <= 1:
         raise ValueError("Shingles need a word, and the threshold must lie in (0, 1].")
@@ -66,16 +71,23 @@ def similarity_classes(
         F.first("prefix").alias("prefix"),
         F.first("text").alias("text"),
     )
-    # No set is empty, so the shingles before a set name it and also say which shard holds it.
-    sets = running_totals(sets, ["home", "set_key"], "n_shingles").withColumns(
-        {"node": F.col("size_before"), "shard": F.expr(f"size_before div {shard_shingles}")}
-    )
+    sets = routing.lay_out(sets, shard_shingles)
 
-    def search(members: pa.Table) -> pa.Table:
+    def search_shard(members: pa.Table) -> pa.Table:
         return _search_shard(members, width, exact)
 
-    tasks = _deal(sets, staged(_routes(sets, exact)), shard_shingles).groupBy("shard", "replica")
-    findings = staged(tasks.applyInArrow(search, from_arrow_schema(_FINDING)))
+    def search(laid_out: DataFrame, routes: DataFrame) -> DataFrame:
+        tasks = routing.deal(laid_out, staged(routes), shard_shingles).groupBy("shard", "replica")
+        return staged(tasks.applyInArrow(search_shard, from_arrow_schema(_FINDING)))
+
+    homes = routing.crowded_homes(sets, shard_shingles)
+    if count_links or not (n_homes := homes.count()):
+        findings = search(sets, routing.all_routes(sets, exact))
+    else:
+        at_hubs = search(sets, routing.routes_to_hubs(sets, broadcast_if_small(homes, n_homes)))
+        sets = routing.gather_crowds(sets, _components(at_hubs), shard_shingles)
+        in_crowds = sets.where("crowd IS NOT NULL").select("node", "crowd", F.lit(0))
+        findings = search(sets, routing.routes_around_crowds(sets, exact)).union(in_crowds)
 
     alone = rows.where(F.isnull("set_key")).withColumns({"first": own, "n_links": F.lit(0)})
     return (
@@ -85,7 +97,7 @@ def similarity_classes(
             "doc_id",
             "n_shingles",
             F.col("first.doc_id").alias("component_id"),
-            "n_links",
+            *(["n_links"] if count_links else []),
             (F.col("first") == own).alias("kept"),
             "text_hash",
         )
@@ -96,49 +108,7 @@ def drop_near_copies(
     documents: DataFrame, width: int = SHINGLE_WORDS, threshold: float = THRESHOLD
 ) -> DataFrame:
     """One row of each component, the one with the smallest id. Of repeated rows, one stays."""
-    return keep_rows(documents, similarity_classes(documents, width, threshold))
-
-
-def _routes(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """The shards in which each set must be looked up, as ``(node, n_shingles, shard)``.
-
-    A shard must hold as much of the prefix as the smallest possible partner would share. In a large
-    corpus that spares a text the trip to every shard with which it has a phrase in common.
-    """
-    above, below = (threshold / SHINGLES_PER_EXTRA).as_integer_ratio()
-    postings = sets.select("node", "n_shingles", "shard", F.explode("prefix").alias("shingle"))
-    directory = postings.groupBy("shingle", "shard").agg(F.min("node").alias("earliest"))
-    return (
-        postings.drop("shard")
-        .join(directory.hint("merge"), "shingle")
-        .where(F.col("earliest") < F.col("node"))
-        .groupBy("node", "n_shingles", "shard")
-        .count()
-        .where(f"count > n_shingles * {above} div {below}")
-        .drop("count")
-    )
-
-
-def _deal(sets: DataFrame, routes: DataFrame, shard_shingles: int) -> DataFrame:
-    """The sets that each replica of a shard indexes, and those that it gets as queries."""
-    replicas = F.ceil(F.sum("n_shingles") / shard_shingles).alias("replicas")
-    loads = staged(routes.groupBy("shard").agg(replicas))
-    loads = broadcast_if_small(loads, loads.count(), row_bytes=32)
-    one_replica = F.pmod(F.xxhash64("node"), "replicas")
-    every_replica = F.explode(F.sequence(F.lit(0), F.col("replicas") - 1))
-    queries = routes.join(loads, "shard").select("node", "shard", one_replica, F.lit(True))
-    indexed = sets.join(loads, "shard").select("node", "shard", every_replica, F.lit(False))
-    places = staged(
-        queries.union(indexed)
-        .toDF("node", "shard", "replica", "is_query")
-        .groupBy("node", "shard", "replica")
-        .agg(F.max("is_query").alias("is_query"))
-    )
-    return (
-        sets.select("node", "copies", "text", F.col("shard").alias("own_shard"))
-        .join(broadcast_if_small(places, places.count(), row_bytes=64), "node")
-        .withColumn("is_indexed", F.col("shard") == F.col("own_shard"))
-    )
+    return keep_rows(documents, similarity_classes(documents, width, threshold, count_links=False))
 
 
 def _search_shard(members: pa.Table, width: int, threshold: Fraction) -> pa.Table:
@@ -166,14 +136,17 @@ def _search_shard(members: pa.Table, width: int, threshold: Fraction) -> pa.Tabl
     return pa.table([nodes[linked], nodes[trees[linked]], links[linked]], schema=_FINDING)
 
 
+def _components(findings: DataFrame) -> DataFrame:
+    forest = findings.where("node != linked_to").select("node", "linked_to")
+    return connected_components(forest.toDF("source", "target"))
+
+
 def _classes(sets: DataFrame, findings: DataFrame) -> DataFrame:
     """For each ``set_key``, the ``first`` row of its component and its rows' ``n_links``."""
-    forest = findings.where("node != linked_to").select("node", "linked_to")
-    components = connected_components(forest.toDF("source", "target"))
     links = findings.groupBy("node").agg(F.sum("links").alias("links"))
     labelled = staged(
         sets.join(links, "node", "left")
-        .join(components, "node", "left")
+        .join(_components(findings), "node", "left")
         .select(
             "set_key",
             "first",

@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from shelfwise.llm import jaccard_join, queries, shingles
+from shelfwise.llm import jaccard_join, queries, routing, shingles
 from shelfwise.llm.divide_skip import InvertedIndex
 from shelfwise.llm.queries_sql import NEAR_DUPLICATE_CLASSES
 from tests import brute_force
@@ -93,9 +93,41 @@ def test_counts_that_are_relayed_equal_those_sent_directly(spark, monkeypatch):
     assert_rows(shingles.describe_sets(documents, 5, Fraction(3, 4)), direct)
 
 
-def test_pairs_on_the_threshold_are_routed_but_shared_phrases_are_not(spark, monkeypatch):
-    found, route = [], jaccard_join._routes
-    monkeypatch.setattr(jaccard_join, "_routes", lambda *a: found.append(route(*a)) or found[0])
+@pytest.fixture
+def route_counts(monkeypatch):
+    """The number of routes in each pass of a search."""
+    counts, deal = [], routing.deal
+
+    def counting(sets, routes, shard_shingles):
+        counts.append(routes.count())
+        return deal(sets, routes, shard_shingles)
+
+    monkeypatch.setattr(routing, "deal", counting)
+    return counts
+
+
+@pytest.mark.parametrize("shard_shingles", [50, 1500])
+def test_skipping_the_links_within_crowds_changes_no_component(spark, route_counts, shard_shingles):
+    rows = [*families(), *AWKWARD_ROWS]
+    found = jaccard_join.similarity_classes(
+        documents_of(spark, rows), shard_shingles=shard_shingles, count_links=False
+    )
+    assert_rows(found.drop("kept", "text_hash"), [row[:3] for row in by_all_pairs(rows)])
+    assert len(route_counts) == 2
+
+
+def test_crowds_cost_one_visit_a_member_and_one_text_can_still_join_two(spark, route_counts):
+    bodies = prose("joined", 100), prose("joined", 150), prose("apart", 100)
+    texts = [f"{body} ending{n}" for body in bodies for n in range(200)] + [prose("joined", 124)]
+    rows = [(doc_id, text, "web") for doc_id, text in enumerate(texts)]
+    found = jaccard_join.similarity_classes(
+        documents_of(spark, rows), shard_shingles=1000, count_links=False
+    )
+    assert_rows(found.groupBy("component_id").count(), [(0, 401), (400, 200)])
+    assert sum(route_counts) < 2 * len(rows)
+
+
+def test_pairs_on_the_threshold_are_routed_but_shared_phrases_are_not(spark, route_counts):
     texts = [prose(n, quarters * n + 4) for n in range(1, 41) for quarters in (3, 4)]
     for n in range(30):
         body, opening, ending = prose(f"body {n}", 60), prose(100 + n, 6), prose(101 + n, 6)
@@ -104,7 +136,7 @@ def test_pairs_on_the_threshold_are_routed_but_shared_phrases_are_not(spark, mon
     classes = jaccard_join.similarity_classes(documents_of(spark, rows), shard_shingles=1)
     wanted = by_all_pairs(rows)
     assert_rows(classes.drop("kept", "text_hash"), wanted)
-    assert found[0].count() == sum(links for *_, links in wanted) / 2 == 70
+    assert sum(route_counts) == sum(links for *_, links in wanted) / 2 == 70
 
 
 @pytest.mark.parametrize("rows", [AWKWARD_ROWS, AWKWARD_ROWS[:3], []], ids=len)
