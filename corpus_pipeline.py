@@ -4,7 +4,7 @@ Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the f
 ``documents`` and ``labels``. All but the last return rows of ``docs`` with all their columns,
 whatever those are called. Every stage takes a null text for an empty one, carries other nulls
 through, reads whole texts and turns an empty table into an empty table. Stages that run Python
-lower the session's limit on the bytes of an Arrow batch.
+lower the session's limit on the bytes of an Arrow batch, and ``run`` puts it back.
 """
 
 from argparse import ArgumentParser
@@ -17,12 +17,13 @@ from shelfwise.queries.inputs import Inputs
 from shelfwise.scratch import staged
 from shelfwise.session import build_session
 
+ARROW_BATCH_OPTION = "spark.sql.execution.arrow.maxBytesPerBatch"
 ARROW_BATCH_BYTES = 3 * 2**20
 
 
 def _use_small_arrow_batches(spark: SparkSession) -> None:
     """With larger ones, executors pile up native buffers from one stage to the next."""
-    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", ARROW_BATCH_BYTES)
+    spark.conf.set(ARROW_BATCH_OPTION, ARROW_BATCH_BYTES)
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -71,8 +72,12 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written as Parquet and read by the next."""
     docs = Inputs(spark, sf_dir).spread_table("documents")
-    for _, stage in STAGES:
-        docs = staged(stage(spark, docs, sf_dir))
+    own_limit = spark.conf.get(ARROW_BATCH_OPTION)
+    try:
+        for _, stage in STAGES:
+            docs = staged(stage(spark, docs, sf_dir))
+    finally:
+        spark.conf.set(ARROW_BATCH_OPTION, own_limit)
     return docs
 
 
