@@ -25,7 +25,9 @@ def test_the_whole_pipeline(spark, data_dir, run):
     mix = mixture.report().select("doc_id", "copies")
     ids = {doc_id: encoding().encode_ordinary(text or "") for doc_id, text, _ in distinct}
     wanted = [(i, len(ids[i]), ids[i]) for i in Counter(dict(rows_of(mix))).elements()]
+    limit = spark.conf.get(corpus_pipeline.ARROW_BATCH_OPTION)
     assert_rows([row[:3] for row in run(corpus_pipeline.run)], wanted)
+    assert spark.conf.get(corpus_pipeline.ARROW_BATCH_OPTION) == limit
 
 
 @pytest.mark.parametrize("rows", [AWKWARD_ROWS, []], ids=["awkward", "none"])
