@@ -34,6 +34,11 @@ _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
 _SCALAR = rf'"({_STRING_BODY})"?|({_NUMBER})(?=\s*+[,\]}}])'
 _TAGGED_SCALAR = rf'"([^":]++):"|("):({_STRING_BODY}")'
 
+# Escapes are passed over whole, so that an escaped backslash never starts another.
+_SURROGATE = r"\\u[dD][89a-fA-F]\p{XDigit}{2}"
+_SURROGATE_PAIR = r"\\u[dD][89abAB]\p{XDigit}{2}\\u[dD][c-fC-F]\p{XDigit}{2}"
+_UP_TO_LONE_SURROGATE = rf"\G((?:[^\\]++|{_SURROGATE_PAIR}|(?!{_SURROGATE})\\.)*+){_SURROGATE}"
+
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -72,19 +77,35 @@ def field(record: Column, name: str) -> Column:
 
 
 def read_members(line: Column) -> Column:
-    """All ``(name, value)`` members of the line's object, the last one for a repeated name."""
+    """All ``(name, value)`` members of the line's object, the last one for a repeated name.
+
+    An escape that names half a surrogate pair is read as U+FFFD.
+    """
+    mended = F.regexp_replace(line, _UP_TO_LONE_SURROGATE, r"$1\\ufffd")
+    sound = F.when(line.contains(r"\ud") | line.contains(r"\uD"), mended).otherwise(line)
+    return let(read_map(sound), _last_members)
+
+
+def _last_members(latest_first: Column) -> Column:
+    names = latest_first["key"]
+    return F.transform(
+        F.array_distinct(names),
+        lambda name: F.struct(
+            _string(name).alias("name"),
+            latest_first[F.array_position(names, name) - 1]["value"].alias("value"),
+        ),
+    )
+
+
+def children(value: Column) -> Column:
+    """The ``(name, value)`` members of a tagged object, or a list's entries with null names."""
 
-    def members(latest_first: Column) -> Column:
-        names = latest_first["key"]
-        return F.transform(
-            F.array_distinct(names),
-            lambda name: F.struct(
-                _string(name).alias("name"),
-                latest_first[F.array_position(names, name) - 1]["value"].alias("value"),
-            ),
-        )
+    def unnamed(entry: Column) -> Column:
+        return F.struct(F.lit(None).cast("string").alias("name"), entry.alias("value"))
 
-    return let(read_map(line), members)
+    latest_first = F.reverse(F.map_entries(F.from_json(value, "map<string, string>")))
+    members = F.when(value.startswith("{"), let(latest_first, _last_members))
+    return members.otherwise(F.transform(_entries(value), unnamed))
 
 
 def read_map(line: Column) -> Column:
@@ -123,7 +144,8 @@ def _string(value: Column) -> Column:
     return F.when(value.startswith(":"), F.substr(value, F.lit(2)))
 
 
-def _number(value: Column) -> Column:
+def number_text(value: Column) -> Column:
+    """A tagged number as it was spelt; null for any other value."""
     return F.when(value.endswith(":") & ~value.startswith(":"), F.substring_index(value, ":", 1))
 
 
@@ -151,7 +173,7 @@ def json_type(value: Column) -> Column:
 def as_text(value: Column) -> Column:
     """Strings unescaped, numbers and booleans as spelt, lists and objects as JSON text."""
     return F.coalesce(
-        _string(value), _number(value), F.regexp_replace(value, _TAGGED_SCALAR, "$1$2$3")
+        _string(value), number_text(value), F.regexp_replace(value, _TAGGED_SCALAR, "$1$2$3")
     )
 
 
@@ -161,7 +183,7 @@ def as_type(value: Column, data_type: DataType) -> Column:
         case StringType():
             return _string(value)
         case NumericType():
-            return _number(value).try_cast(data_type)
+            return number_text(value).try_cast(data_type)
         case BooleanType():
             return value.try_cast(data_type)
         case ArrayType(elementType=entry_type):

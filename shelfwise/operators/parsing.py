@@ -32,7 +32,8 @@ def _with_record(lines: DataFrame, names: Sequence[str]) -> DataFrame:
     return with_costly_column(lines, "_record", json_values.read_object(F.col("raw_line"), names))
 
 
-def _status(is_loaded: Column) -> Column:
+def line_status(is_loaded: Column) -> Column:
+    """What becomes of the ``raw_line``: one that is not loaded is blank or rejected."""
     return F.when(is_loaded, LOADED).when(is_blank(), BLANK).otherwise(REJECTED)
 
 
@@ -58,7 +59,7 @@ def classify_lines(lines: DataFrame, schema: StructType, strict: bool = True) ->
         parsed = F.when(parsed.isNotNull(), read.cast(renamed))
         is_loaded, fields = record.isNotNull(), [record[name] for name in renamed.names]
     judged = with_costly_column(lines, "_record", parsed)
-    judged = with_costly_column(judged, "line_status", _status(is_loaded))
+    judged = with_costly_column(judged, "line_status", line_status(is_loaded))
     named = (field.alias(name) for field, name in zip(fields, renamed.names, strict=True))
     return judged.select(*lines.columns, "line_status", *named)
 
@@ -89,7 +90,7 @@ def stringify_lines(lines: DataFrame, names: Sequence[str]) -> DataFrame:
     record = F.col("_record")
     return with_costly_column(lines, "_record", json_values.read_map(F.col("raw_line"))).select(
         *lines.columns,
-        _status(record.isNotNull()).alias("line_status"),
+        line_status(record.isNotNull()).alias("line_status"),
         *(json_values.as_text(json_values.member(record, name)).alias(name) for name in names),
         json_values.other_members(record, names).alias(OTHER_FIELDS),
     )

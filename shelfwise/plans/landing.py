@@ -12,11 +12,11 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.operators import parsing, profiling
+from shelfwise.operators import discovery, parsing, profiling
 from shelfwise.operators.tables import count_by
 from shelfwise.parallel import run_each
 from shelfwise.schemas import SCHEMA_OF_KIND
-from shelfwise.scratch import checkpointed
+from shelfwise.scratch import checkpointed, short_lived_scratch
 from shelfwise.sources import files
 from shelfwise.sources.frames import local_table, spread
 from shelfwise.sources.json_lines import read_lines
@@ -25,6 +25,9 @@ from shelfwise.sources.parquet import ROWS_PER_CHUNK
 
 logger = logging.getLogger(__name__)
 
+# The stage of the landings that have a column for every field, listed or not.
+ALL_FIELDS = "all_fields"
+
 _REPORT_SCHEMA = (
     "category string, kind string, status string, filled_lines bigint, seconds double, "
     "error string, stored_rows bigint"
@@ -66,6 +69,19 @@ def land(lake: Lake, source: str, kind: str, categories: Sequence[str] | None =
     return lake.write(Dataset(LANDED, kind), rows, categories, ROWS_PER_CHUNK)
 
 
+def land_all_fields(lake: Lake, source: str, kind: str) -> DataFrame:
+    """Land one kind without a list of fields, replacing its earlier landing.
+
+    Every top-level field that any line holds gets a text column, named as ``functions.field_names``
+    describes, and all files share that schema. The item key is a column even if no line has it.
+    """
+    folders = files.existing(lake.spark, [files.join(source, kind)])
+    with short_lived_scratch():
+        parsed = discovery.parse_members(spread(read_lines(lake.spark, *folders)))
+        rows = discovery.laid_out(parsed, discovery.text_layout(parsed, ["parent_asin"]))
+        return lake.write(Dataset(ALL_FIELDS, kind), rows, max_rows=ROWS_PER_CHUNK)
+
+
 def _parsed_lines(spark: SparkSession, folders: Sequence[str], kind: str) -> DataFrame:
     return parsing.stringify_lines(spread(read_lines(spark, *folders)), SCHEMA_OF_KIND[kind].names)
 

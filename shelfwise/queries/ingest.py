@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.operators import parsing, tables
+from shelfwise.operators import discovery, parsing, tables
 from shelfwise.parallel import run_each
-from shelfwise.plans import conversion, landing
+from shelfwise.plans import catalogue, conversion, landing
 from shelfwise.queries.inputs import LANDED_TABLES, LINE_TABLES, Inputs
 from shelfwise.schemas import ITEM_SCHEMA, META, OTHER_FIELDS, REVIEW, REVIEW_COLUMNS, REVIEW_SCHEMA
 from shelfwise.sources import json_lines, lake, parquet
@@ -35,6 +35,19 @@ def land_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return _land_kind(Inputs(spark, data_dir), META)
 
 
+def land_all_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land all lines with a text column for every field, and list what each stored row holds."""
+    data = Inputs(spark, data_dir)
+    source, store = data.delivery(REVIEW, META), Lake(spark, data.output("lake"))
+
+    def land_and_list(kind: str) -> DataFrame:
+        fields = discovery.text_fields(landing.land_all_fields(store, source, kind))
+        return fields.select(F.lit(kind).alias("kind"), "*")
+
+    reviews, items = run_each(spark, land_and_list, LINE_TABLES)
+    return reviews.union(items)
+
+
 def ingest_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land everything that was delivered, planned or not, and count each dataset's rows."""
 
@@ -82,6 +95,20 @@ def jsonl_to_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
     return conversion.convert_lines(spark, data.delivery(META), data.output("items"))
 
 
+def prepare_catalogue_from_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Convert, check and profile the item lines without a schema; return each titled record."""
+    data = Inputs(spark, data_dir)
+    titled = catalogue.prepare_catalogue(spark, data.delivery(META), data.output("catalogue"))
+    key = discovery.source_text(F.col("parent_asin"), titled.schema["parent_asin"].dataType)
+    return titled.select(
+        "category",
+        key.alias("parent_asin"),
+        "title_clean",
+        "title_tokens",
+        discovery.source_record(titled).alias("record"),
+    )
+
+
 def read_jsonl(spark: SparkSession, data_dir: str) -> DataFrame:
     """The well-typed reviews, read straight from gzipped JSON-lines files."""
     source = Inputs(spark, data_dir).delivery(REVIEW, compression="gzip")
