@@ -11,12 +11,13 @@ from shelfwise.functions.sampling import SAMPLE_FRACTION, SEED
 from shelfwise.operators import profiling
 from shelfwise.operators.interactions import MIN_SUPPORT
 from shelfwise.operators.ranking import LIST_LENGTH
-from shelfwise.plans import chain, conversion, landing, preparation, stages, updates
+from shelfwise.plans import catalogue, chain, conversion, landing, preparation, stages, updates
+from shelfwise.plans.refresh import RecommenderStore
 from shelfwise.schemas import ITEM_KEY, META, REVIEW, SCHEMA_OF_KIND
 from shelfwise.search.methods import ExactSearch, ProjectionSearch, SearchMethod, SignatureSearch
 from shelfwise.search.neighbors import MAX_DISTANCE
 from shelfwise.session import build_session
-from shelfwise.sources.lake import ITEM_VECTORS, Lake
+from shelfwise.sources.lake import CLEAN_ITEMS, CLEAN_REVIEWS, ITEM_VECTORS, Lake
 from shelfwise.sources.parquet import read_parquet, write_parquet
 from shelfwise.sources.versioned import VersionedTable
 from shelfwise.streaming.feeds import LineFeed, ParquetFeed
@@ -52,6 +53,12 @@ def _land(spark: SparkSession, args: Namespace) -> int:
     return 0 if report.where("status = 'failed'").isEmpty() else 1
 
 
+def _land_all_fields(spark: SparkSession, args: Namespace) -> None:
+    """Land all JSON-lines datasets with a text column for every field that they hold."""
+    for kind in SCHEMA_OF_KIND:
+        landing.land_all_fields(Lake(spark, args.target), args.source, kind)
+
+
 def _preview(spark: SparkSession, args: Namespace) -> None:
     """Show five rows of every landed dataset."""
     landing.preview_landed(Lake(spark, args.lake)).show(SHOWN_ROWS, SHOWN_WIDTH)
@@ -63,6 +70,11 @@ def _convert(spark: SparkSession, args: Namespace) -> None:
     conversion.reconcile_counts(spark, args.source, args.target).show(SHOWN_ROWS, SHOWN_WIDTH)
 
 
+def _prepare_catalogue(spark: SparkSession, args: Namespace) -> None:
+    """Convert item lines without a schema, check the counts, profile them and clean the titles."""
+    catalogue.prepare_catalogue(spark, args.source, args.target)
+
+
 def _profile(spark: SparkSession, args: Namespace) -> None:
     """Show the size, schema, largest categories and gaps of a typed item table."""
     items = read_parquet(spark, args.source)
@@ -134,6 +146,17 @@ def _apply(spark: SparkSession, args: Namespace) -> None:
     apply(table, read_parquet(spark, args.lines))
 
 
+def _refresh(spark: SparkSession, args: Namespace) -> None:
+    """Apply Parquet tables of numbered item and review lines to a stored recommender."""
+    store = RecommenderStore(spark, args.store)
+    if store.lists.latest_version() is None:
+        if args.start_from is None:
+            raise SystemExit(f"{args.store} holds no recommender yet; fill it with --start-from.")
+        lake = Lake(spark, args.start_from)
+        store.build(lake.read(CLEAN_ITEMS), lake.read(CLEAN_REVIEWS))
+    store.refresh(read_parquet(spark, args.item_lines), read_parquet(spark, args.review_lines))
+
+
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Run a streaming job on a folder of Parquet files; convert-items reads JSON lines."""
     job_type, inputs = STREAM_JOBS[args.job], []
@@ -211,9 +234,11 @@ def build_parser() -> ArgumentParser:
 
     land = add("land", _land, "source target plan")
     land.add_argument("--resume", action="store_true", help="keep the finished datasets")
+    add("land-all-fields", _land_all_fields, "source target")
     add("preview", _preview, "lake")
     convert = add("convert", _convert, "source target")
     convert.add_argument("--kind", choices=SCHEMA_OF_KIND, help="default: infer the schema")
+    add("prepare-catalogue", _prepare_catalogue, "source target")
     add("profile", _profile, "source")
     add("normalize-titles", _normalize_titles, "source target")
     support = add("min-support", _min_support, "source target")
@@ -229,6 +254,8 @@ def build_parser() -> ArgumentParser:
     apply = add("apply", _apply, "lines table")
     apply.add_argument("--kind", choices=SCHEMA_OF_KIND, required=True)
     apply.add_argument("--start-from", help="clean Parquet rows to fill a new table with first")
+    refresh = add("refresh", _refresh, "store item_lines review_lines")
+    refresh.add_argument("--start-from", help="a lake whose clean tables fill a new store first")
     stream = add("stream", _stream, "feed target")
     stream.add_argument("--job", choices=STREAM_JOBS, required=True)
     stream.add_argument("--interval", help='keep running, for example every "1 minute"')
