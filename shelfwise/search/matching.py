@@ -21,7 +21,7 @@ from shelfwise.parallel import run_each
 from shelfwise.scratch import checkpointed
 from shelfwise.search import tiles
 from shelfwise.search.methods import SearchMethod
-from shelfwise.search.scoring import products_by_cell
+from shelfwise.search.scoring import dense_products_by_cell, products_by_cell
 
 SIDES = ("query", "target")
 UNLIMITED_DEPTH = 2**62
@@ -31,6 +31,7 @@ MARGIN = 4e-6
 
 _SIDE_FIELDS = ("key", "leader", "copies")
 _PAIRS_PER_BATCH = 10_000
+_PAIRS_PER_MERGE = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -79,6 +80,7 @@ class Index:
                 "vectors with nothing in common would match."
             )
         self._max_distance, self._tile_entries = max_distance, method.tile_entries
+        self._is_dense = method.has_dense_cells
         self._members = _members(targets.withColumn("depth", F.lit(0)), is_query=False)
         cells = method.cells(self._members, _min_cosine(max_distance))
         self._placement = {"cells": cells, "buckets": method.buckets()}
@@ -96,9 +98,12 @@ class Index:
         queries, targets = run_each(rows.sparkSession, lambda prepare: prepare(), sides)
         distinct = queries.distinct.union(targets.distinct)
         loads = {c: n + targets.loads[c] for c, n in queries.loads.items() if c in targets.loads}
-        tiled = tiles.tile(distinct, loads, self._tile_entries)
+        if self._is_dense:
+            # A query may visit most bundles, so there are only as many as the targets fill.
+            loads = {category: targets.loads[category] for category in loads}
+        tiled = tiles.tile(distinct, loads, self._tile_entries, only_own_cells=self._is_dense)
         return Matches(
-            _score_tiles(tiled, self._max_distance, only_connecting),
+            _score_tiles(tiled, self._max_distance, only_connecting, self._is_dense),
             {"query": queries.members, "target": targets.members},
             distinct,
             {"query": queries.most_copies, "target": targets.most_copies},
@@ -132,12 +137,16 @@ def _members(rows: DataFrame, is_query: bool) -> DataFrame:
     return checkpointed(units.withColumn("key", key))
 
 
-def _score_tiles(tiled: DataFrame, max_distance: float, only_connecting: bool) -> DataFrame:
+def _score_tiles(
+    tiled: DataFrame, max_distance: float, only_connecting: bool, is_dense: bool
+) -> DataFrame:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tile = pa.concat_batches(list(batches))
         queries = tile.filter(tile["is_query"])
         targets = tile.filter(pc.invert(tile["is_query"])).sort_by("leader")
-        found = _close_pairs(queries, targets, max_distance, only_connecting)
+        found = _close_pairs(queries, targets, max_distance, only_connecting, is_dense)
+        if is_dense:
+            found = _across_cells(found, queries["depth"].to_numpy())
         for query, target, distance, place in _in_batches(found):
             yield pa.record_batch(
                 {name: queries[name].take(query) for name in ("category", "depth")}
@@ -153,12 +162,17 @@ def _score_tiles(tiled: DataFrame, max_distance: float, only_connecting: bool) -
 
 
 def _close_pairs(
-    queries: pa.RecordBatch, targets: pa.RecordBatch, max_distance: float, only_connecting: bool
+    queries: pa.RecordBatch,
+    targets: pa.RecordBatch,
+    max_distance: float,
+    only_connecting: bool,
+    is_dense: bool,
 ) -> Iterator[list[np.ndarray]]:
     """The query row, target row, distance and place of the pairs that a tile must report."""
     depths, labels = queries["depth"].to_numpy(), np.arange(targets.num_rows)
     buckets = [np.array(side["buckets"].to_pylist()) for side in (queries, targets)]
-    for own_queries, own_targets, cosines in products_by_cell(queries, targets):
+    products = dense_products_by_cell if is_dense else products_by_cell
+    for own_queries, own_targets, cosines in products(queries, targets):
         floors, depth = _min_cosine(max_distance), depths[own_queries].max()
         if cosines.max() <= floors:
             continue
@@ -177,6 +191,19 @@ def _close_pairs(
         yield [values[kept] for values in (query, target, distance, place)]
 
 
+def _across_cells(
+    parts: Iterator[list[np.ndarray]], depths: np.ndarray
+) -> Iterator[list[np.ndarray]]:
+    """Rank the pairs of many cells together, and drop those that nearer ones push off the list."""
+    for query, target, distance, _ in _in_batches(parts, _PAIRS_PER_MERGE):
+        order = np.lexsort((target, distance, query))
+        query, target, distance = query[order], target[order], distance[order]
+        place = np.arange(len(query)) - np.searchsorted(query, query)
+        kept = np.flatnonzero(place < depths[query])
+        for some in np.split(kept, range(_PAIRS_PER_BATCH, len(kept), _PAIRS_PER_BATCH)):
+            yield [values[some] for values in (query, target, distance, place)]
+
+
 def _connecting(query: np.ndarray, target: np.ndarray, labels: np.ndarray) -> np.ndarray:
     """The places of enough pairs to connect all that the pairs connect.
 
@@ -191,12 +218,14 @@ def _connecting(query: np.ndarray, target: np.ndarray, labels: np.ndarray) -> np
     return kept
 
 
-def _in_batches(parts: Iterator[list[np.ndarray]]) -> Iterator[list[np.ndarray]]:
+def _in_batches(
+    parts: Iterator[list[np.ndarray]], size: int = _PAIRS_PER_BATCH
+) -> Iterator[list[np.ndarray]]:
     """Join the few pairs of many cells, as each Arrow batch has a cost of its own."""
     waiting, count = [], 0
     for part in parts:
         waiting.append(part)
-        if (count := count + len(part[0])) >= _PAIRS_PER_BATCH:
+        if (count := count + len(part[0])) >= size:
             yield [np.concatenate(column) for column in zip(*waiting, strict=True)]
             waiting, count = [], 0
     if count:

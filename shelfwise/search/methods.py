@@ -4,11 +4,15 @@ A method gives each vector a list of *cells*. A pair is scored if it shares a ce
 depend on how the work is laid out. Whatever the method, every pair found has its true distance.
 """
 
+import logging
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import ClassVar
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,9 +20,17 @@ from shelfwise.functions import vectors
 from shelfwise.functions.sampling import SEED
 from shelfwise.functions.sparse import SparseRows, offsets_of
 from shelfwise.operators import lsh
+from shelfwise.operators.ranking import LIST_LENGTH, top_k
 from shelfwise.operators.tfidf import NUM_FEATURES
 from shelfwise.search.tiles import BANDS, TILE_ENTRIES
 
+logger = logging.getLogger(__name__)
+
+# A measured recall must lie this many standard errors above the one that is asked for.
+_STANDARD_ERRORS = 3
+
+_TARGETS_PER_STEP = 1024
+
 
 @dataclass(frozen=True, kw_only=True)
 class SearchMethod(ABC):
@@ -26,6 +38,9 @@ class SearchMethod(ABC):
 
     tile_entries: int = TILE_ENTRIES
 
+    # Whether the vectors are dense and each target has one cell, which allows a cheaper layout.
+    has_dense_cells: ClassVar[bool] = False
+
     @abstractmethod
     def cells(self, targets: DataFrame, min_cosine: float) -> Column:
         """The ``cells`` that ``tiles`` describes, for a row's unit ``vector`` and ``is_query``."""
@@ -120,22 +135,39 @@ class SignatureSearch(SearchMethod):
 
 @dataclass(frozen=True)
 class CentroidSearch(SearchMethod):
-    """For dense vectors: k-means cells, of which each query searches the ``probes`` nearest.
+    """For dense vectors: k-means cells, of which each query searches as many as ``recall`` needs.
+
+    Every target lies in one of ``centres`` cells. The centres are learned in ``rounds`` steps from
+    ``rows_per_centre`` targets each, picked by a seeded hash. Up to ``held_out`` other targets are
+    compared with all targets, and queries search as many of their nearest cells as those needed to
+    find the share ``recall`` of their ``list_length`` nearest neighbours. That share is a mean over
+    queries that resemble the targets. If too few neighbours are there to prove it, and always for
+    a ``recall`` of 1, every cell is searched.
 
-    Every target lies in one of ``centres`` cells, so about ``probes / centres`` of all pairs are
-    scored. The defaults are meant for embeddings without any clusters; real ones need far fewer
-    probes, and large tables more centres. The centres are learned in ``rounds`` steps from
-    ``rows_per_centre`` targets each, picked by a seeded hash.
+    Clustered embeddings need few cells, and those without clusters most of them. Giving ``probes``
+    fixes the number of cells instead, and then nothing is measured or promised.
     """
 
     centres: int = 1024
-    probes: int = 112
+    probes: int | None = None
     rows_per_centre: int = 32
     rounds: int = 8
     seed: int = SEED
+    recall: float = 0.99
+    held_out: int = 1000
+    list_length: int = LIST_LENGTH
+
+    has_dense_cells: ClassVar[bool] = True
+
+    def __post_init__(self) -> None:
+        if not 0 < self.recall <= 1:
+            raise ValueError(f"The recall must be above 0 and at most 1, not {self.recall}.")
 
     def cells(self, targets: DataFrame, min_cosine: float) -> Column:
-        centres, probes = self._fit(targets), self.probes
+        distinct = targets.select("key", "category", "vector").dropDuplicates(["key"])
+        learned, held = self._draw(distinct)
+        centres = self._fit(_points(learned))
+        probes = self.probes or self._enough_probes(distinct, held, centres, min_cosine)
 
         @F.arrow_udf("array<int>")
         def nearest_centres(batch: pa.Array, is_query: pa.Array) -> pa.Array:
@@ -150,11 +182,31 @@ class CentroidSearch(SearchMethod):
 
         return nearest_centres("vector", "is_query")
 
-    def _fit(self, targets: DataFrame) -> np.ndarray:
-        distinct = targets.select("key", "vector").dropDuplicates(["key"])
+    def _draw(self, distinct: DataFrame) -> tuple[pa.Table, pa.Table]:
+        """The targets to learn from, and those held out, which are a quarter at most."""
+        spare = 0 if self.probes else self.held_out
         drawn = distinct.orderBy(F.xxhash64("key", F.lit(self.seed)), "key")
-        sample = drawn.limit(self.centres * self.rows_per_centre).toArrow()
-        points = SparseRows.from_arrow(sample["vector"].combine_chunks()).dense()
+        sample = drawn.limit(self.centres * self.rows_per_centre + spare).toArrow()
+        edge = len(sample) - min(spare, len(sample) // 4)
+        return sample[:edge], sample[edge:]
+
+    def _enough_probes(
+        self, distinct: DataFrame, held: pa.Table, centres: np.ndarray, min_cosine: float
+    ) -> int:
+        needed = np.sort(_probes_needed(distinct, held, centres, min_cosine, self.list_length))
+        expected = self.recall * len(needed)
+        last = int(expected + _STANDARD_ERRORS * np.sqrt(expected * (1 - self.recall)))
+        probes = int(needed[last]) if last < len(needed) else len(centres)
+        logger.info(
+            "Searching %d of %d cells, which hold %d of the %d neighbours of held-out vectors.",
+            probes,
+            len(centres),
+            np.count_nonzero(needed <= probes),
+            len(needed),
+        )
+        return probes
+
+    def _fit(self, points: np.ndarray) -> np.ndarray:
         centres = points[: self.centres]
         for _ in range(self.rounds):
             sums = np.zeros_like(centres)
@@ -163,3 +215,40 @@ class CentroidSearch(SearchMethod):
             lengths = np.linalg.norm(sums, axis=1, keepdims=True)
             centres = np.divide(sums, lengths, out=centres.copy(), where=lengths > 0)
         return centres
+
+
+def _points(rows: pa.Table) -> np.ndarray:
+    return SparseRows.from_arrow(rows["vector"].combine_chunks()).dense()
+
+
+def _probes_needed(
+    targets: DataFrame, held: pa.Table, centres: np.ndarray, min_cosine: float, k: int
+) -> np.ndarray:
+    """For each of the ``k`` true neighbours of each held-out target, the probes that reach it."""
+    if not len(held):
+        return np.empty(0, np.int64)
+    points, categories = _points(held), held["category"].unique()
+    own_category = pc.index_in(held["category"], categories).to_numpy()
+
+    def nearest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cosines = np.full((len(points), k + 1), -1.0)
+        cells = np.zeros(cosines.shape, np.int64)
+        for batch in batches:
+            for start in range(0, len(batch), _TARGETS_PER_STEP):
+                step = batch.slice(start, _TARGETS_PER_STEP)
+                block = SparseRows.from_arrow(step["vector"]).dense().T
+                category = pc.index_in(step["category"], categories).fill_null(-1).to_numpy()
+                scores = np.where(own_category[:, None] == category, points @ block, -1.0)
+                homes = np.broadcast_to(np.argmax(centres @ block, axis=0), scores.shape)
+                cosines, cells = np.hstack([cosines, scores]), np.hstack([cells, homes])
+                best = np.argpartition(-cosines, k, axis=1)[:, : k + 1]
+                cosines, cells = (np.take_along_axis(m, best, axis=1) for m in (cosines, cells))
+        close = np.nonzero(cosines > min_cosine)
+        yield pa.record_batch({"point": close[0], "cell": cells[close], "cosine": cosines[close]})
+
+    found = targets.mapInArrow(nearest, "point bigint, cell bigint, cosine double")
+    # The first of each list is the held-out target itself.
+    others = top_k(found, ["point"], [F.desc("cosine"), "cell"], k + 1).where("rank > 1")
+    point, cell = (column.to_numpy() for column in others.select("point", "cell").toArrow())
+    order = np.argsort(-(points @ centres.T), axis=1, kind="stable")
+    return np.argsort(order, axis=1)[point, cell] + 1

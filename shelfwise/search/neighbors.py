@@ -5,6 +5,8 @@ length 1, so a ``distance`` below 1.0 means a cosine above 0.5. Distances are ro
 are compared, the cut-off is strict, and ties go to the least ``target_id``.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -166,8 +168,10 @@ def dense_neighbors(
     """``(vec_id, neighbor_id, rank, distance)`` for a table of ``(vec_id, embedding)``.
 
     Embeddings with another length, a gap or an infinite entry take no part. The search is
-    approximate at every size, and ``CentroidSearch`` describes its effort.
+    approximate at every size, and ``CentroidSearch`` measures the effort that its recall needs.
     """
+    if isinstance(method, CentroidSearch):
+        method = replace(method, list_length=k)
     is_sound = F.forall("embedding", numbers.is_finite) & (F.size("embedding") == dimensions)
     rows = as_one_category(embeddings.where(is_sound)).select(
         "category", F.col("vec_id").alias("id"), vectors.from_array("embedding").alias("vector")

@@ -45,13 +45,31 @@ def products_by_cell(queries: pa.RecordBatch, targets: pa.RecordBatch) -> Iterat
             yield Products(chunk, own_targets, scores)
 
 
+def dense_products_by_cell(queries: pa.RecordBatch, targets: pa.RecordBatch) -> Iterator[Products]:
+    """The same for dense vectors of which each target has one cell, so that no pair meets twice."""
+    if not (queries.num_rows and targets.num_rows):
+        return
+    left, right = (SparseRows.from_arrow(side["vector"]).dense() for side in (queries, targets))
+    query_cells, target_cells = _rows_by_cell(queries), _rows_by_cell(targets)
+    for cell in query_cells.keys() & target_cells.keys():
+        own_queries, own_targets = query_cells[cell], target_cells[cell]
+        matrix = right[own_targets].T
+        size = max(32, CHUNK_CELLS // max(matrix.shape))
+        for chunk in np.split(own_queries, range(size, len(own_queries), size)):
+            yield Products(chunk, own_targets, left[chunk] @ matrix)
+
+
+def _cells(side: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The cells of one row after the other, and how many each row has."""
+    return side["cells"].flatten().to_numpy() // BANDS, side["cells"].value_lengths().to_numpy()
+
+
 def _with_cells(
     side: pa.RecordBatch, width: int, weight: float
 ) -> tuple[SparseRows, dict[int, np.ndarray]]:
     """The vectors with their cells as features from ``width`` on, and the tile's cells' rows."""
     rows = SparseRows.from_arrow(side["vector"])
-    cells = side["cells"].flatten().to_numpy() // BANDS
-    counts = side["cells"].value_lengths().to_numpy()
+    cells, counts = _cells(side)
     ends = np.repeat(rows.offsets[1:], counts)
     widened = SparseRows(
         rows.offsets + offsets_of(counts),
@@ -59,11 +77,16 @@ def _with_cells(
         np.insert(rows.values, ends, weight),
         int(width + cells.max()) + 1,
     )
+    return widened, _rows_by_cell(side)
+
+
+def _rows_by_cell(side: pa.RecordBatch) -> dict[int, np.ndarray]:
+    cells, counts = _cells(side)
     own = np.flatnonzero(cells % side["bundles"][0].as_py() == side["bundle"][0].as_py())
     own = own[np.argsort(cells[own], kind="stable")]
     numbers, firsts = np.unique(cells[own], return_index=True)
-    members = np.split(np.repeat(np.arange(rows.height), counts)[own], firsts[1:])
-    return widened, dict(zip(numbers.tolist(), members, strict=True))
+    members = np.split(np.repeat(np.arange(side.num_rows), counts)[own], firsts[1:])
+    return dict(zip(numbers.tolist(), members, strict=True))
 
 
 def _products(

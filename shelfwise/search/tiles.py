@@ -13,11 +13,14 @@ import json
 import math
 from collections.abc import Mapping
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions import vectors
 from shelfwise.functions.columns import let
+from shelfwise.functions.sparse import offsets_of
 from shelfwise.operators.skew import broadcast_if_small, lookup_join
 
 BANDS = 8
@@ -30,6 +33,8 @@ TILE_ENTRIES = 2_000_000
 ROW_OVERHEAD = 16
 MAX_TASKS = 200_000
 
+_ROWS_PER_STEP = 512
+
 
 def total_load() -> Column:
     """An aggregate: the weights that the rows would shuffle with one copy for each cell."""
@@ -40,11 +45,18 @@ def _row_load() -> Column:
     return vectors.entry_count("vector").cast("long") + ROW_OVERHEAD
 
 
-def tile(rows: DataFrame, loads: Mapping[str, int], tile_entries: int = TILE_ENTRIES) -> DataFrame:
+def tile(
+    rows: DataFrame,
+    loads: Mapping[str, int],
+    tile_entries: int = TILE_ENTRIES,
+    only_own_cells: bool = False,
+) -> DataFrame:
     """Copy rows to their tiles. ``loads`` has the ``total_load`` of each category that takes part.
 
     A tile's task answers for the cells that leave the remainder ``bundle`` modulo ``bundles``.
     Tiles cost time and not bytes, so they are dealt out by number and never merged by size.
+    With ``only_own_cells``, which is for cells without bands, a copy lists only the cells of its
+    bundle, and they count towards its load.
     """
     cores, total = rows.sparkSession.sparkContext.defaultParallelism, sum(loads.values())
     bundle_load = min(tile_entries, total // cores + 1)
@@ -57,10 +69,15 @@ def tile(rows: DataFrame, loads: Mapping[str, int], tile_entries: int = TILE_ENT
     placed = (
         rows.where(F.col("category").isin(*plans))
         .withColumns({"first_tile": plan[0], "bundles": plan[1], "load": _row_load()})
-        .withColumn("code", F.explode(_best_band_of_each_bundle()))
-        .withColumn("bundle", F.expr(f"code div {BANDS}"))
-        .withColumn("band", (F.col("code") % BANDS).cast("int"))
     )
+    if only_own_cells:
+        placed = placed.withColumn("cells", F.explode(_cells_of_each_bundle()))
+        code = F.col("cells")[0] % (F.col("bundles") * BANDS)
+        placed = placed.withColumns({"code": code, "load": _row_load() + F.size("cells")})
+    else:
+        placed = placed.withColumn("code", F.explode(_best_band_of_each_bundle()))
+    placed = placed.withColumn("bundle", F.expr(f"code div {BANDS}"))
+    placed = placed.withColumn("band", (F.col("code") % BANDS).cast("int"))
     grid = placed.groupBy("category", "bundle").agg(_loads_before(True), _loads_before(False))
     placed = lookup_join(placed, broadcast_if_small(grid, all_bundles, 300), ["category", "bundle"])
 
@@ -75,6 +92,24 @@ def tile(rows: DataFrame, loads: Mapping[str, int], tile_entries: int = TILE_ENT
     )
 
 
+def _cells_of_each_bundle() -> Column:
+    def split(cells: pa.Array, bundles: pa.Array) -> pa.Array:
+        codes, counts = cells.flatten().to_numpy(), cells.value_lengths().to_numpy()
+        owners = np.repeat(np.arange(len(cells)), counts)
+        groups = owners << 32 | codes // BANDS % np.repeat(bundles.to_numpy(), counts)
+        order = np.argsort(groups, kind="stable")
+        firsts = np.flatnonzero(np.diff(groups[order], prepend=-1))
+        lists = pa.ListArray.from_arrays(np.append(firsts, len(codes)), codes[order])
+        return pa.ListArray.from_arrays(np.searchsorted(firsts, offsets_of(counts)), lists)
+
+    @F.arrow_udf("array<array<int>>")
+    def by_bundle(cells: pa.Array, bundles: pa.Array) -> pa.Array:
+        steps = (slice(at, at + _ROWS_PER_STEP) for at in range(0, len(cells) or 1, _ROWS_PER_STEP))
+        return pa.concat_arrays([split(cells[step], bundles[step]) for step in steps])
+
+    return by_bundle("cells", "bundles")
+
+
 def _best_band_of_each_bundle() -> Column:
     def firsts(codes: Column) -> Column:
         def opens_bundle(code: Column, place: Column) -> Column:

@@ -141,3 +141,28 @@ def test_few_probes_find_most_dense_neighbors_in_any_layout(spark):
     assert 0.9 <= len(exact & {row[:2] for row in found}) / len(exact) < 1
     assert_rows(search(embeddings.repartition(7), tile_entries=400), found)
     assert search(embeddings.where("vec_id >= 900")) == []
+
+
+def unclustered(spark, count, k):
+    """Random embeddings, and by brute force the pairs that their lists of ``k`` should hold."""
+    points = np.random.default_rng(5).standard_normal((count, 64))
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    lists = (np.argsort(-(points @ point))[1 : k + 1].tolist() for point in points)
+    exact = {(number, other) for number, others in enumerate(lists) for other in others}
+    rows = list(enumerate(points.tolist()))
+    return table(spark, rows, "vec_id bigint, embedding array<double>"), exact
+
+
+def test_dense_recall_holds_with_many_unclustered_vectors_to_a_cell(spark):
+    embeddings, exact = unclustered(spark, 6000, k=10)
+    found = rows_of(neighbors.dense_neighbors(embeddings, 64, max_distance=1.4))
+    assert len(exact & {row[:2] for row in found}) / len(exact) >= 0.99
+
+
+@pytest.mark.parametrize(("recall", "at_most"), [(0.8, 0.9), (1, 1)])
+def test_the_effort_follows_the_recall_asked_for_long_lists(spark, recall, at_most):
+    embeddings, exact = unclustered(spark, 1000, k=40)
+    method = CentroidSearch(centres=64, recall=recall, tile_entries=20_000)
+    found = rows_of(neighbors.dense_neighbors(embeddings, 64, 1.4, k=40, method=method))
+    assert len(found) == len(exact)
+    assert recall <= len(exact & {row[:2] for row in found}) / len(exact) <= at_most
