@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from shelfwise.llm.byte_bpe import Codec
-from shelfwise.operators.skew import broadcast_if_small, lookup_join
+from shelfwise.operators.skew import broadcast_if_small, lookup_join, number_rows
 from shelfwise.scratch import staged
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
@@ -59,24 +59,20 @@ def format_preferences(
     a ``conv_id`` form one conversation.
 
     So that no task must hold a runaway conversation, a row covers one ``page`` of ``page_turns``
-    turn numbers. Ordinary pairs are the single page 0. The pages of a longer one concatenate,
-    column by column, to the whole example, if both sides number their shared turns alike.
+    turns of each side, however they are numbered. Ordinary pairs are the single page 0. The pages
+    of a longer one concatenate, column by column, to the whole example, and all of them carry the
+    ``is_trainable`` of the whole pair.
     """
-    turns = _turns(chosen, "chosen", page_turns).union(_turns(rejected, "rejected", page_turns))
-    long = staged(turns.where(F.col("page") > 0).select("conv_id").distinct())
-    n_long = long.count()
-    forks = (
-        _pages(lookup_join(turns, broadcast_if_small(long, n_long), ["conv_id"], "left_semi"))
-        .where(F.col("chosen") != F.col("rejected"))
-        .groupBy("conv_id")
-        .agg(F.min("page").alias("fork_page"))
-    )
-    pages = lookup_join(_pages(turns), broadcast_if_small(forks, n_long), ["conv_id"], "left")
+    turns = _turns(chosen, "chosen").union(_turns(rejected, "rejected"))
+    sizes = turns.groupBy("conv_id", "side").count().where(F.col("count") > page_turns)
+    sizes = staged(sizes.groupBy("conv_id").agg(F.max("count").alias("count")))
+    n_long, longest = sizes.agg(F.count("*"), F.max("count")).first()
+    long = broadcast_if_small(sizes.select("conv_id"), n_long)
 
-    agreement = F.zip_with("chosen", "rejected", lambda one, other: one.eqNullSafe(other))
-    shared = F.array_position(F.array_append(agreement, False), False) - 1
-    is_after_fork = F.col("page") > F.col("fork_page")
-    pages = pages.withColumn("prompt_turns", F.when(is_after_fork, 0).otherwise(shared))
+    pages = _single_pages(lookup_join(turns, long, ["conv_id"], "left_anti"))
+    if n_long:
+        long_turns = lookup_join(turns, long, ["conv_id"], "left_semi")
+        pages = pages.unionByName(_several_pages(long_turns, page_turns, n_long, longest))
 
     def render(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -87,7 +83,7 @@ def format_preferences(
     return pages.mapInArrow(render, from_arrow_schema(_EXAMPLE))
 
 
-def _turns(conversations: DataFrame, side: str, page_turns: int) -> DataFrame:
+def _turns(conversations: DataFrame, side: str) -> DataFrame:
     turn = F.col("turn").cast("long")
     said = F.struct(
         F.coalesce(F.col("role").cast("string"), F.lit(UNKNOWN_ROLE)).alias("role"),
@@ -95,7 +91,6 @@ def _turns(conversations: DataFrame, side: str, page_turns: int) -> DataFrame:
     )
     return conversations.select(
         F.col("conv_id").cast("long"),
-        F.floor(F.greatest(turn, F.lit(0)) / page_turns).alias("page"),
         F.lit(side).alias("side"),
         F.struct(turn.alias("turn"), said.alias("said")).alias("entry"),
     )
@@ -109,6 +104,45 @@ def _pages(turns: DataFrame) -> DataFrame:
     return turns.groupBy("conv_id", "page").agg(said("chosen"), said("rejected"))
 
 
+def _single_pages(turns: DataFrame) -> DataFrame:
+    pages = _pages(turns.withColumn("page", F.lit(0).cast("long")))
+    is_trainable = F.least(_last_answer("chosen"), _last_answer("rejected")) > F.col("prompt_turns")
+    return pages.withColumn("prompt_turns", _shared()).withColumn("is_trainable", is_trainable)
+
+
+def _several_pages(turns: DataFrame, page_turns: int, n_pairs: int, longest: int) -> DataFrame:
+    """Pages by each side's turn positions. The fork and the flag are decided over all of them."""
+    # Unlike a bare null, a struct that holds a null ``conv_id`` is a key that joins can match.
+    turns = turns.distinct().withColumn("owner", F.struct("conv_id", "side"))
+    numbered = number_rows(turns, ["owner"], ["entry"], longest)
+    pages = staged(_pages(numbered.withColumn("page", F.expr(f"(position - 1) div {page_turns}"))))
+
+    before = F.col("page") * page_turns
+    answers = [_last_answer(side) for side in ("chosen", "rejected")]
+    pairs = pages.groupBy("conv_id").agg(
+        F.min(F.when(F.col("chosen") != F.col("rejected"), before + _shared())).alias("fork"),
+        F.least(*(F.max(F.when(n > 0, before + n).otherwise(0)) for n in answers)).alias("answer"),
+    )
+    # Identical sides have a null fork, which ``least`` passes over.
+    prompt_turns = F.greatest(F.least(F.col("fork") - before, F.size("chosen")), F.lit(0))
+    is_trainable = F.coalesce(F.col("answer") > F.col("fork"), F.lit(False))
+    return lookup_join(pages, broadcast_if_small(pairs, n_pairs), ["conv_id"]).select(
+        *pages.columns, prompt_turns.alias("prompt_turns"), is_trainable.alias("is_trainable")
+    )
+
+
+def _shared() -> Column:
+    """The number of leading turns on which the two sides of a page agree."""
+    agreement = F.zip_with("chosen", "rejected", lambda one, other: one.eqNullSafe(other))
+    return F.array_position(F.array_append(agreement, False), False) - 1
+
+
+def _last_answer(side: str) -> Column:
+    """The place of a side's last assistant turn on its page, counting from 1; 0 without one."""
+    places = F.transform(side, lambda said, at: F.when(said["role"] == TRAINED_ROLE, at + 1))
+    return F.coalesce(F.array_max(places), F.lit(0))
+
+
 def _example(page: dict, codec: Codec) -> dict:
     shared = page["prompt_turns"]
     parts = {side: page[side][shared:] for side in ("chosen", "rejected")}
@@ -116,7 +150,6 @@ def _example(page: dict, codec: Codec) -> dict:
     for name, turns in {"prompt": page["chosen"][:shared], **parts}.items():
         example[name] = "".join(f"{TURN_START}{t['role']}\n{t['text']}{TURN_END}\n" for t in turns)
         example[f"{name}_ids"], example[f"{name}_mask"] = _encode(turns, encode, codec.size)
-    example["is_trainable"] = all(example[f"{side}_mask"].any() for side in parts)
     return example
 
 

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfwise.llm import preferences, queries
+from shelfwise.operators import skew
 from tests.helpers import table
 from tests.llm.corpus import prose
 from tests.llm.libraries import encoding
@@ -88,3 +89,34 @@ def test_the_pages_of_a_long_conversation_add_up_to_the_whole(examples_of):
     assert len(pages) == 6
     for name in ("prompt_ids", "chosen_ids", "chosen_mask", "rejected_ids", "rejected_mask"):
         assert [value for key in sorted(pages) for value in pages[key][name]] == whole[name]
+
+
+def test_the_trainable_pages_hold_the_whole_prompt_of_a_late_fork(examples_of):
+    prompt = OPENING * 375
+    sides = [numbered(1, [*prompt, ("assistant", answer)]) for answer in "45"]
+    kept = [page for _, page in sorted(examples_of(*sides).items()) if page.is_trainable]
+    assert [page.prompt_turns for page in kept] == [1024, 476]
+    assert "".join(page.prompt for page in kept) == rendered(prompt)
+
+
+def test_pages_follow_positions_and_share_the_flag_of_their_pair(examples_of, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 5)
+    good, bad, chat = [("assistant", "4")], [("assistant", "5")], [("user", "Well?")] * 4
+    pairs = {
+        1: (OPENING * 2, good, chat + bad, True),
+        2: (OPENING * 2, [], [], False),
+        3: (OPENING[:3], good, [], False),
+        4: (OPENING, good, chat, False),
+        5: (OPENING[:2], good, bad, True),
+        6: ([], [], OPENING, False),
+        None: (OPENING * 3, good + chat, bad, True),
+    }
+    chosen = [row for i, p in pairs.items() for row in numbered(i, p[0] + p[1])]
+    rejected = [row for i, p in pairs.items() for row in numbered(i, p[0] + p[2], first=5000)]
+    found = examples_of(chosen + chosen[:2], rejected, page_turns=3)
+    for conv_id, (*parts, is_trainable) in pairs.items():
+        pages = [found[conv_id, n] for n in range(sum(key[0] == conv_id for key in found))]
+        assert {page.is_trainable for page in pages} == {is_trainable}
+        assert sum(page.prompt_turns for page in pages) == len(parts[0])
+        for name, turns in zip(("prompt", "chosen", "rejected"), parts, strict=True):
+            assert "".join(page[name] for page in pages) == rendered(turns)
