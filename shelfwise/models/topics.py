@@ -6,8 +6,8 @@ the model's size is fixed by the number of topics and of features.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions import text, vectors
 from shelfwise.functions.sampling import SEED
-from shelfwise.functions.sparse import SparseRows, matrix_to_arrow
+from shelfwise.functions.sparse import SparseRows, matrix_to_arrow, steps
 from shelfwise.models import matrices
 from shelfwise.operators.ranking import collect_ranked, top_k
 from shelfwise.operators.tfidf import term_frequencies
@@ -28,6 +28,8 @@ from shelfwise.sources.parquet import read_parquet, write_parquet
 # An item's mixture has settled when no topic gains or loses this many words in a step.
 SETTLED_WORDS = 0.1
 
+_WORDS_PER_GROUP = 2**13
+
 
 @dataclass(frozen=True)
 class TopicSettings:
@@ -123,17 +125,53 @@ def _infer(block: SparseRows, chances: np.ndarray) -> tuple[np.ndarray, np.ndarr
     """Each item's mixture, and how often the topics account for each feature in these items."""
     k = chances.shape[1]
     block = block.keep(chances.any(axis=1)[block.indices])
-    mixtures, found = np.empty((block.height, k)), np.zeros_like(chances)
-    for item, (start, stop) in enumerate(pairwise(block.offsets)):
-        features, counts = block.indices[start:stop], block.values[start:stop]
-        own, words, before = chances[features], np.ones(k), 0
-        while np.abs(words - before).max() >= SETTLED_WORDS:
-            weights = _exp_digamma(words)
-            pulls = counts / (own @ weights + 1e-300)
-            words, before = 1 / k + weights * (pulls @ own), words
-        found[features] += own * np.outer(pulls, weights)
-        mixtures[item] = words / words.sum()
-    return mixtures, found.T
+    mixtures, found = np.empty((block.height, k)), np.zeros(chances.shape[::-1])
+    for items in _of_like_length(block.lengths):
+        rows = block.take(items)
+        entries, shape = (rows.owners, rows.places), (rows.height, rows.lengths.max())
+        own, counts = np.zeros((*shape, k)), np.zeros(shape)
+        own[entries], counts[entries] = chances[rows.indices], rows.values
+        weights = _settled_weights(own, counts)
+        pulls, words = _reassign(own, counts, weights)
+        mixtures[items] = words / words.sum(axis=1, keepdims=True)
+        shares = own[entries] * pulls[entries][:, None] * weights[entries[0]]
+        for topic in range(k):
+            np.add.at(found[topic], rows.indices, shares[:, topic])
+    return mixtures, found
+
+
+def _of_like_length(lengths: np.ndarray) -> Iterator[np.ndarray]:
+    """Small groups of items, each of which padding to its longest item doubles at most."""
+    order = np.argsort(lengths, kind="stable")
+    _, octaves = np.frexp(lengths[order])
+    for alike in np.split(order, np.flatnonzero(np.diff(octaves)) + 1):
+        yield from filter(len, (alike[step] for step in steps(lengths[alike], _WORDS_PER_GROUP)))
+
+
+def _reassign(
+    own: np.ndarray, counts: np.ndarray, weights: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """One step for a group of items: each word's count over its chance, and each topic's words."""
+    pulls = counts / ((own @ weights[:, :, None])[:, :, 0] + 1e-300)
+    return pulls, 1 / weights.shape[1] + weights * (pulls[:, None] @ own)[:, 0]
+
+
+def _settled_weights(own: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Each item's topic weights in the step in which its own mixture settles."""
+    words = np.ones((len(own), own.shape[2]))
+    settled, items, is_open = np.empty_like(words), np.arange(len(own)), np.ones(len(own), bool)
+    while len(items):
+        weights, before = _exp_digamma(words), words
+        _, words = _reassign(own, counts, weights)
+        settles = is_open & ~(np.abs(words - before) >= SETTLED_WORDS).any(axis=1)
+        settled[items[settles]] = weights[settles]
+        is_open &= ~settles
+        # Dropping settled items copies the others, so it waits until there are enough of them.
+        if np.count_nonzero(is_open) < 0.75 * len(items):
+            own, counts, words, items, is_open = (
+                values[is_open] for values in (own, counts, words, items, is_open)
+            )
+    return settled
 
 
 def _top_words(documents: DataFrame, topics: DataFrame, settings: TopicSettings) -> DataFrame:
