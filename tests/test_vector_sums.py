@@ -5,6 +5,16 @@ import pyarrow as pa
 
 from shelfwise.functions.sparse import ENTRIES_PER_STEP
 from shelfwise.operators import vectors
+from tests.builders import VECTOR_TYPE
+from tests.helpers import assert_rows, plan_of, table
+
+
+def test_vectors_are_not_sorted_before_their_shuffle(spark):
+    rows = [(str(n % 2), (9, [n % 2], [1.0])) for n in range(100)]
+    frame = table(spark, rows, f"key string, vector {VECTOR_TYPE}")
+    sums = vectors.sum_vectors(frame, ["key"])
+    assert "Sort" not in plan_of(sums).split("Exchange")[1]
+    assert_rows(sums, [("0", (9, [0], [50.0])), ("1", (9, [1], [50.0]))])
 
 
 def test_a_batch_of_long_vectors_is_summed_in_steps():
