@@ -23,8 +23,11 @@ def recommend_from_neighbors(
     """
     fillers = popular_unseen(links, links, k).select(*PAIR_KEY, (-F.col("position")).alias("score"))
     offers = neighbor_scores(links, neighbors).unionByName(fillers)
-    offers = offers.groupBy(*PAIR_KEY).agg(F.round(F.max("score"), 9).alias("score"))
-    return top_k(offers, USER_KEY, [F.col("score").desc(), "parent_asin"], k)
+    best_first = [F.col("score").desc(), "parent_asin"]
+    # An item is offered at most twice, so twice the list holds the best offer of each item on it.
+    offers = top_k(offers.withColumn("score", F.round("score", 9)), USER_KEY, best_first, 2 * k)
+    offers = offers.groupBy(*PAIR_KEY).agg(F.max("score").alias("score"))
+    return top_k(offers, USER_KEY, best_first, k)
 
 
 def recommend_collaborative(
