@@ -4,6 +4,7 @@ import json
 import random
 from pathlib import Path
 
+from shelfwise.schemas import ITEM_SCHEMA, REVIEW_SCHEMA
 from tests.brute_force import WIDTH
 from tests.helpers import table
 
@@ -57,5 +58,28 @@ def deliver(source, kind, category, lines):
     return folder
 
 
+def write_shop(spark, folder):
+    """Write a made-up data folder in which no two items and no two users are alike."""
+
+    def write(name, rows, schema):
+        table(spark, rows, schema).coalesce(1).write.parquet(f"{folder}/{name}.parquet")
+
+    items = [{"parent_asin": f"i{n}", "title": f"kind{n % 4} " * 3 + f"no{n}"} for n in range(24)]
+    reviews = [
+        {"user_id": f"u{n}", "parent_asin": f"i{(n + 4 * step) % 20}", "rating": stars}
+        for n in range(20)
+        for step, stars in enumerate("34555")
+    ]
+    for kind, records, schema in (("item", items, ITEM_SCHEMA), ("review", reviews, REVIEW_SCHEMA)):
+        as_text = ", ".join(f"{name} string" for name in ["category", *schema.names])
+        write(f"landed_{kind}s", [("Toys", *map(r.get, schema.names)) for r in records], as_text)
+        lines = [(number, "Toys", json.dumps(record)) for number, record in enumerate(records)]
+        write(f"{kind}_lines", lines, LINE_SCHEMA)
+    write("typed_items", [tuple(map(item.get, ITEM_SCHEMA.names)) for item in items], ITEM_SCHEMA)
+    ratings = [(r["user_id"], r["parent_asin"], float(r["rating"]), 0) for r in reviews]
+    write("typed_ratings", ratings, RATING_SCHEMA)
+    return str(folder)
+
+
 def parquet_files(folder):
     return set(Path(folder).rglob("*.parquet"))
