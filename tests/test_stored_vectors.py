@@ -14,6 +14,7 @@ from tests.helpers import assert_rows, rows_of
 
 QUERIES = [
     recommendations.cold_item_audience,
+    recommendations.collect_ranked,
 ]
 
 
@@ -69,3 +70,12 @@ def test_a_partition_with_most_of_a_category_is_dealt_out(spark):
     held = [len(pa.ipc.open_stream(block).read_all()) for _, block in rows_of(packed)]
     assert sum(held) == 400
     assert max(held) < 100
+
+
+def test_queries_are_packed_by_the_task_that_searches_for_them(spark, times_stored):
+    cores = spark.sparkContext.defaultParallelism
+    users = {("A", f"u{n}"): {0: 5, 1: 1 + n / 100} for n in range(40 * cores)}
+    items = {("A", f"i{n}"): {0: 5, 1: 1 + n} for n in range(20)}
+    found = neighbors.nearest(vector_table(spark, users), vector_table(spark, items))
+    assert_rows(found, brute_force.top(brute_force.close_pairs(users, items)))
+    assert times_stored(is_query=True) == 1
