@@ -6,8 +6,10 @@ import pyarrow as pa
 import pytest
 
 from shelfwise.queries import recommendations
-from shelfwise.scratch import checkpointed
+from shelfwise.scratch import checkpointed, scratch_root, short_lived_scratch
 from shelfwise.search import blocks, copies, neighbors, tiles
+from shelfwise.search.matching import Index
+from shelfwise.sources import files
 from tests import brute_force
 from tests.builders import vector_families, vector_table, write_shop
 from tests.helpers import assert_rows, rows_of
@@ -79,3 +81,16 @@ def test_queries_are_packed_by_the_task_that_searches_for_them(spark, times_stor
     found = neighbors.nearest(vector_table(spark, users), vector_table(spark, items))
     assert_rows(found, brute_force.top(brute_force.close_pairs(users, items)))
     assert times_stored(is_query=True) == 1
+
+
+def test_a_batch_leaves_no_query_behind_and_keeps_the_index(spark, times_stored):
+    items = vector_families("i", 60, seed=2)
+    index, left = Index(vector_table(spark, items), 1.0, neighbors.EXACT), []
+    for batch in range(2):
+        users = vector_families("u", 60, seed=batch)
+        with short_lived_scratch():
+            found = neighbors.nearest_in(index, vector_table(spark, users).coalesce(1))
+            assert_rows(found, brute_force.top(brute_force.close_pairs(users, items)))
+        left.append(set(files.names_in(spark, scratch_root(spark))))
+    assert left[1] <= left[0]
+    assert times_stored(is_query=True) == 0
