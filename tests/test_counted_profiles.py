@@ -11,6 +11,7 @@ from tests.helpers import assert_rows, plan_of, rows_of, table
 
 QUERIES = [
     recommendations.evaluate_holdout,
+    recommendations.recommend_centered,
 ]
 ITEMS = {("A", f"i{n}"): {0: 10, 1: 1 + n} for n in range(9)}
 
