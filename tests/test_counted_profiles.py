@@ -45,3 +45,11 @@ def test_summed_profiles_reach_the_search_without_a_join(spark, tmp_path, monkey
     monkeypatch.setattr(Index, "match", recording)
     assert rows_of(query(spark, write_shop(spark, tmp_path)))
     assert ["Join" in plan.split("MapInArrow")[0] for plan in plans] == [False]
+
+
+def test_counted_exclusions_are_shuffled_only_for_their_join(tables):
+    reviews, items = tables
+    profiles = user_profiles(reviews, items, count_as="seen")
+    lists = recommend.recommend(profiles, items, exclude=reviews, most_excluded="seen")
+    assert not [n for n in plan_of(lists).splitlines() if "Aggregate" in n and "query_id" in n]
+    assert len(rows_of(lists)) == 6 + 8

@@ -17,6 +17,7 @@ from tests.helpers import assert_rows, rows_of
 QUERIES = [
     recommendations.cold_item_audience,
     recommendations.collect_ranked,
+    recommendations.recommend_unseen,
 ]
 
 
