@@ -6,7 +6,7 @@ import pyarrow as pa
 import pytest
 
 from shelfwise.queries import recommendations
-from shelfwise.scratch import checkpointed, scratch_root, short_lived_scratch
+from shelfwise.scratch import checkpointed, scratch_root, short_lived_scratch, spooled
 from shelfwise.search import blocks, copies, neighbors, tiles
 from shelfwise.search.matching import Index
 from shelfwise.sources import files
@@ -18,6 +18,7 @@ QUERIES = [
     recommendations.cold_item_audience,
     recommendations.collect_ranked,
     recommendations.recommend_unseen,
+    recommendations.recommendation_coverage,
 ]
 
 
@@ -95,3 +96,16 @@ def test_a_batch_leaves_no_query_behind_and_keeps_the_index(spark, times_stored)
         left.append(set(files.names_in(spark, scratch_root(spark))))
     assert left[1] <= left[0]
     assert times_stored(is_query=True) == 0
+
+
+def test_spooled_rows_leave_no_shuffle_files(spark):
+    def shuffle_files():
+        on_disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+        return {n for n in on_disk.getAllFiles().mkString("|").split("|") if "/shuffle_" in n}
+
+    before = shuffle_files()
+    rows = spark.range(1000).repartition(3).selectExpr("id % 10 AS digit").groupBy("digit").count()
+    stored = spooled(rows)
+    assert shuffle_files() <= before
+    for frame in (stored, rows):
+        assert_rows(frame, [(digit, 100) for digit in range(10)])
