@@ -2,11 +2,11 @@
 
 import pytest
 
-from shelfwise.operators import evaluation
-from shelfwise.search import tiles
+from shelfwise.operators import evaluation, recommend
+from shelfwise.search import neighbors, tiles
 from tests import brute_force
 from tests.builders import vector_families, vector_table
-from tests.helpers import assert_rows, plan_of
+from tests.helpers import assert_rows, plan_of, rows_of
 
 USERS, ITEMS = vector_families("u", 120, seed=1), vector_families("i", 90, seed=2)
 PAIRS = brute_force.close_pairs(USERS, ITEMS)
@@ -29,3 +29,12 @@ def test_the_tuning_report_counts_pairs_where_they_are_found(sides):
     users, items = (brute_force.projections(side, 0) for side in (USERS, ITEMS))
     found = [p for p in PAIRS if users[p[:2]] // 0.004 == items[p[0], p[2]] // 0.004]
     assert_rows(report.groupBy().sum("true_pairs", "found_pairs"), [(len(PAIRS), len(found))])
+
+
+def test_pairs_without_copies_are_joined_to_nothing(sides, monkeypatch):
+    joined, join = [], neighbors.lookup_join
+    monkeypatch.setattr(neighbors, "lookup_join", lambda *on: joined.append(on[0]) or join(*on))
+    assert_rows(recommend.score_pairs(*sides), PAIRS)
+    copies = rows_of(joined[0].select("query_copies", "target_copies"))
+    assert copies
+    assert (1, 1) not in copies

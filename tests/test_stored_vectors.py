@@ -19,6 +19,7 @@ QUERIES = [
     recommendations.collect_ranked,
     recommendations.recommend_unseen,
     recommendations.recommendation_coverage,
+    recommendations.score_pairs,
 ]
 
 
