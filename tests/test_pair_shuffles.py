@@ -38,3 +38,13 @@ def test_pairs_without_copies_are_joined_to_nothing(sides, monkeypatch):
     copies = rows_of(joined[0].select("query_copies", "target_copies"))
     assert copies
     assert (1, 1) not in copies
+
+
+def test_only_pairs_with_a_crowd_are_unfolded_in_batches(spark, sides, monkeypatch):
+    batched, unfold = [], neighbors._unfold_crowds
+    monkeypatch.setattr(neighbors, "_COPIES_PER_SALT", 7)
+    monkeypatch.setattr(neighbors, "_unfold_crowds", lambda m: batched.append(m.pairs) or unfold(m))
+    users = USERS | {(category, f"{user}b"): vector for (category, user), vector in USERS.items()}
+    matches = recommend.match_profiles(vector_table(spark, users, "user_id"), sides[1])
+    assert_rows(recommend.flatten_pairs(matches), brute_force.close_pairs(users, ITEMS))
+    assert min(map(max, rows_of(batched[0].select("query_copies", "target_copies")))) > 7
