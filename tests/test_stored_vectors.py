@@ -20,6 +20,7 @@ QUERIES = [
     recommendations.recommend_unseen,
     recommendations.recommendation_coverage,
     recommendations.score_pairs,
+    recommendations.lsh_similarity_join,
 ]
 
 
