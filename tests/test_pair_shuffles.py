@@ -48,3 +48,9 @@ def test_only_pairs_with_a_crowd_are_unfolded_in_batches(spark, sides, monkeypat
     matches = recommend.match_profiles(vector_table(spark, users, "user_id"), sides[1])
     assert_rows(recommend.flatten_pairs(matches), brute_force.close_pairs(users, ITEMS))
     assert min(map(max, rows_of(batched[0].select("query_copies", "target_copies")))) > 7
+
+
+def test_pairs_are_not_shuffled_to_look_up_a_few_copies(sides):
+    lists = recommend.recommend(*sides)
+    assert not steps_on(lists, "Exchange hashpartitioning", "position")
+    assert_rows(lists, brute_force.top(PAIRS))

@@ -21,6 +21,7 @@ QUERIES = [
     recommendations.recommendation_coverage,
     recommendations.score_pairs,
     recommendations.lsh_similarity_join,
+    recommendations.recommend,
 ]
 
 
