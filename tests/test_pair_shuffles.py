@@ -2,7 +2,7 @@
 
 import pytest
 
-from shelfwise.operators import evaluation, recommend
+from shelfwise.operators import evaluation, ranking, recommend
 from shelfwise.search import neighbors, tiles
 from tests import brute_force
 from tests.builders import vector_families, vector_table
@@ -54,3 +54,10 @@ def test_pairs_are_not_shuffled_to_look_up_a_few_copies(sides):
     lists = recommend.recommend(*sides)
     assert not steps_on(lists, "Exchange hashpartitioning", "position")
     assert_rows(lists, brute_force.top(PAIRS))
+
+
+def test_short_lists_from_a_large_catalogue_are_ranked_in_one_shuffle(spark):
+    rows = spark.range(100).selectExpr("id % 10 AS user", "id AS distance")
+    ranked = ranking.rank_candidates(rows, ["user"], ["distance"], most_candidates=10**7)
+    assert plan_of(ranked).count("Exchange") == 1
+    assert_rows(ranked, [(n % 10, n, n // 10 + 1) for n in range(100)])
