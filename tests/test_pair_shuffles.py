@@ -6,7 +6,7 @@ from shelfwise.operators import evaluation, ranking, recommend
 from shelfwise.search import neighbors, tiles
 from tests import brute_force
 from tests.builders import vector_families, vector_table
-from tests.helpers import assert_rows, plan_of, rows_of
+from tests.helpers import assert_rows, plan_of, rows_of, table
 
 USERS, ITEMS = vector_families("u", 120, seed=1), vector_families("i", 90, seed=2)
 PAIRS = brute_force.close_pairs(USERS, ITEMS)
@@ -61,3 +61,15 @@ def test_short_lists_from_a_large_catalogue_are_ranked_in_one_shuffle(spark):
     ranked = ranking.rank_candidates(rows, ["user"], ["distance"], most_candidates=10**7)
     assert plan_of(ranked).count("Exchange") == 1
     assert_rows(ranked, [(n % 10, n, n // 10 + 1) for n in range(100)])
+
+
+def test_lists_and_their_fillers_meet_in_one_shuffle(spark, monkeypatch):
+    pair = "category string, user_id string, parent_asin string"
+    chart = table(spark, [("A", "u", f"i{n}", n) for n in range(1, 30)], f"{pair}, position long")
+    monkeypatch.setattr(recommend, "popular_unseen", lambda *_: chart)
+    listed = [("A", "u", "i2", 1, 0.1), ("A", "u", "i1", 2, 0.2)]
+    lists = table(spark, listed, f"{pair}, rank int, distance double")
+    filled = recommend.fill_with_popular(lists, chart, chart, k=3)
+    assert plan_of(filled).count("Exchange") == 1
+    filler = ("A", "u", "i3", 3, None, "popular")
+    assert_rows(filled, [*((*row, "content") for row in listed), filler])
