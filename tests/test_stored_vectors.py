@@ -22,6 +22,7 @@ QUERIES = [
     recommendations.score_pairs,
     recommendations.lsh_similarity_join,
     recommendations.recommend,
+    recommendations.approx_similarity_join,
 ]
 
 
