@@ -23,6 +23,7 @@ QUERIES = [
     recommendations.lsh_similarity_join,
     recommendations.recommend,
     recommendations.approx_similarity_join,
+    recommendations.recommend_from_source,
 ]
 
 
