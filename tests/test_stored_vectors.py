@@ -24,6 +24,7 @@ QUERIES = [
     recommendations.recommend,
     recommendations.approx_similarity_join,
     recommendations.recommend_from_source,
+    recommendations.recommend_from_titles,
 ]
 
 
