@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.operators import profiles, vectors
 from tests.builders import vector_table
-from tests.helpers import rows_of
+from tests.helpers import assert_rows, plan_of, rows_of
 
 
 @pytest.mark.parametrize("users", [1500, 4000])
@@ -20,3 +20,19 @@ def test_a_task_sums_a_bounded_number_of_profiles(spark, monkeypatch, users):
     assert {values for _, values, _ in held} == {(2.0, 4.0)}
     assert sum(count for *_, count in held) == users
     assert max(count for *_, count in held) < 150
+
+
+def test_a_task_weighs_a_bounded_number_of_reviews_even_of_a_best_seller(spark, monkeypatch):
+    monkeypatch.setattr(profiles, "REVIEWS_PER_COPY", 20)
+    reviews = spark.range(3000).selectExpr(
+        "if(id % 500 = 1, NULL, 'A') AS category",
+        "string(nullif(id % 2000, 7)) AS user_id",
+        "concat('i', id % 2 * id % 200) AS parent_asin",
+        "nullif(id % 6, 0) AS rating",
+    )
+    items = {(category, f"i{n}"): {n: 1} for n in range(190) for category in ("A", None)}
+    items = vector_table(spark, items, "parent_asin")
+    dealt = profiles.contributions(reviews, items, 3.0, tasks=40)
+    assert plan_of(dealt).count("Exchange hashpartitioning") == 2
+    assert max(n for _, n in rows_of(dealt.groupBy(F.spark_partition_id()).count())) < 250
+    assert_rows(dealt, profiles.contributions(reviews, items, 3.0))
