@@ -4,8 +4,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfwise.operators import profiles, vectors
+from shelfwise.plans import updates
+from shelfwise.schemas import PAIR_KEY, USER_KEY
+from shelfwise.sources.versioned import VersionedTable
 from tests.builders import vector_table
-from tests.helpers import assert_rows, plan_of, rows_of
+from tests.helpers import assert_rows, plan_of, rows_of, table
 
 
 @pytest.mark.parametrize("users", [1500, 4000])
@@ -36,3 +39,17 @@ def test_a_task_weighs_a_bounded_number_of_reviews_even_of_a_best_seller(spark,
     assert plan_of(dealt).count("Exchange hashpartitioning") == 2
     assert max(n for _, n in rows_of(dealt.groupBy(F.spark_partition_id()).count())) < 250
     assert_rows(dealt, profiles.contributions(reviews, items, 3.0))
+
+
+def test_a_refresh_resolves_the_versions_of_its_reviews_once(spark, tmp_path, monkeypatch):
+    schema = "category string, user_id string, parent_asin string, rating float"
+    reviews = VersionedTable(spark, str(tmp_path / "reviews"), PAIR_KEY)
+    stored = VersionedTable(spark, str(tmp_path / "profiles"), USER_KEY)
+    reviews.overwrite(table(spark, [("A", "u", "i", 1.0), ("A", "v", "i", 2.0)], schema))
+    merged = reviews.commit_next(table(spark, [("A", "u", "i", 4.0)], schema))
+    summed, build = [], profiles.user_profiles
+    monkeypatch.setattr(updates, "user_profiles", lambda *of: summed.append(of[0]) or build(*of))
+    items = vector_table(spark, {("A", "i"): {0: 2}}, "parent_asin")
+    updates.refresh_profiles(stored, reviews, merged, items)
+    assert "Join" not in plan_of(summed[0])
+    assert_rows(stored.read().select("user_id", "vector.values"), [("u", [8.0])])
