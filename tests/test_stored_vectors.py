@@ -25,6 +25,7 @@ QUERIES = [
     recommendations.approx_similarity_join,
     recommendations.recommend_from_source,
     recommendations.recommend_from_titles,
+    recommendations.similar_items,
 ]
 
 
