@@ -2,10 +2,16 @@
 
 import math
 
+import pytest
+
 from shelfwise.operators import recommend, vectors
+from shelfwise.operators.tables import count_by
+from shelfwise.schemas import PAIR_KEY
 from tests.builders import vector_table
 from tests.helpers import assert_rows, plan_of, table
 
+PAIR_SCHEMA = "category string, user_id string, parent_asin string"
+
 
 def test_item_vectors_are_shuffled_once_and_collected_afterwards(spark, monkeypatch, configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
@@ -28,3 +34,46 @@ def test_item_vectors_are_shuffled_once_and_collected_afterwards(spark, monkeypa
     after_collecting = plan_of(scored).split("ArrowEvalPython")[1].split("partial_collect_list")[0]
     assert "Exchange" not in after_collecting
     assert_rows(scored, wanted)
+
+
+def test_both_sides_of_a_batch_are_dealt_out_once(spark):
+    dots = vectors.pair_dots(
+        table(spark, [("A", "u", "i")], PAIR_SCHEMA),
+        vector_table(spark, {("A", "u"): {0: 2}}, "user_id"),
+        vector_table(spark, {("A", "i"): {0: 3}}, "parent_asin"),
+        tasks=20,
+    )
+    shuffles = [line for line in plan_of(dots).splitlines() if "Exchange hashpartitioning" in line]
+    assert sum("_batch" in line for line in shuffles) == 2
+    assert_rows(dots, [("A", "u", "i", 6.0)])
+
+
+def test_candidates_are_not_computed_again_for_each_use(spark):
+    scored = recommend.score_candidates(
+        count_by(table(spark, [("A", "u", "i")] * 2, PAIR_SCHEMA), *PAIR_KEY),
+        vector_table(spark, {("A", "u"): {0: 2}}, "user_id"),
+        vector_table(spark, {("A", "i"): {0: 3}}, "parent_asin"),
+    )
+    counts = [line for line in plan_of(scored).splitlines() if "functions=[count" in line]
+    assert not any("parent_asin" in line for line in counts)
+    assert_rows(scored, [("A", "u", "i", 2, 0.0)])
+
+
+@pytest.mark.parametrize("tasks", [None, 20])
+def test_null_ids_match_and_pairs_without_a_direction_stay(spark, monkeypatch, tasks):
+    monkeypatch.setattr(recommend, "tasks_for_copies", lambda *_: tasks)
+    users = {("A", "u"): {0: 2}, ("A", None): {0: -1}, (None, "u"): {1: 1}, ("A", "zero"): {}}
+    items = {("A", "i"): {0: 3}, ("A", None): {1: 1}, (None, "i"): {1: 4}, ("A", "zero"): {0: 0}}
+    sides = vector_table(spark, users, "user_id"), vector_table(spark, items, "parent_asin")
+    wanted = [
+        ("A", "u", "i", 3, 0.0),
+        ("A", None, "i", 2, 2.0),
+        ("A", "u", None, 1, 1.414214),
+        (None, "u", "i", 1, 0.0),
+        ("A", "zero", "i", 1, None),
+        ("A", "u", "zero", 2, None),
+        ("A", "", "", 1, None),
+    ]
+    reviews = table(spark, [row[:3] for row in wanted for _ in range(row[3])], PAIR_SCHEMA)
+    assert_rows(recommend.score_candidates(count_by(reviews, *PAIR_KEY), *sides), wanted)
+    assert_rows(recommend.score_candidates(table(spark, [], PAIR_SCHEMA), *sides), [])
